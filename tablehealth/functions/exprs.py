@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 # A decimal number as the numeric-text checks accept it, after trimming:
 # optional sign, digits with an optional fractional part (a digit on at least
-# one side of the point), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# one side of the point), optional exponent. \z anchors at the very end, so
+# a trailing line break does not pass.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters stripped from both ends of numeric text before it is judged.
 NUMBER_PADDING = " \t"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablehealth.operators import columns, density, scope, uniqueness, volume
 from tablehealth.plans.suite import quality_report
-from tablehealth.sources.tables import scan_table
+from tablehealth.sources import tables
 from tablehealth.spec import TableSpec
 
 TABLE = "ledger_lines"
@@ -24,10 +24,10 @@ SPEC = TableSpec(keys=KEYS, update_column=UPDATE, table_name=TABLE)
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, TABLE)
+    return tables.scan_table(spark, data_dir, TABLE)
 
 
-def scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line as stored, read with the declared schema."""
     return ledger(spark, data_dir)
 
@@ -151,7 +151,7 @@ def scope_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_active_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose branch is active in the branch reference table."""
-    branches = scan_table(spark, data_dir, "branch_ref").where(F.col("is_active"))
+    branches = tables.scan_table(spark, data_dir, "branch_ref").where(F.col("is_active"))
     return scope.scope_in(ledger(spark, data_dir), SCOPE_COLUMN, branches, "branch_code")
 
 
