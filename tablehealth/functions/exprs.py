@@ -25,6 +25,16 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_str(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(x: float) -> str:
+    """A finite float as a Spark SQL double literal."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
 def column(name: str) -> Column:
     """Reference a top-level column by its exact name."""
     return F.col(quote(name))
@@ -73,6 +83,15 @@ def render_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def render_text_sql(c: str, dtype: T.DataType) -> str:
+    """SQL text of ``render_text``."""
+    if isinstance(dtype, T.StringType):
+        return c
+    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+        return f"to_json({c})"
+    return f"CAST({c} AS STRING)"
+
+
 def trimmed_text(c: Column) -> Column:
     """Text with spaces and tabs removed from both ends."""
     return F.trim(c, F.lit(NUMBER_PADDING))

@@ -4,70 +4,84 @@ Every check here is one flat aggregate: all columns' counters are computed
 in a single pass over the table (optionally per group), and only the
 aggregated row is reshaped into one row per column with ``inline``. The input
 is never unpivoted, so the shuffle carries one partial row per task.
+
+The per-column expressions are written as Spark SQL expression text and
+handed to ``selectExpr``: a table with hundreds of columns then costs one
+call into the JVM per plan instead of several per column. Column names are
+always backtick-quoted and labels passed as string literals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehealth.functions.exprs import (
-    exact_mean,
+    NUMBER_PADDING,
+    NUMBER_PATTERN,
     is_exact_numeric,
-    is_number_text,
     is_numeric_type,
-    number_from_text,
     quote,
-    render_text,
-    status_of,
+    sql_double,
+    sql_str,
 )
 from tablehealth.spec import non_key_fields, resolve_column
 
 ROWS = "__rows"
+ROWS_SQL = f"count(1) AS {ROWS}"
 
 
-def _col(name: str) -> Column:
-    return F.col(quote(name))
-
-
-def _aggregate(df: DataFrame, group_by: Sequence[str], exprs: list[Column]) -> DataFrame:
+def _aggregate(df: DataFrame, group_by: Sequence[str], exprs: Sequence[str]) -> DataFrame:
     if group_by:
-        return df.groupBy(*[_col(g) for g in group_by]).agg(*exprs)
-    return df.agg(*exprs)
+        return df.groupBy(*[F.col(quote(g)) for g in group_by]).agg(*[F.expr(e) for e in exprs])
+    return df.selectExpr(*exprs)
 
 
-def _inline(agg: DataFrame, keep: Sequence[str], structs: list[Column]) -> DataFrame:
-    return agg.select(*[_col(k) for k in keep], F.inline(F.array(*structs)))
+def _inline(agg: DataFrame, keep: Sequence[str], structs: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    return agg.selectExpr(*[quote(k) for k in keep], *extra, f"inline(array({', '.join(structs)}))")
 
 
 def _empty(df: DataFrame, ddl: str) -> DataFrame:
     return df.sparkSession.createDataFrame([], ddl)
 
 
+def _status(failed_sql: str) -> str:
+    return f"CASE WHEN {failed_sql} THEN 'Failed' ELSE 'Passed' END"
+
+
+def struct_sql(fields: Sequence[tuple[str, str]]) -> str:
+    """``named_struct`` text from (field name, expression text) pairs."""
+    return "named_struct(" + ", ".join(f"{sql_str(n)}, {e}" for n, e in fields) + ")"
+
+
 # ----------------------------------------------------------------- key NULLs
 
 
-def key_null_aggregates(key_exprs: Sequence[Column], prefix: str = "__kn") -> list[Column]:
-    return [F.count_if(e.isNull()).alias(f"{prefix}{i}") for i, e in enumerate(key_exprs)]
+def key_null_aggs(key_sqls: Sequence[str], prefix: str = "__kn") -> list[str]:
+    return [f"count_if({k} IS NULL) AS {prefix}{i}" for i, k in enumerate(key_sqls)]
 
 
-def key_nulls_from(agg: DataFrame, labels: Sequence[str], prefix: str = "__kn") -> DataFrame:
-    """Reshape the key-NULL counters of an aggregated row into the check's rows."""
-    total = sum((F.col(f"{prefix}{i}") for i in range(len(labels))), F.lit(0))
-    structs = [
-        F.struct(F.lit(lab).alias("column_name"), F.col(f"{prefix}{i}").cast("bigint").alias("null_count"))
+def key_null_total(count: int, prefix: str = "__kn") -> str:
+    terms = " + ".join(f"{prefix}{i}" for i in range(count)) or "0"
+    return f"CAST({terms} AS BIGINT)"
+
+
+def key_null_structs(labels: Sequence[str], prefix: str = "__kn") -> list[str]:
+    return [
+        struct_sql([("column_name", sql_str(lab)), ("null_count", f"CAST({prefix}{i} AS BIGINT)")])
         for i, lab in enumerate(labels)
     ]
-    return agg.select(
-        total.cast("bigint").alias("__total"), F.inline(F.array(*structs))
-    ).select(
-        "column_name",
-        "null_count",
-        F.col("__total").alias("total_null_count"),
-        status_of(F.col("__total") > 0).alias("status"),
+
+
+def key_nulls_from(agg: DataFrame, labels: Sequence[str], prefix: str = "__kn") -> DataFrame:
+    """Reshape the key-NULL counters of an aggregated row into the check's rows."""
+    total = key_null_total(len(labels), prefix)
+    out = _inline(agg, [], key_null_structs(labels, prefix), [f"{total} AS __total"])
+    return out.selectExpr(
+        "column_name", "null_count", "__total AS total_null_count", f"{_status('__total > 0')} AS status"
     )
 
 
@@ -78,24 +92,45 @@ def key_null_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     not NULL. Columns: column_name, null_count, total_null_count, status.
     """
     rks = [resolve_column(df, k) for k in keys]
-    agg = df.agg(*key_null_aggregates([rk.expr for rk in rks]))
+    agg = df.selectExpr(*key_null_aggs([rk.sql for rk in rks]))
     return key_nulls_from(agg, [rk.label for rk in rks])
 
 
 # -------------------------------------------------------------- completeness
 
 
-def completeness_aggregates(exprs: Sequence[Column], prefix: str = "__cn") -> list[Column]:
-    return [F.count_if(e.isNull()).alias(f"{prefix}{i}") for i, e in enumerate(exprs)]
+def completeness_aggs(names: Sequence[str], prefix: str = "__cn") -> list[str]:
+    return [f"count_if({quote(n)} IS NULL) AS {prefix}{i}" for i, n in enumerate(names)]
 
 
-def _pct(nulls: Column, rows: Column) -> Column:
-    return F.try_divide(nulls * F.lit(100.0), rows)
+def over_limit_sql(nulls: str, rows: str, limit: float) -> str:
+    """Judged on the exact share: 100 * nulls > limit * rows, before rounding."""
+    return f"(CAST({nulls} * 100 AS DOUBLE) > {sql_double(limit)} * CAST({rows} AS DOUBLE))"
 
 
-def _over_limit(nulls: Column, rows: Column, limit: float) -> Column:
-    # Judged on the exact share: 100 * nulls > limit * rows, before any rounding.
-    return (nulls * F.lit(100)).cast("double") > F.lit(float(limit)) * rows.cast("double")
+def completeness_structs(
+    labels: Sequence[str], limit: float, prefix: str = "__cn"
+) -> tuple[list[str], str]:
+    """Per-column completeness structs over ``__rows``, and whether any failed."""
+    structs, fails = [], []
+    for i, lab in enumerate(labels):
+        n = f"{prefix}{i}"
+        fail = over_limit_sql(n, ROWS, limit)
+        fails.append(fail)
+        structs.append(
+            struct_sql(
+                [
+                    ("column_name", sql_str(lab)),
+                    ("null_count", f"CAST({n} AS BIGINT)"),
+                    ("row_count", f"CAST({ROWS} AS BIGINT)"),
+                    ("null_pct", f"try_divide({n} * CAST(100.0 AS DOUBLE), {ROWS})"),
+                    ("null_pct_floor", f"CAST(try_divide({n} * 100, {ROWS}) AS BIGINT)"),
+                    ("column_status", _status(fail)),
+                ]
+            )
+        )
+    any_failed = fails[0] if len(fails) == 1 else f"greatest({', '.join(fails)})"
+    return structs, any_failed
 
 
 def completeness_from(
@@ -106,30 +141,17 @@ def completeness_from(
     prefix: str = "__cn",
 ) -> DataFrame:
     """Reshape completeness counters (plus ``__rows``) into one row per column."""
-    rows = F.col(ROWS)
-    fails = [_over_limit(F.col(f"{prefix}{i}"), rows, limit) for i in range(len(labels))]
-    any_failed = F.greatest(*fails) if len(fails) > 1 else fails[0]
-    structs = [
-        F.struct(
-            F.lit(lab).alias("column_name"),
-            F.col(f"{prefix}{i}").cast("bigint").alias("null_count"),
-            rows.cast("bigint").alias("row_count"),
-            _pct(F.col(f"{prefix}{i}"), rows).alias("null_pct"),
-            F.try_divide(F.col(f"{prefix}{i}") * F.lit(100), rows).cast("bigint").alias("null_pct_floor"),
-            status_of(fails[i]).alias("column_status"),
-        )
-        for i, lab in enumerate(labels)
-    ]
-    out = agg.select(*[_col(k) for k in keep], any_failed.alias("__any"), F.inline(F.array(*structs)))
-    return out.select(
-        *[_col(k) for k in keep],
+    structs, any_failed = completeness_structs(labels, limit, prefix)
+    out = _inline(agg, keep, structs, [f"{any_failed} AS __any"])
+    return out.selectExpr(
+        *[quote(k) for k in keep],
         "column_name",
         "null_count",
         "row_count",
         "null_pct",
         "null_pct_floor",
         "column_status",
-        status_of(F.col("__any")).alias("status"),
+        f"{_status('__any')} AS status",
     )
 
 
@@ -142,18 +164,18 @@ COMPLETENESS_DDL = (
 def completeness_check(df: DataFrame, keys: Sequence[str], null_pct_limit: float = 5.0) -> DataFrame:
     """NULL share of every non-key column against ``null_pct_limit`` percent.
 
-    null_pct is exact; null_pct_floor is the share rounded down by integer
-    division; a column fails when its exact share is strictly above the
-    limit, and status is 'Failed' on every row if any column failed. With no
-    non-key column the result is empty (the suite reports it as Skipped).
+    null_pct is exact; null_pct_floor is the share rounded down; a column
+    fails when its exact share is strictly above the limit, and status is
+    'Failed' on every row if any column failed. With no non-key column the
+    result is empty (the suite reports it as Skipped).
     """
     tops = {resolve_column(df, k).top_level for k in keys}
     fields = non_key_fields(df, tops)
     if not fields:
         return _empty(df, COMPLETENESS_DDL)
-    exprs = [_col(f.name) for f in fields]
-    agg = df.agg(F.count(F.lit(1)).alias(ROWS), *completeness_aggregates(exprs))
-    return completeness_from(agg, [f.name for f in fields], null_pct_limit)
+    names = [f.name for f in fields]
+    agg = df.selectExpr(ROWS_SQL, *completeness_aggs(names))
+    return completeness_from(agg, names, null_pct_limit)
 
 
 def completeness_by(
@@ -167,10 +189,9 @@ def completeness_by(
     """
     g = resolve_column(df, group_by).top_level
     tops = {resolve_column(df, k).top_level for k in keys} | {g}
-    fields = non_key_fields(df, tops)
-    exprs = [_col(f.name) for f in fields]
-    agg = _aggregate(df, [g], [F.count(F.lit(1)).alias(ROWS), *completeness_aggregates(exprs)])
-    out = completeness_from(agg, [f.name for f in fields], null_pct_limit, keep=[g])
+    names = [f.name for f in non_key_fields(df, tops)]
+    agg = _aggregate(df, [g], [ROWS_SQL, *completeness_aggs(names)])
+    out = completeness_from(agg, names, null_pct_limit, keep=[g])
     return out.select(g, "column_name", "row_count", "null_count", "null_pct", "column_status")
 
 
@@ -180,20 +201,20 @@ def column_null_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Columns: column_name, is_key, null_count, null_pct.
     """
     tops = {resolve_column(df, k).top_level for k in keys}
-    fields = df.schema.fields
-    agg = df.agg(
-        F.count(F.lit(1)).alias(ROWS), *completeness_aggregates([_col(f.name) for f in fields])
-    )
+    names = df.columns
+    agg = df.selectExpr(ROWS_SQL, *completeness_aggs(names))
     structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.name in tops).alias("is_key"),
-            F.col(f"__cn{i}").cast("bigint").alias("null_count"),
-            _pct(F.col(f"__cn{i}"), F.col(ROWS)).alias("null_pct"),
+        struct_sql(
+            [
+                ("column_name", sql_str(n)),
+                ("is_key", "true" if n in tops else "false"),
+                ("null_count", f"CAST(__cn{i} AS BIGINT)"),
+                ("null_pct", f"try_divide(__cn{i} * CAST(100.0 AS DOUBLE), {ROWS})"),
+            ]
         )
-        for i, f in enumerate(fields)
+        for i, n in enumerate(names)
     ]
-    return agg.select(F.inline(F.array(*structs)))
+    return _inline(agg, [], structs)
 
 
 # ------------------------------------------------------------ numeric range
@@ -205,15 +226,24 @@ def numeric_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [f for f in non_key_fields(df, tops) if is_numeric_type(f.dataType)]
 
 
-def range_aggregates(fields: Sequence[T.StructField], prefix: str = "__r") -> list[Column]:
-    out: list[Column] = []
+def mean_sql(c: str, dtype: T.DataType) -> str:
+    """Arithmetic mean of the non-NULL values as a double. Decimals are summed
+    exactly and divided once, so the mean does not depend on partitioning;
+    an overflowing exact sum falls back to a double sum."""
+    if isinstance(dtype, T.DecimalType):
+        return f"coalesce(try_divide(CAST(try_sum({c}) AS DOUBLE), count({c})), avg(CAST({c} AS DOUBLE)))"
+    return f"avg(CAST({c} AS DOUBLE))"
+
+
+def range_aggs(fields: Sequence[T.StructField], prefix: str = "__r") -> list[str]:
+    out: list[str] = []
     for i, f in enumerate(fields):
-        c = _col(f.name)
+        c = quote(f.name)
         out += [
-            F.min(c).alias(f"{prefix}min{i}"),
-            F.max(c).alias(f"{prefix}max{i}"),
-            exact_mean(c, f.dataType).alias(f"{prefix}avg{i}"),
-            F.count(c).alias(f"{prefix}cnt{i}"),
+            f"min({c}) AS {prefix}min{i}",
+            f"max({c}) AS {prefix}max{i}",
+            f"{mean_sql(c, f.dataType)} AS {prefix}avg{i}",
+            f"count({c}) AS {prefix}cnt{i}",
         ]
     return out
 
@@ -224,29 +254,35 @@ RANGE_DDL = (
 )
 
 
-def range_from(
-    agg: DataFrame, fields: Sequence[T.StructField], keep: Sequence[str] = (), prefix: str = "__r"
-) -> DataFrame:
-    """Reshape range aggregates into one row per column that has a value."""
-    if not fields:
-        return _empty(agg, RANGE_DDL)
+def range_structs(fields: Sequence[T.StructField], prefix: str = "__r") -> list[str]:
+    """Per-column range structs over range aggregates (with value_count)."""
     structs = []
     for i, f in enumerate(fields):
-        mn, mx = F.col(f"{prefix}min{i}"), F.col(f"{prefix}max{i}")
+        mn, mx = f"{prefix}min{i}", f"{prefix}max{i}"
         exact = is_exact_numeric(f.dataType)
         structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                mn.cast("double").alias("min_value"),
-                mx.cast("double").alias("max_value"),
-                F.col(f"{prefix}avg{i}").cast("double").alias("avg_value"),
-                (mn.cast("string") if exact else F.lit(None).cast("string")).alias("min_exact"),
-                (mx.cast("string") if exact else F.lit(None).cast("string")).alias("max_exact"),
-                F.col(f"{prefix}cnt{i}").cast("bigint").alias("value_count"),
+            struct_sql(
+                [
+                    ("column_name", sql_str(f.name)),
+                    ("min_value", f"CAST({mn} AS DOUBLE)"),
+                    ("max_value", f"CAST({mx} AS DOUBLE)"),
+                    ("avg_value", f"CAST({prefix}avg{i} AS DOUBLE)"),
+                    ("min_exact", f"CAST({mn} AS STRING)" if exact else "CAST(NULL AS STRING)"),
+                    ("max_exact", f"CAST({mx} AS STRING)" if exact else "CAST(NULL AS STRING)"),
+                    ("value_count", f"CAST({prefix}cnt{i} AS BIGINT)"),
+                ]
             )
         )
-    out = _inline(agg, keep, structs)
-    return out.where(F.col("value_count") > 0)
+    return structs
+
+
+def range_from(
+    agg: DataFrame, fields: Sequence[T.StructField], keep: Sequence[str] = (), prefix: str = "__r"
+) -> DataFrame:
+    """Reshape range aggregates into one row per column that has a value."""
+    if not fields:
+        return _empty(agg, RANGE_DDL)
+    return _inline(agg, keep, range_structs(fields, prefix)).where(F.col("value_count") > 0)
 
 
 def numeric_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -262,7 +298,7 @@ def numeric_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = numeric_fields(df, keys)
     if not fields:
         return _empty(df, RANGE_DDL).drop("value_count")
-    agg = df.agg(*range_aggregates(fields))
+    agg = df.selectExpr(*range_aggs(fields))
     return range_from(agg, fields).drop("value_count")
 
 
@@ -275,7 +311,7 @@ def numeric_range_by(df: DataFrame, keys: Sequence[str], group_by: str) -> DataF
     """
     g = resolve_column(df, group_by).top_level
     fields = [f for f in numeric_fields(df, keys) if f.name != g]
-    agg = _aggregate(df, [g], range_aggregates(fields))
+    agg = _aggregate(df, [g], range_aggs(fields))
     out = range_from(agg, fields, keep=[g])
     return out.select(g, "column_name", "min_value", "max_value", "avg_value", "value_count")
 
@@ -288,37 +324,50 @@ def text_fields(df: DataFrame, keys: Sequence[str] = ()) -> list[T.StructField]:
     return [f for f in non_key_fields(df, tops) if isinstance(f.dataType, T.StringType)]
 
 
-def text_aggregates(fields: Sequence[T.StructField], prefix: str = "__t") -> list[Column]:
-    out: list[Column] = []
+def trimmed_sql(c: str) -> str:
+    return f"trim(BOTH {sql_str(NUMBER_PADDING)} FROM {c})"
+
+
+def is_number_sql(c: str) -> str:
+    """True when the trimmed text is a decimal number; NULL for NULL input."""
+    return f"({trimmed_sql(c)} RLIKE {sql_str(NUMBER_PATTERN)})"
+
+
+def number_sql(c: str) -> str:
+    """The value of valid number text as a double, else NULL."""
+    return f"CASE WHEN {is_number_sql(c)} THEN try_cast({trimmed_sql(c)} AS DOUBLE) END"
+
+
+def text_aggs(fields: Sequence[T.StructField], prefix: str = "__t") -> list[str]:
+    out: list[str] = []
     for i, f in enumerate(fields):
-        c = _col(f.name)
-        num = number_from_text(c)
+        c = quote(f.name)
+        num = number_sql(c)
         out += [
-            F.count(c).alias(f"{prefix}nn{i}"),
-            F.count_if(c.isNotNull() & ~is_number_text(c)).alias(f"{prefix}bad{i}"),
-            F.min(num).alias(f"{prefix}min{i}"),
-            F.max(num).alias(f"{prefix}max{i}"),
-            F.avg(num).alias(f"{prefix}avg{i}"),
+            f"count({c}) AS {prefix}nn{i}",
+            f"count_if({c} IS NOT NULL AND NOT {is_number_sql(c)}) AS {prefix}bad{i}",
+            f"min({num}) AS {prefix}min{i}",
+            f"max({num}) AS {prefix}max{i}",
+            f"avg({num}) AS {prefix}avg{i}",
         ]
     return out
 
 
-def _text_structs(fields: Sequence[T.StructField], prefix: str = "__t") -> list[Column]:
-    out = []
-    for i, f in enumerate(fields):
-        nn, bad = F.col(f"{prefix}nn{i}"), F.col(f"{prefix}bad{i}")
-        out.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                nn.cast("bigint").alias("non_null_count"),
-                bad.cast("bigint").alias("invalid_count"),
-                ((nn > 0) & (bad == 0)).alias("qualifies"),
-                F.col(f"{prefix}min{i}").alias("min_value"),
-                F.col(f"{prefix}max{i}").alias("max_value"),
-                F.col(f"{prefix}avg{i}").alias("avg_value"),
-            )
+def text_structs(fields: Sequence[T.StructField], prefix: str = "__t") -> list[str]:
+    return [
+        struct_sql(
+            [
+                ("column_name", sql_str(f.name)),
+                ("non_null_count", f"CAST({prefix}nn{i} AS BIGINT)"),
+                ("invalid_count", f"CAST({prefix}bad{i} AS BIGINT)"),
+                ("qualifies", f"({prefix}nn{i} > 0 AND {prefix}bad{i} = 0)"),
+                ("min_value", f"{prefix}min{i}"),
+                ("max_value", f"{prefix}max{i}"),
+                ("avg_value", f"{prefix}avg{i}"),
+            ]
         )
-    return out
+        for i, f in enumerate(fields)
+    ]
 
 
 def numeric_text_validation(df: DataFrame) -> DataFrame:
@@ -331,8 +380,8 @@ def numeric_text_validation(df: DataFrame) -> DataFrame:
     fields = text_fields(df)
     if not fields:
         return _empty(df, "column_name string, non_null_count bigint, invalid_count bigint, qualifies boolean")
-    agg = df.agg(*text_aggregates(fields))
-    return agg.select(F.inline(F.array(*_text_structs(fields)))).select(
+    agg = df.selectExpr(*text_aggs(fields))
+    return _inline(agg, [], text_structs(fields)).select(
         "column_name", "non_null_count", "invalid_count", "qualifies"
     )
 
@@ -342,19 +391,6 @@ TEXT_RANGE_DDL = (
 )
 
 
-def text_range_from(agg: DataFrame, fields: Sequence[T.StructField], prefix: str = "__t") -> DataFrame:
-    if not fields:
-        return _empty(agg, TEXT_RANGE_DDL)
-    out = agg.select(F.inline(F.array(*_text_structs(fields, prefix))))
-    return out.where("qualifies").select(
-        "column_name",
-        "min_value",
-        "max_value",
-        "avg_value",
-        F.col("non_null_count").alias("value_count"),
-    )
-
-
 def numeric_text_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Numeric minimum, maximum and mean of the non-key string columns whose
     every non-NULL value is a number: values compare as numbers, so '100' is
@@ -365,19 +401,22 @@ def numeric_text_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = text_fields(df, keys)
     if not fields:
         return _empty(df, TEXT_RANGE_DDL)
-    agg = df.agg(*text_aggregates(fields))
-    return text_range_from(agg, fields)
+    agg = df.selectExpr(*text_aggs(fields))
+    out = _inline(agg, [], text_structs(fields)).where("qualifies")
+    return out.select(
+        "column_name", "min_value", "max_value", "avg_value", F.col("non_null_count").alias("value_count")
+    )
 
 
 # ------------------------------------------------------------ column profile
 
 
-def _extreme_text(c: Column, dtype: T.DataType, fn) -> Column:
+def _extreme_sql(c: str, dtype: T.DataType, fn: str) -> str:
     if isinstance(dtype, T.StringType):
-        return fn(c)
+        return f"{fn}({c})"
     if isinstance(dtype, T.DateType):
-        return F.date_format(fn(c), "yyyy-MM-dd")
-    return F.lit(None).cast("string")
+        return f"date_format({fn}({c}), 'yyyy-MM-dd')"
+    return "CAST(NULL AS STRING)"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -390,37 +429,33 @@ def column_profile(df: DataFrame) -> DataFrame:
     values are multiplied across the others.
     """
     fields = df.schema.fields
-    aggs: list[Column] = []
+    aggs: list[str] = []
     for i, f in enumerate(fields):
-        c = _col(f.name)
+        c = quote(f.name)
         aggs += [
-            F.count_if(c.isNull()).alias(f"__pn{i}"),
-            _extreme_text(c, f.dataType, F.min).alias(f"__plo{i}"),
-            _extreme_text(c, f.dataType, F.max).alias(f"__phi{i}"),
+            f"count_if({c} IS NULL) AS __pn{i}",
+            f"{_extreme_sql(c, f.dataType, 'min')} AS __plo{i}",
+            f"{_extreme_sql(c, f.dataType, 'max')} AS __phi{i}",
         ]
-    flat = df.agg(*aggs).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("__pos"),
-                        F.lit(f.name).alias("column_name"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"__pn{i}").cast("bigint").alias("null_count"),
-                        F.col(f"__plo{i}").alias("min_text"),
-                        F.col(f"__phi{i}").alias("max_text"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
+    structs = [
+        struct_sql(
+            [
+                ("__pos", str(i)),
+                ("column_name", sql_str(f.name)),
+                ("data_type", sql_str(f.dataType.simpleString())),
+                ("null_count", f"CAST(__pn{i} AS BIGINT)"),
+                ("min_text", f"__plo{i}"),
+                ("max_text", f"__phi{i}"),
+            ]
         )
-    )
+        for i, f in enumerate(fields)
+    ]
+    flat = _inline(df.selectExpr(*aggs), [], structs)
     distinct = None
     for i, f in enumerate(fields):
         part = (
-            df.select(_col(f.name).alias("__v"))
-            .groupBy("__v")
-            .agg(F.lit(1).alias("__one"))
+            df.select(F.col(quote(f.name)).alias("__v"))
+            .distinct()
             .agg(F.count(F.lit(1)).alias("distinct_values"))
             .select(F.lit(i).alias("__pos"), "distinct_values")
         )
@@ -429,17 +464,3 @@ def column_profile(df: DataFrame) -> DataFrame:
     return out.orderBy("__pos").select(
         "column_name", "data_type", "null_count", "distinct_values", "min_text", "max_text"
     )
-
-
-__all__ = [
-    "column_null_profile",
-    "column_profile",
-    "completeness_by",
-    "completeness_check",
-    "key_null_check",
-    "numeric_range",
-    "numeric_range_by",
-    "numeric_text_range",
-    "numeric_text_validation",
-    "render_text",
-]

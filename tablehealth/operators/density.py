@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablehealth.functions.exprs import order_key, render_text
+from tablehealth.functions.exprs import is_orderable, render_text, render_text_sql, sql_str
 from tablehealth.spec import ResolvedColumn, resolve_column
 
 PROFILE_COLUMNS = [
@@ -37,7 +37,7 @@ def _resolved(df: DataFrame, c: str | ResolvedColumn) -> ResolvedColumn:
 def value_counts(df: DataFrame, c: str | ResolvedColumn) -> DataFrame:
     """Rows per distinct value of one column: ``__v`` (native type), ``__n``."""
     rc = _resolved(df, c)
-    return df.select(rc.expr.alias("__v")).groupBy("__v").agg(F.count(F.lit(1)).alias("__n"))
+    return df.selectExpr(f"{rc.sql} AS __v").groupBy("__v").agg(F.expr("count(1) AS __n"))
 
 
 def value_frequency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,31 +66,28 @@ def profile_from_counts(counts: DataFrame, rc: ResolvedColumn) -> DataFrame:
     """Skew profile of one column from its value counts.
 
     Ties for the most and least frequent value go to the smallest value in
-    the column's own type, NULL after every value: ``min`` over a struct of
-    (count, is-NULL flag, value) orders the candidates, and ``min_by`` picks
-    the value in the same aggregate.
+    the column's own type, NULL after every value: a struct of (count,
+    is-NULL flag, value) orders the candidates, and ``min_by`` picks the
+    value in the same aggregate.
     """
-    v = F.col("__v")
-    key = order_key(v, rc.dtype)
-    most = F.min_by(v, F.struct(-F.col("__n"), v.isNull(), key))
-    least = F.min_by(v, F.struct(F.col("__n"), v.isNull(), key))
-    agg = counts.agg(
-        most.alias("__most"),
-        least.alias("__least"),
-        F.max("__n").alias("max_count"),
-        F.min("__n").alias("min_count"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.sum("__n").alias("total_rows"),
+    key = "__v" if is_orderable(rc.dtype) else "to_json(__v)"
+    agg = counts.selectExpr(
+        f"min_by(__v, named_struct('n', -__n, 'null', __v IS NULL, 'v', {key})) AS __most",
+        f"min_by(__v, named_struct('n', __n, 'null', __v IS NULL, 'v', {key})) AS __least",
+        "max(__n) AS max_count",
+        "min(__n) AS min_count",
+        "count(1) AS distinct_values",
+        "sum(__n) AS total_rows",
     )
-    return agg.select(
-        F.lit(rc.label).alias("column_name"),
-        render_text(F.col("__most"), rc.dtype).alias("most_frequent_value"),
-        F.col("max_count").cast("bigint").alias("max_count"),
-        render_text(F.col("__least"), rc.dtype).alias("least_frequent_value"),
-        F.col("min_count").cast("bigint").alias("min_count"),
-        F.try_divide(F.col("total_rows").cast("double"), F.col("distinct_values")).alias("avg_count"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        F.col("total_rows").cast("bigint").alias("total_rows"),
+    return agg.selectExpr(
+        f"{sql_str(rc.label)} AS column_name",
+        f"{render_text_sql('__most', rc.dtype)} AS most_frequent_value",
+        "CAST(max_count AS BIGINT) AS max_count",
+        f"{render_text_sql('__least', rc.dtype)} AS least_frequent_value",
+        "CAST(min_count AS BIGINT) AS min_count",
+        "try_divide(CAST(total_rows AS DOUBLE), distinct_values) AS avg_count",
+        "CAST(distinct_values AS BIGINT) AS distinct_values",
+        "CAST(total_rows AS BIGINT) AS total_rows",
     )
 
 

@@ -89,17 +89,16 @@ def _verdict(
     ]
 
 
+def volume_from_recent_columns(recent: DataFrame, min_volume_ratio: float, baseline_periods: int) -> list[Column]:
+    """Aggregates over ``recent_update_volumes`` rows giving the verdict."""
+    return _verdict(
+        F.col("recency_rank"), F.col("update_value"), F.col("row_count"), min_volume_ratio, baseline_periods
+    )
+
+
 def volume_from_recent(recent: DataFrame, min_volume_ratio: float, baseline_periods: int) -> DataFrame:
     """The volume verdict from ``recent_update_volumes`` rows."""
-    return recent.agg(
-        *_verdict(
-            F.col("recency_rank"),
-            F.col("update_value"),
-            F.col("row_count"),
-            min_volume_ratio,
-            baseline_periods,
-        )
-    )
+    return recent.agg(*volume_from_recent_columns(recent, min_volume_ratio, baseline_periods))
 
 
 def volume_drop_check(

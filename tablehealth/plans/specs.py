@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.operators.scope import scope_list
-from tablehealth.plans.suite import CheckResult, _why, run_checks, to_details
+from tablehealth.plans.suite import CheckResult, _why, run_checks
 from tablehealth.sources.tables import check_schema, scan_table, table_exists
 from tablehealth.sources.schemas import declared_schema
 from tablehealth.spec import EmptyScopeError, TableSpec, UnresolvedColumnError, resolve_name
@@ -94,9 +94,7 @@ def run_spec(spark: SparkSession, data_dir: str, s: dict) -> list[CheckResult]:
             column = resolve_name(df.schema, s["scope_column"], case_sensitive=False)
             df = scope_list(df, column, list(s["scope_values"]))
         return run_checks(df, spec_table_spec(s))
-    except EmptyScopeError as e:
-        return [CheckResult(0, "scope", "Error", None, _why(e))]
-    except Exception as e:
+    except (EmptyScopeError, Exception) as e:
         return [CheckResult(0, "scope", "Error", None, _why(e))]
 
 
@@ -123,7 +121,7 @@ def run_specs(spark: SparkSession, data_dir: str, report_path: str, specs: list[
         stamp = _dt.datetime.now(_dt.timezone.utc)
         results = run_spec(spark, data_dir, s)
         rows = [
-            (s["spec_id"], s["table_name"], r.order, r.name, r.status, stamp, to_details(r.details), r.message)
+            (s["spec_id"], s["table_name"], r.order, r.name, r.status, stamp, r.details, r.message)
             for r in results
         ]
         (

@@ -1,44 +1,41 @@
 """The health suite: six checks on one scoped table, one report row each.
 
-The checks share three jobs over the table, whatever its width:
+Each check is planned as a lazy one-row DataFrame (order, name, status,
+details as JSON, message), and the six rows are evaluated together as one
+Spark job. Inside that job the table is read by three kinds of stages,
+whatever its width:
 
 1. a flat aggregate holding the row count, every key column's NULL count,
-   every non-key column's NULL count and every numeric column's range;
-2. the key groups of the uniqueness check beside one grouped count per key
-   column for the skew profile, as branches of a single plan;
-3. the per-period counts of the update column, of which only the latest
-   ``baseline_periods + 1`` reach the final task.
+   every non-key column's NULL count and every numeric column's range; the
+   key-NULL, completeness and range rows are projections of that one
+   aggregate, whose shuffle Spark reuses across them;
+2. the key groups of the uniqueness check and one grouped count per key
+   column for the skew profile, each reading only its own columns;
+3. the per-period counts of the update column, of which a top-k keeps only
+   the latest ``baseline_periods + 1``.
 
-Only summary rows come back to the driver: one row for job 1, one per key
-column for job 2 and at most seven for job 3. Their reshaping into per-check
-rows reuses the standalone operators over a one-row local relation, so a
-check's figures in the report equal the standalone check's result.
+Only the six report rows reach the driver.
 
 A check that cannot be evaluated becomes an ``Error`` row and only that
-check: names are resolved per check before planning, and if a shared job
-fails at run time its checks are retried one by one. An empty scope, an
+check: names are resolved per check while planning, and if the joint job
+fails at run time each check is evaluated on its own. An empty scope, an
 unreadable table and invalid arguments still raise.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from decimal import Decimal
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehealth.functions.exprs import quote
+from tablehealth.functions.exprs import sql_double, sql_str, status_of
 from tablehealth.operators import columns as colops
 from tablehealth.operators import density, uniqueness, volume
 from tablehealth.operators.scope import require_rows
 from tablehealth.spec import (
-    EmptyScopeError,
     ResolvedColumn,
     TableSpec,
     UnresolvedColumnError,
@@ -60,46 +57,45 @@ REPORT_DDL = (
     "details string, message string"
 )
 
+ROW_DDL = "check_order int, check_name string, status string, details string, message string"
+
+JSON_OPTIONS = {"ignoreNullFields": "false"}
+
 
 @dataclass
 class CheckResult:
     order: int
     name: str
     status: str
-    details: dict | None
+    details: str | None
     message: str | None = None
 
 
-def _jsonable(v: Any) -> Any:
-    if isinstance(v, Row):
-        return {k: _jsonable(x) for k, x in v.asDict(recursive=False).items()}
-    if isinstance(v, dict):
-        return {str(k): _jsonable(x) for k, x in v.items()}
-    if isinstance(v, (list, tuple)):
-        return [_jsonable(x) for x in v]
-    if isinstance(v, Decimal):
-        return str(v)
-    if isinstance(v, float) and (math.isnan(v) or math.isinf(v)):
-        return str(v).replace("nan", "NaN").replace("inf", "Infinity")
-    if isinstance(v, (_dt.date, _dt.datetime)):
-        return v.isoformat()
-    return v
-
-
-def to_details(d: dict | None) -> str | None:
-    """A check's figures as a JSON object (NaN written as the text "NaN")."""
-    if d is None:
-        return None
-    return json.dumps(_jsonable(d), allow_nan=False, ensure_ascii=False)
-
-
 def _why(e: BaseException) -> str:
     text = str(e).strip().splitlines()
     return f"{type(e).__name__}: {text[0] if text else ''}"[:1000]
 
 
-def _rows(df: DataFrame) -> list[dict]:
-    return [r.asDict(recursive=True) for r in df.collect()]
+def _row_sql(order: int, name: str, status: str, details: str | None, raw: str | None = None) -> list[str]:
+    """A report row as selectExpr text: details is struct text rendered as JSON."""
+    shown = raw if details is None else f"to_json({details}, map('ignoreNullFields', 'false'))"
+    return [
+        f"CAST({order} AS INT) AS check_order",
+        f"{sql_str(name)} AS check_name",
+        f"{status} AS status",
+        f"{shown} AS details",
+        "CAST(NULL AS STRING) AS message",
+    ]
+
+
+def _row(order: int, name: str, status: Column, details: Column) -> list[Column]:
+    return [
+        F.lit(order).cast("int").alias("check_order"),
+        F.lit(name).alias("check_name"),
+        status.alias("status"),
+        F.to_json(details, JSON_OPTIONS).alias("details"),
+        F.lit(None).cast("string").alias("message"),
+    ]
 
 
 class _Suite:
@@ -107,19 +103,19 @@ class _Suite:
         self.df = df
         self.spec = spec
         self.spark: SparkSession = df.sparkSession
-        self.results: dict[str, CheckResult] = {}
+        self.fixed: dict[str, CheckResult] = {}
         self.keys: list[ResolvedColumn] = []
         self.key_error: str | None = None
-        resolved_tops: set[str] = set()
+        tops: set[str] = set()
         for k in spec.keys:
             try:
                 rk = resolve_column(df, k, spec.case_sensitive)
                 self.keys.append(rk)
-                resolved_tops.add(rk.top_level)
+                tops.add(rk.top_level)
             except UnresolvedColumnError as e:
                 self.key_error = _why(e)
         self.key_ok = bool(spec.keys) and self.key_error is None
-        self.nonkey = non_key_fields(df, resolved_tops)
+        self.nonkey = non_key_fields(df, tops)
         self.numeric = [f for f in self.nonkey if colops.is_numeric_type(f.dataType)]
         self.update: ResolvedColumn | None = None
         self.update_error: str | None = None
@@ -129,216 +125,153 @@ class _Suite:
             except UnresolvedColumnError as e:
                 self.update_error = _why(e)
 
-    # ------------------------------------------------------------ helpers
+    # ------------------------------------------------------------ planning
 
-    def _set(self, order: int, name: str, status: str, details=None, message=None) -> None:
-        self.results[name] = CheckResult(order, name, status, details, message)
+    def _fix(self, order: int, name: str, status: str, message: str) -> None:
+        self.fixed[name] = CheckResult(order, name, status, None, message)
 
-    def _guard(self, order: int, name: str, fn: Callable[[], None]) -> None:
-        try:
-            fn()
-        except EmptyScopeError:
-            raise
-        except Exception as e:
-            self._set(order, name, "Error", None, _why(e))
-
-    def _local(self, row: Row, schema) -> DataFrame:
-        return self.spark.createDataFrame([row], schema)
-
-    # ----------------------------------------------------- job 1: flat agg
-
-    def _flat_exprs(self) -> list:
-        exprs = [F.count(F.lit(1)).alias(colops.ROWS)]
+    def _flat(self) -> DataFrame:
+        exprs = [colops.ROWS_SQL]
         if self.key_ok:
-            exprs += colops.key_null_aggregates([k.expr for k in self.keys])
-        exprs += colops.completeness_aggregates([F.col(quote(f.name)) for f in self.nonkey])
-        exprs += colops.range_aggregates(self.numeric)
-        return exprs
-
-    def run_flat(self) -> None:
-        try:
-            agg = self.df.agg(*self._flat_exprs())
-            row = agg.collect()[0]
-        except Exception:
-            row = None
-        if row is None:
-            rows = self.df.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-            require_rows(rows)
-            self._guard(2, "key_nulls", self._key_nulls_alone)
-            self._guard(3, "completeness", self._completeness_alone)
-            self._guard(4, "numeric_range", self._range_alone)
-            self.row_count = rows
-            return
-        self.row_count = row[colops.ROWS]
-        require_rows(self.row_count)
-        local = self._local(row, agg.schema)
-        self._guard(2, "key_nulls", lambda: self._key_nulls_from(local))
-        self._guard(3, "completeness", lambda: self._completeness_from(local))
-        self._guard(4, "numeric_range", lambda: self._range_from(local))
-
-    def _key_nulls_skip(self, order: int, name: str) -> bool:
-        if not self.spec.keys:
-            self._set(order, name, "Skipped", None, "no key columns are configured")
-            return True
-        if self.key_error:
-            self._set(order, name, "Error", None, self.key_error)
-            return True
-        return False
-
-    def _key_nulls_details(self, rows: list[dict]) -> None:
-        total = rows[0]["total_null_count"] if rows else 0
-        self._set(
-            2,
-            "key_nulls",
-            "Failed" if total > 0 else "Passed",
-            {
-                "total_null_count": total,
-                "columns": [{"column_name": r["column_name"], "null_count": r["null_count"]} for r in rows],
-            },
+            exprs += colops.key_null_aggs([k.sql for k in self.keys])
+        exprs += colops.completeness_aggs([f.name for f in self.nonkey])
+        exprs += colops.range_aggs(self.numeric)
+        return self.df.selectExpr(*exprs)
+
+    def _rows_frame(self, flat: DataFrame) -> DataFrame:
+        return flat.selectExpr(*_row_sql(0, "__rows", "CAST(NULL AS STRING)", None, f"CAST({colops.ROWS} AS STRING)"))
+
+    def _key_nulls_frame(self, flat: DataFrame) -> DataFrame:
+        labels = [k.label for k in self.keys]
+        total = colops.key_null_total(len(labels))
+        details = colops.struct_sql(
+            [("total_null_count", total), ("columns", f"array({', '.join(colops.key_null_structs(labels))})")]
         )
-
-    def _key_nulls_from(self, local: DataFrame) -> None:
-        if self._key_nulls_skip(2, "key_nulls"):
-            return
-        self._key_nulls_details(_rows(colops.key_nulls_from(local, [k.label for k in self.keys])))
-
-    def _key_nulls_alone(self) -> None:
-        if self._key_nulls_skip(2, "key_nulls"):
-            return
-        agg = self.df.agg(*colops.key_null_aggregates([k.expr for k in self.keys]))
-        self._key_nulls_details(_rows(colops.key_nulls_from(agg, [k.label for k in self.keys])))
-
-    def _completeness_details(self, rows: list[dict]) -> None:
-        failed = any(r["column_status"] == "Failed" for r in rows)
-        cols = [
-            {k: r[k] for k in ("column_name", "null_count", "null_pct", "null_pct_floor", "column_status")}
-            for r in rows
-        ]
-        self._set(
-            3,
-            "completeness",
-            "Failed" if failed else "Passed",
-            {"row_count": self.row_count, "null_pct_limit": self.spec.null_pct_limit, "columns": cols},
+        return flat.selectExpr(*_row_sql(2, "key_nulls", f"CASE WHEN {total} > 0 THEN 'Failed' ELSE 'Passed' END", details))
+
+    def _completeness_frame(self, flat: DataFrame) -> DataFrame:
+        structs, any_failed = colops.completeness_structs([f.name for f in self.nonkey], self.spec.null_pct_limit)
+        details = colops.struct_sql(
+            [
+                ("row_count", f"CAST({colops.ROWS} AS BIGINT)"),
+                ("null_pct_limit", sql_double(self.spec.null_pct_limit)),
+                ("columns", f"array({', '.join(structs)})"),
+            ]
         )
+        status = f"CASE WHEN {any_failed} THEN 'Failed' ELSE 'Passed' END"
+        return flat.selectExpr(*_row_sql(3, "completeness", status, details))
+
+    def _range_frame(self, flat: DataFrame) -> DataFrame:
+        if self.numeric:
+            cols = f"filter(array({', '.join(colops.range_structs(self.numeric))}), x -> x.value_count > 0)"
+        else:
+            cols = "CAST(array() AS array<struct<column_name:string>>)"
+        details = colops.struct_sql([("columns", cols)])
+        return flat.selectExpr(*_row_sql(4, "numeric_range", "'Passed'", details))
+
+    def _uniqueness_frame(self) -> DataFrame:
+        summary = uniqueness.duplicate_summary(uniqueness.key_counts(self.df, self.keys))
+        details = F.struct(
+            F.array(*[F.lit(k.label) for k in self.keys]).alias("keys"),
+            F.col("duplicate_key_count"),
+            F.col("rows_in_duplicate_keys"),
+        )
+        return summary.select(*_row(1, "uniqueness", status_of(F.col("duplicate_key_count") > 0), details))
 
-    def _completeness_skip(self) -> bool:
-        if not self.nonkey:
-            self._set(3, "completeness", "Skipped", None, "every column is a key; no column to check")
-            return True
-        return False
-
-    def _completeness_from(self, local: DataFrame) -> None:
-        if self._completeness_skip():
-            return
-        out = colops.completeness_from(local, [f.name for f in self.nonkey], self.spec.null_pct_limit)
-        self._completeness_details(_rows(out))
-
-    def _completeness_alone(self) -> None:
-        if self._completeness_skip():
-            return
-        exprs = [F.col(quote(f.name)) for f in self.nonkey]
-        agg = self.df.agg(F.count(F.lit(1)).alias(colops.ROWS), *colops.completeness_aggregates(exprs))
-        out = colops.completeness_from(agg, [f.name for f in self.nonkey], self.spec.null_pct_limit)
-        self._completeness_details(_rows(out))
-
-    def _range_details(self, rows: list[dict]) -> None:
-        self._set(4, "numeric_range", "Passed", {"columns": rows})
-
-    def _range_from(self, local: DataFrame) -> None:
-        self._range_details(_rows(colops.range_from(local, self.numeric)))
-
-    def _range_alone(self) -> None:
-        if not self.numeric:
-            self._range_details([])
-            return
-        agg = self.df.agg(*colops.range_aggregates(self.numeric))
-        self._range_details(_rows(colops.range_from(agg, self.numeric)))
-
-    # ------------------------------------------- job 2: key group counts
-
-    def _uniqueness_plan(self) -> DataFrame:
-        return uniqueness.duplicate_summary(uniqueness.key_counts(self.df, self.keys))
-
-    def _density_plan(self) -> DataFrame:
-        parts = [density.profile_from_counts(density.value_counts(self.df, k), k) for k in self.keys]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def run_keys(self) -> None:
-        if not self.spec.keys:
-            for order, name in ((1, "uniqueness"), (5, "key_density")):
-                self._set(order, name, "Skipped", None, "no key columns are configured")
-            return
-        if self.key_error:
-            for order, name in ((1, "uniqueness"), (5, "key_density")):
-                self._set(order, name, "Error", None, self.key_error)
-            return
-        try:
-            uniq = self._uniqueness_plan().select(
-                F.lit("u").alias("__kind"), "duplicate_key_count", "rows_in_duplicate_keys"
+    def _density_frame(self) -> DataFrame:
+        parts = None
+        for i, k in enumerate(self.keys):
+            p = density.profile_from_counts(density.value_counts(self.df, k), k).select(
+                F.lit(i).alias("column_position"), *density.PROFILE_COLUMNS
             )
-            dens = self._density_plan().select(F.lit("d").alias("__kind"), "*")
-            rows = _rows(uniq.unionByName(dens, allowMissingColumns=True))
-        except Exception:
-            self._guard(1, "uniqueness", lambda: self._uniqueness_details(_rows(self._uniqueness_plan())[0]))
-            self._guard(5, "key_density", lambda: self._density_details(_rows(self._density_plan())))
-            return
-        u = [r for r in rows if r["__kind"] == "u"][0]
-        self._uniqueness_details(u)
-        self._density_details(
-            [{k: v for k, v in r.items() if k in density.PROFILE_COLUMNS} for r in rows if r["__kind"] == "d"]
+            parts = p if parts is None else parts.unionByName(p)
+        cols = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in ["column_position", *density.PROFILE_COLUMNS]])))
+        return parts.agg(cols.alias("columns")).select(
+            *_row(5, "key_density", F.lit("Passed"), F.struct(F.col("columns")))
         )
 
-    def _uniqueness_details(self, u: dict) -> None:
-        n = u["duplicate_key_count"]
-        self._set(
-            1,
-            "uniqueness",
-            "Failed" if n > 0 else "Passed",
-            {
-                "keys": [k.label for k in self.keys],
-                "duplicate_key_count": n,
-                "rows_in_duplicate_keys": u["rows_in_duplicate_keys"],
-            },
+    def _volume_frame(self) -> DataFrame:
+        recent = volume.recent_update_volumes(self.df, self.update.label, self.spec.baseline_periods + 1)
+        verdict = volume.volume_from_recent_columns(recent, self.spec.min_volume_ratio, self.spec.baseline_periods)
+        periods = F.sort_array(F.collect_list(F.struct("recency_rank", "update_value", "row_count")))
+        agg = recent.agg(*verdict, periods.alias("periods"))
+        details = F.struct(
+            F.lit(self.update.label).alias("update_column"),
+            F.lit(float(self.spec.min_volume_ratio)).alias("min_volume_ratio"),
+            *[F.col(c) for c in volume.VOLUME_COLUMNS if c != "status"],
+            F.col("periods"),
         )
+        return agg.select(*_row(6, "update_volume", F.col("status"), details))
 
-    def _density_details(self, rows: list[dict]) -> None:
-        order = {k.label: i for i, k in enumerate(self.keys)}
-        rows = sorted(rows, key=lambda r: order.get(r["column_name"], 0))
-        cols = [{k: r[k] for k in density.PROFILE_COLUMNS} for r in rows]
-        self._set(5, "key_density", "Passed", {"columns": cols})
-
-    # ----------------------------------------------- job 3: update volume
-
-    def run_volume(self) -> None:
-        if self.spec.update_column is None:
-            return
-        if self.update_error:
-            self._set(6, "update_volume", "Error", None, self.update_error)
-            return
-
-        def compute() -> None:
-            recent = volume.recent_update_volumes(self.df, self.update.label, self.spec.baseline_periods + 1)
-            recent_rows = recent.collect()
-            local = self.spark.createDataFrame(recent_rows, recent.schema)
-            verdict = _rows(
-                volume.volume_from_recent(local, self.spec.min_volume_ratio, self.spec.baseline_periods)
-            )[0]
-            details = {k: verdict[k] for k in volume.VOLUME_COLUMNS if k != "status"}
-            details["update_column"] = self.update.label
-            details["min_volume_ratio"] = self.spec.min_volume_ratio
-            details["periods"] = [r.asDict() for r in recent_rows]
-            self._set(6, "update_volume", verdict["status"], details)
-
-        self._guard(6, "update_volume", compute)
+    def plan(self) -> list[tuple[int, str, Callable[[], DataFrame]]]:
+        """The checks that need a job, each as a builder of its one-row frame."""
+        flat = self._flat()
+        builders: list[tuple[int, str, Callable[[], DataFrame]]] = [(0, "__rows", lambda: self._rows_frame(flat))]
+        if not self.spec.keys:
+            for order, name in ((1, "uniqueness"), (2, "key_nulls"), (5, "key_density")):
+                self._fix(order, name, "Skipped", "no key columns are configured")
+        elif self.key_error:
+            for order, name in ((1, "uniqueness"), (2, "key_nulls"), (5, "key_density")):
+                self._fix(order, name, "Error", self.key_error)
+        else:
+            builders.append((1, "uniqueness", self._uniqueness_frame))
+            builders.append((2, "key_nulls", lambda: self._key_nulls_frame(flat)))
+            builders.append((5, "key_density", self._density_frame))
+        if not self.nonkey:
+            self._fix(3, "completeness", "Skipped", "every column is a key; no column to check")
+        else:
+            builders.append((3, "completeness", lambda: self._completeness_frame(flat)))
+        builders.append((4, "numeric_range", lambda: self._range_frame(flat)))
+        if self.spec.update_column is not None:
+            if self.update_error:
+                self._fix(6, "update_volume", "Error", self.update_error)
+            else:
+                builders.append((6, "update_volume", self._volume_frame))
+        return builders
+
+    # ----------------------------------------------------------- execution
 
     def run(self) -> list[CheckResult]:
-        self.run_flat()
-        self.run_keys()
-        self.run_volume()
-        return sorted(self.results.values(), key=lambda r: r.order)
+        frames: list[tuple[int, str, DataFrame]] = []
+        for order, name, build in self.plan():
+            try:
+                frames.append((order, name, build()))
+            except Exception as e:
+                if name == "__rows":
+                    raise
+                self._fix(order, name, "Error", _why(e))
+        rows: list | None
+        try:
+            joint = frames[0][2]
+            for _, _, f in frames[1:]:
+                joint = joint.unionByName(f)
+            rows = joint.collect()
+        except Exception:
+            rows = None
+        if rows is None:
+            rows = self._one_by_one(frames)
+        results = dict(self.fixed)
+        row_count = None
+        for r in rows:
+            if r["check_name"] == "__rows":
+                row_count = int(r["details"])
+            else:
+                results[r["check_name"]] = CheckResult(
+                    r["check_order"], r["check_name"], r["status"], r["details"], r["message"]
+                )
+        require_rows(row_count if row_count is not None else 0)
+        return sorted(results.values(), key=lambda x: x.order)
+
+    def _one_by_one(self, frames: list[tuple[int, str, DataFrame]]) -> list:
+        rows = []
+        for order, name, frame in frames:
+            try:
+                rows += frame.collect()
+            except Exception as e:
+                if name == "__rows":
+                    raise
+                self._fix(order, name, "Error", _why(e))
+        return rows
 
 
 def run_checks(df: DataFrame, spec: TableSpec) -> list[CheckResult]:
@@ -352,7 +285,7 @@ def report_frame(
 ) -> DataFrame:
     """The report as a DataFrame: one row per check, one instant per run."""
     stamp = checked_at or _dt.datetime.now(_dt.timezone.utc)
-    rows = [(r.order, r.name, r.status, stamp, to_details(r.details), r.message) for r in results]
+    rows = [(r.order, r.name, r.status, stamp, r.details, r.message) for r in results]
     return spark.createDataFrame(rows, REPORT_DDL)
 
 
@@ -367,3 +300,4 @@ def quality_report(
     Skipped). Without an update column there is no update_volume row.
     """
     return report_frame(df.sparkSession, run_checks(df, spec), checked_at)
+

@@ -91,6 +91,7 @@ class ResolvedColumn:
     expr: Column
     dtype: T.DataType
     top_level: str
+    sql: str = ""
 
 
 def resolve_column(df: DataFrame, name: str, case_sensitive: bool | None = None) -> ResolvedColumn:
@@ -104,21 +105,23 @@ def resolve_column(df: DataFrame, name: str, case_sensitive: bool | None = None)
     schema = df.schema
     try:
         top = resolve_name(schema, name, cs)
-        return ResolvedColumn(name, F.col(quote(top)), schema[top].dataType, top)
+        return ResolvedColumn(name, F.col(quote(top)), schema[top].dataType, top, quote(top))
     except UnresolvedColumnError:
         if "." not in name:
             raise
     head, *path = name.split(".")
     top = resolve_name(schema, head, cs)
     expr = F.col(quote(top))
+    sql = quote(top)
     dtype: T.DataType = schema[top].dataType
     for part in path:
         if not isinstance(dtype, T.StructType):
             raise UnresolvedColumnError(f"{name!r}: {head!r} is not a struct")
         fname = resolve_name(dtype, part, cs)
         expr = expr.getField(fname)
+        sql = f"{sql}.{quote(fname)}"
         dtype = dtype[fname].dataType
-    return ResolvedColumn(name, expr, dtype, top)
+    return ResolvedColumn(name, expr, dtype, top, sql)
 
 
 def resolve_keys(df: DataFrame, spec: TableSpec) -> list[ResolvedColumn]:
