@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablehealth.operators.scope import scope_list
 from tablehealth.plans.suite import CheckResult, _why, run_checks
@@ -98,42 +98,55 @@ def run_spec(spark: SparkSession, data_dir: str, s: dict) -> list[CheckResult]:
         return [CheckResult(0, "scope", "Error", None, _why(e))]
 
 
-def _finished(spark: SparkSession, path: str) -> set[int]:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+SPEC_ROW_DDL = (
+    "table_name string, check_order int, check_name string, status string, "
+    "checked_at timestamp, details string, message string"
+)
+
+
+def _spec_dir(report_path: str, spec_id: int) -> str:
+    return os.path.join(report_path, f"spec_id={spec_id}")
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return set()
-    return {r[0] for r in spark.read.schema(SPEC_RUN_DDL).parquet(path).select("spec_id").distinct().collect()}
+    return bool(fs.exists(jpath))
 
 
-def run_specs(spark: SparkSession, data_dir: str, report_path: str, specs: list[dict]) -> DataFrame:
+def run_specs(
+    spark: SparkSession, data_dir: str, report_path: str, specs: list[dict], parallelism: int = 4
+) -> DataFrame:
     """Run every enabled configuration independently and write its rows to
     the report table at ``report_path``, partitioned by spec_id.
 
-    A configuration's rows are committed in one write; after a stop, a
-    rerun skips the configurations already present and runs the rest.
-    Returns the report table.
+    Configurations run concurrently, ``parallelism`` at a time, as separate
+    Spark jobs sharing the cluster. Each writes its own partition folder and
+    commits it in one write; after a stop, a rerun skips the configurations
+    whose partition is committed and runs the rest. Returns the report
+    table, read from the committed partitions.
     """
-    done = _finished(spark, report_path)
-    for s in specs:
-        if not s["enabled"] or s["spec_id"] in done:
-            continue
+    todo = [s for s in specs if s["enabled"] and not _committed(spark, _spec_dir(report_path, s["spec_id"]))]
+
+    def run_one(s: dict) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc)
         results = run_spec(spark, data_dir, s)
-        rows = [
-            (s["spec_id"], s["table_name"], r.order, r.name, r.status, stamp, r.details, r.message)
-            for r in results
-        ]
-        (
-            spark.createDataFrame(rows, SPEC_RUN_DDL)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("spec_id")
-            .parquet(report_path)
-        )
-    out = spark.read.schema(SPEC_RUN_DDL).parquet(report_path)
-    return out.select(*[F.col(c) for c in SPEC_RUN_DDL_COLUMNS])
-
-
-SPEC_RUN_DDL_COLUMNS = [c.strip().split(" ")[0] for c in SPEC_RUN_DDL.split(",")]
+        rows = [(s["table_name"], r.order, r.name, r.status, stamp, r.details, r.message) for r in results]
+        target = _spec_dir(report_path, s["spec_id"])
+        spark.createDataFrame(rows, SPEC_ROW_DDL).coalesce(1).write.mode("overwrite").parquet(target)
+
+    if todo:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+            list(pool.map(run_one, todo))
+    done = [
+        _spec_dir(report_path, s["spec_id"])
+        for s in specs
+        if _committed(spark, _spec_dir(report_path, s["spec_id"]))
+    ]
+    if not done:
+        return spark.createDataFrame([], SPEC_RUN_DDL)
+    out = spark.read.schema(SPEC_RUN_DDL).option("basePath", report_path).parquet(*done)
+    return out.select(*SPEC_RUN_COLUMNS)
+
+
+SPEC_RUN_COLUMNS = [c.strip().split(" ")[0] for c in SPEC_RUN_DDL.split(",")]

@@ -9,8 +9,8 @@ whatever its width:
    every non-key column's NULL count and every numeric column's range; the
    key-NULL, completeness and range rows are projections of that one
    aggregate, whose shuffle Spark reuses across them;
-2. the key groups of the uniqueness check and one grouped count per key
-   column for the skew profile, each reading only its own columns;
+2. the key groups of the uniqueness check, read once from the key columns;
+   the skew profile of each key column sums those groups' counts;
 3. the per-period counts of the update column, of which a top-k keeps only
    the latest ``baseline_periods + 1``.
 
@@ -169,8 +169,13 @@ class _Suite:
         details = colops.struct_sql([("columns", cols)])
         return flat.selectExpr(*_row_sql(4, "numeric_range", "'Passed'", details))
 
+    def _key_counts(self) -> DataFrame:
+        if not hasattr(self, "_kc"):
+            self._kc = uniqueness.key_counts(self.df, self.keys)
+        return self._kc
+
     def _uniqueness_frame(self) -> DataFrame:
-        summary = uniqueness.duplicate_summary(uniqueness.key_counts(self.df, self.keys))
+        summary = uniqueness.duplicate_summary(self._key_counts())
         details = F.struct(
             F.array(*[F.lit(k.label) for k in self.keys]).alias("keys"),
             F.col("duplicate_key_count"),
@@ -179,9 +184,17 @@ class _Suite:
         return summary.select(*_row(1, "uniqueness", status_of(F.col("duplicate_key_count") > 0), details))
 
     def _density_frame(self) -> DataFrame:
+        # Each key column's value counts are sums over the composite key
+        # counts, so the key columns are read and shuffled once for both the
+        # uniqueness and the skew profile.
+        kc = self._key_counts()
         parts = None
         for i, k in enumerate(self.keys):
-            p = density.profile_from_counts(density.value_counts(self.df, k), k).select(
+            if len(self.keys) == 1:
+                counts = kc.select(F.col("__k0").alias("__v"), "__n")
+            else:
+                counts = kc.groupBy(F.col(f"__k{i}").alias("__v")).agg(F.sum("__n").alias("__n"))
+            p = density.profile_from_counts(counts, k).select(
                 F.lit(i).alias("column_position"), *density.PROFILE_COLUMNS
             )
             parts = p if parts is None else parts.unionByName(p)
