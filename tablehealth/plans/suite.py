@@ -7,8 +7,8 @@ whatever its width:
 
 1. a flat aggregate holding the row count, every key column's NULL count,
    every non-key column's NULL count and every numeric column's range; the
-   key-NULL, completeness and range rows are projections of that one
-   aggregate, whose shuffle Spark reuses across them;
+   key-NULL, completeness and range rows come out of one projection of that
+   aggregate, so the table is scanned once for all of them;
 2. the key groups of the uniqueness check, read once from the key columns;
    the skew profile of each key column sums those groups' counts;
 3. the per-period counts of the update column, of which a top-k keeps only
@@ -28,7 +28,7 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import sql_double, sql_str, status_of
@@ -76,16 +76,18 @@ def _why(e: BaseException) -> str:
     return f"{type(e).__name__}: {text[0] if text else ''}"[:1000]
 
 
-def _row_sql(order: int, name: str, status: str, details: str | None, raw: str | None = None) -> list[str]:
-    """A report row as selectExpr text: details is struct text rendered as JSON."""
+def _row_struct(order: int, name: str, status: str, details: str | None, raw: str | None = None) -> str:
+    """A report row as struct text: details is struct text rendered as JSON."""
     shown = raw if details is None else f"to_json({details}, map('ignoreNullFields', 'false'))"
-    return [
-        f"CAST({order} AS INT) AS check_order",
-        f"{sql_str(name)} AS check_name",
-        f"{status} AS status",
-        f"{shown} AS details",
-        "CAST(NULL AS STRING) AS message",
-    ]
+    return colops.struct_sql(
+        [
+            ("check_order", f"CAST({order} AS INT)"),
+            ("check_name", sql_str(name)),
+            ("status", status),
+            ("details", shown),
+            ("message", "CAST(NULL AS STRING)"),
+        ]
+    )
 
 
 def _row(order: int, name: str, status: Column, details: Column) -> list[Column]:
@@ -138,18 +140,18 @@ class _Suite:
         exprs += colops.range_aggs(self.numeric)
         return self.df.selectExpr(*exprs)
 
-    def _rows_frame(self, flat: DataFrame) -> DataFrame:
-        return flat.selectExpr(*_row_sql(0, "__rows", "CAST(NULL AS STRING)", None, f"CAST({colops.ROWS} AS STRING)"))
+    def _rows_row(self) -> str:
+        return _row_struct(0, "__rows", "CAST(NULL AS STRING)", None, f"CAST({colops.ROWS} AS STRING)")
 
-    def _key_nulls_frame(self, flat: DataFrame) -> DataFrame:
+    def _key_nulls_row(self) -> str:
         labels = [k.label for k in self.keys]
         total = colops.key_null_total(len(labels))
         details = colops.struct_sql(
             [("total_null_count", total), ("columns", f"array({', '.join(colops.key_null_structs(labels))})")]
         )
-        return flat.selectExpr(*_row_sql(2, "key_nulls", f"CASE WHEN {total} > 0 THEN 'Failed' ELSE 'Passed' END", details))
+        return _row_struct(2, "key_nulls", f"CASE WHEN {total} > 0 THEN 'Failed' ELSE 'Passed' END", details)
 
-    def _completeness_frame(self, flat: DataFrame) -> DataFrame:
+    def _completeness_row(self) -> str:
         structs, any_failed = colops.completeness_structs([f.name for f in self.nonkey], self.spec.null_pct_limit)
         details = colops.struct_sql(
             [
@@ -158,16 +160,19 @@ class _Suite:
                 ("columns", f"array({', '.join(structs)})"),
             ]
         )
-        status = f"CASE WHEN {any_failed} THEN 'Failed' ELSE 'Passed' END"
-        return flat.selectExpr(*_row_sql(3, "completeness", status, details))
+        return _row_struct(3, "completeness", f"CASE WHEN {any_failed} THEN 'Failed' ELSE 'Passed' END", details)
 
-    def _range_frame(self, flat: DataFrame) -> DataFrame:
+    def _range_row(self) -> str:
         if self.numeric:
             cols = f"filter(array({', '.join(colops.range_structs(self.numeric))}), x -> x.value_count > 0)"
         else:
             cols = "CAST(array() AS array<struct<column_name:string>>)"
-        details = colops.struct_sql([("columns", cols)])
-        return flat.selectExpr(*_row_sql(4, "numeric_range", "'Passed'", details))
+        return _row_struct(4, "numeric_range", "'Passed'", colops.struct_sql([("columns", cols)]))
+
+    def _flat_frame(self, rows: list[str]) -> DataFrame:
+        # All flat rows come from one projection of the one aggregate, so the
+        # table is scanned once for them, whatever the number of columns.
+        return self._flat().selectExpr(f"inline(array({', '.join(rows)}))")
 
     def _key_counts(self) -> DataFrame:
         if not hasattr(self, "_kc"):
@@ -217,9 +222,10 @@ class _Suite:
         return agg.select(*_row(6, "update_volume", F.col("status"), details))
 
     def plan(self) -> list[tuple[int, str, Callable[[], DataFrame]]]:
-        """The checks that need a job, each as a builder of its one-row frame."""
-        flat = self._flat()
-        builders: list[tuple[int, str, Callable[[], DataFrame]]] = [(0, "__rows", lambda: self._rows_frame(flat))]
+        """The checks that need a job, each as a builder of its frame; the
+        flat checks share one frame that yields one row per check."""
+        flat_rows = [self._rows_row()]
+        builders: list[tuple[int, str, Callable[[], DataFrame]]] = []
         if not self.spec.keys:
             for order, name in ((1, "uniqueness"), (2, "key_nulls"), (5, "key_density")):
                 self._fix(order, name, "Skipped", "no key columns are configured")
@@ -228,13 +234,14 @@ class _Suite:
                 self._fix(order, name, "Error", self.key_error)
         else:
             builders.append((1, "uniqueness", self._uniqueness_frame))
-            builders.append((2, "key_nulls", lambda: self._key_nulls_frame(flat)))
+            flat_rows.append(self._key_nulls_row())
             builders.append((5, "key_density", self._density_frame))
         if not self.nonkey:
             self._fix(3, "completeness", "Skipped", "every column is a key; no column to check")
         else:
-            builders.append((3, "completeness", lambda: self._completeness_frame(flat)))
-        builders.append((4, "numeric_range", lambda: self._range_frame(flat)))
+            flat_rows.append(self._completeness_row())
+        flat_rows.append(self._range_row())
+        builders.insert(0, (0, "__rows", lambda: self._flat_frame(flat_rows)))
         if self.spec.update_column is not None:
             if self.update_error:
                 self._fix(6, "update_volume", "Error", self.update_error)
@@ -281,8 +288,29 @@ class _Suite:
             try:
                 rows += frame.collect()
             except Exception as e:
-                if name == "__rows":
-                    raise
+                if name != "__rows":
+                    self._fix(order, name, "Error", _why(e))
+                    continue
+                rows += self._flat_one_by_one()
+        return rows
+
+    def _flat_one_by_one(self) -> list:
+        """The flat checks one at a time, each over its own aggregate, so a
+        column that breaks one of them leaves the others standing."""
+        count = self.df.selectExpr(colops.ROWS_SQL).collect()[0][0]
+        rows = [Row(check_order=0, check_name="__rows", status=None, details=str(count), message=None)]
+        checks = [(4, "numeric_range", self._range_row, colops.range_aggs(self.numeric))]
+        if self.key_ok:
+            checks.append((2, "key_nulls", self._key_nulls_row, colops.key_null_aggs([k.sql for k in self.keys])))
+        if self.nonkey:
+            checks.append(
+                (3, "completeness", self._completeness_row, colops.completeness_aggs([f.name for f in self.nonkey]))
+            )
+        for order, name, row, aggs in checks:
+            try:
+                agg = self.df.selectExpr(colops.ROWS_SQL, *aggs)
+                rows += agg.selectExpr(f"inline(array({row()}))").collect()
+            except Exception as e:
                 self._fix(order, name, "Error", _why(e))
         return rows
 

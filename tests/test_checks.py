@@ -253,3 +253,24 @@ def test_frequencies_sum_to_rows(tiny):
     freq = density.value_frequency(tiny, ["k1", "k2", "lud"])
     sums = {r[0]: r[1] for r in freq.groupBy("column_name").agg(F.sum("row_count")).collect()}
     assert sums == {"k1": 8, "k2": 8, "lud": 8}
+
+
+def test_run_time_failure_stays_in_its_check(spark, tiny):
+    # A column that fails whenever it is evaluated: only checks reading it break.
+    bad = tiny.withColumn("boom", F.when(F.col("part_id") > 0, F.raise_error(F.lit("broken column"))).cast("string"))
+    rep = report(bad, TINY_SPEC)
+    assert rep["completeness"].status == "Error" and "broken column" in rep["completeness"].message
+    assert rep["uniqueness"].status == "Failed" and rep["key_nulls"].status == "Failed"
+    assert rep["numeric_range"].status == "Passed" and rep["update_volume"].status == "Passed"
+
+
+def test_ansi_off_gives_the_same_report(spark, tiny):
+    before = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        after = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
+        text = spark.createDataFrame([("9",), ("1x",), ("10",)], "s string")
+        assert columns.numeric_text_range(text, []).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert before == after
