@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablehealth.functions.exprs import quote
+from tablehealth.functions.exprs import is_orderable, quote
 from tablehealth.spec import resolve_column
 
 
@@ -59,12 +59,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """One row per non-NULL key: the stored row that is greatest by
     ``order_by`` (NULL loses to any value), all columns from that one row.
 
-    ``max_by`` over a struct of the whole row is a map-side combinable
-    aggregate, so the winner of a hot key is found without gathering its
-    rows. Rows whose key has a NULL part are left out.
+    Rows that tie on ``order_by`` are told apart by the remaining orderable
+    columns in schema order (greatest wins, NULL losing), so a rerun keeps
+    the same row. ``max_by`` over a struct of the whole row is a map-side
+    combinable aggregate, so the winner of a hot key is found without
+    gathering its rows. Rows whose key has a NULL part are left out.
     """
     rks = [resolve_column(df, k) for k in keys]
-    ords = [resolve_column(df, o).expr for o in order_by]
+    named = [resolve_column(df, o) for o in order_by]
+    used = {rc.top_level for rc in named} | {rk.top_level for rk in rks}
+    scalars = [f.name for f in df.schema.fields if f.name not in used and is_orderable(f.dataType)]
+    ords = [rc.expr for rc in named] + [F.col(quote(n)) for n in scalars]
     has_key = None
     for rk in rks:
         cond = rk.expr.isNotNull()

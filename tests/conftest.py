@@ -52,17 +52,32 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        path = os.path.join(data_dir(), f"{t}.parquet")
+        path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_views(data_dir())
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def duck_odd():
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no folder of odd rows beside the scale folders")
+    con = duck_views(folder)
+    yield con, folder
+    con.close()
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tablehealth-scratch-")

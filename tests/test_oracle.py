@@ -28,3 +28,15 @@ def test_job_matches_reference_sql(spark, duck, name):
     assert df.columns == cols
     got = spark_rows(df)
     assert sorted(map(repr, got)) == sorted(map(repr, expected)), diff(got, expected)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    """The same on a small copy of the tables with NULLs, repeated rows and
+    repeated keys."""
+    con, folder = duck_odd
+    df = job(name)(spark, folder)
+    cols, expected = duck_rows(con, ORACLE_SQL[name])
+    assert df.columns == cols
+    got = spark_rows(df)
+    assert sorted(map(repr, got)) == sorted(map(repr, expected)), diff(got, expected)
