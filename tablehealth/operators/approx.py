@@ -1,27 +1,41 @@
 """Cheap estimates for checks that run on every load.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna
-summaries, both Spark aggregates whose partial states merge across tasks, so
-one scan of the table yields every column's estimate. The sampled
-completeness check reads a Bernoulli sample instead of the whole table.
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``) and
+quantiles Greenwald-Khanna summaries; both are aggregates whose partial
+states merge across tasks, so one scan of the table yields every column's
+estimate and no value is shuffled. The sketches can also be kept per load
+and merged later (``load_sketches``). The sampled completeness check reads a
+Bernoulli sample instead of the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablehealth.functions.exprs import quote
-from tablehealth.spec import non_key_fields, resolve_column
+from tablehealth.spec import ResolvedColumn, non_key_fields, resolve_column
 
 
-def approx_key_density(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def _sketch_input(rc: ResolvedColumn) -> Column:
+    """The column as a type the sketch hashes: integers and text as they are,
+    nested values as JSON, anything else as its text rendering."""
+    if isinstance(rc.dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return rc.expr
+    if isinstance(rc.dtype, (T.ByteType, T.ShortType)):
+        return rc.expr.cast("int")
+    if isinstance(rc.dtype, (T.ArrayType, T.StructType, T.MapType)):
+        return F.to_json(rc.expr)
+    return rc.expr.cast("string")
+
+
+def approx_key_density(df: DataFrame, columns: Sequence[str], lg_config_k: int = 16) -> DataFrame:
     """Exact rows and NULLs, and the approximate number of distinct non-NULL
-    values, of each column; ``rsd`` is the relative standard deviation of
-    the HyperLogLog++ estimate.
+    values, of each column. ``lg_config_k`` sets the sketch size: 2^k
+    buckets, a relative standard error of about 1.04 / 2^(k/2) (0.4% at 16).
 
     Columns: column_name, total_rows, null_count, approx_distinct.
     """
@@ -30,7 +44,7 @@ def approx_key_density(df: DataFrame, columns: Sequence[str], rsd: float = 0.01)
     for i, rc in enumerate(rcs):
         aggs += [
             F.count_if(rc.expr.isNull()).alias(f"__n{i}"),
-            F.approx_count_distinct(rc.expr, rsd).alias(f"__d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(rc), lg_config_k)).alias(f"__d{i}"),
         ]
     structs = [
         F.struct(
@@ -44,6 +58,26 @@ def approx_key_density(df: DataFrame, columns: Sequence[str], rsd: float = 0.01)
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
+def load_sketches(df: DataFrame, columns: Sequence[str], update_column: str, lg_config_k: int = 16) -> DataFrame:
+    """One distinct-count sketch per update value and column, to be stored
+    with each load; ``merged_estimates`` combines any set of them without
+    rereading the loads. Columns: the update column, column_name, sketch."""
+    u = resolve_column(df, update_column)
+    rcs = [resolve_column(df, c) for c in columns]
+    per_load = df.groupBy(u.expr.alias(u.label)).agg(
+        *[F.hll_sketch_agg(_sketch_input(rc), lg_config_k).alias(f"__s{i}") for i, rc in enumerate(rcs)]
+    )
+    structs = [F.struct(F.lit(rc.label).alias("column_name"), F.col(f"__s{i}").alias("sketch")) for i, rc in enumerate(rcs)]
+    return per_load.select(F.col(quote(u.label)), F.inline(F.array(*structs)))
+
+
+def merged_estimates(sketches: DataFrame) -> DataFrame:
+    """Distinct counts over all loads in ``sketches`` (from ``load_sketches``)."""
+    return sketches.groupBy("column_name").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_distinct")
+    )
+
+
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],

@@ -298,3 +298,11 @@ def test_suite_scans_do_not_grow_with_width(spark):
         return _plan(joint).count("Scan ExistingRDD") + _plan(joint).count("LocalTableScan")
 
     assert scans(narrow) == scans(wide)
+
+
+def test_load_sketches_merge(spark, lines):
+    per_load = approx.load_sketches(lines, ["entry_id", "account_id"], "load_date")
+    merged = {r.column_name: r.approx_distinct for r in approx.merged_estimates(per_load).collect()}
+    direct = {r.column_name: r.approx_distinct for r in approx.approx_key_density(lines, ["entry_id", "account_id"]).collect()}
+    for c in merged:
+        assert abs(merged[c] - direct[c]) <= 0.02 * direct[c]
