@@ -8,6 +8,7 @@ lazy plan of Spark's own expressions returning a typed DataFrame; the suite
 shares three scans of the table and returns one report row per check.
 """
 
+from tablehealth.plans.check import check_table
 from tablehealth.plans.suite import CHECK_NAMES, quality_report, run_checks
 from tablehealth.spec import (
     EmptyScopeError,
@@ -24,6 +25,7 @@ __all__ = [
     "SchemaMismatchError",
     "TableSpec",
     "UnresolvedColumnError",
+    "check_table",
     "quality_report",
     "run_checks",
 ]

@@ -274,3 +274,24 @@ def test_ansi_off_gives_the_same_report(spark, tiny):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert before == after
+
+
+def test_check_table_by_name(spark, tiny):
+    from tablehealth import check_table
+
+    tiny.createOrReplaceTempView("tiny_health")
+    rep = {r.check_name: r for r in check_table(spark, "tiny_health", ["k1", "k2"], "lud", {"part_id": [1, 2]}).collect()}
+    assert json.loads(rep["uniqueness"].details)["duplicate_key_count"] == 1
+    assert json.loads(rep["completeness"].details)["row_count"] == 7
+    by_predicate = check_table(spark, tiny, ["k1", "k2"], scope=F.col("part_id") == 3).collect()
+    assert json.loads([r for r in by_predicate if r.check_name == "completeness"][0].details)["row_count"] == 1
+
+
+def test_command_line_scope():
+    from tablehealth.__main__ import parse_scope
+
+    assert parse_scope(["branch_code=BR003,BR011", "load_date=2026-10-31"]) == {
+        "branch_code": ["BR003", "BR011"],
+        "load_date": ["2026-10-31"],
+    }
+    assert parse_scope(["branch_code="]) == {"branch_code": []}
