@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehealth.jobs.ledger import KEYS, SCOPE_COLUMN, SPEC, TABLE, UPDATE, ledger
 from tablehealth.operators import approx, duplicates, keysearch, seasonal
-from tablehealth.plans import history, sinks, specs
+from tablehealth.plans import history, observed, sinks, specs
 from tablehealth.plans.suite import quality_report
 from tablehealth.sources.tables import new_run_dir
 from tablehealth.spec import TableSpec
@@ -125,3 +125,10 @@ def spec_driven_health_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "spec_driven_health_runs"), "spec_reports")
     return specs.run_specs(spark, data_dir, path, specs.read_specs(spark, data_dir))
 
+
+
+def observed_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the ledger and get its key-NULL, completeness and
+    range checks from the write itself, without a second scan."""
+    path = os.path.join(new_run_dir(spark, "observed_ledger_load"), "ledger_lines")
+    return observed.write_with_checks(ledger(spark, data_dir), path, SPEC)

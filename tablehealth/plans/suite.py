@@ -132,13 +132,16 @@ class _Suite:
     def _fix(self, order: int, name: str, status: str, message: str) -> None:
         self.fixed[name] = CheckResult(order, name, status, None, message)
 
-    def _flat(self) -> DataFrame:
+    def _flat_exprs(self) -> list[str]:
         exprs = [colops.ROWS_SQL]
         if self.key_ok:
             exprs += colops.key_null_aggs([k.sql for k in self.keys])
         exprs += colops.completeness_aggs([f.name for f in self.nonkey])
         exprs += colops.range_aggs(self.numeric)
-        return self.df.selectExpr(*exprs)
+        return exprs
+
+    def _flat(self) -> DataFrame:
+        return self.df.selectExpr(*self._flat_exprs())
 
     def _rows_row(self) -> str:
         return _row_struct(0, "__rows", "CAST(NULL AS STRING)", None, f"CAST({colops.ROWS} AS STRING)")

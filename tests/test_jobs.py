@@ -306,3 +306,13 @@ def test_load_sketches_merge(spark, lines):
     direct = {r.column_name: r.approx_distinct for r in approx.approx_key_density(lines, ["entry_id", "account_id"]).collect()}
     for c in merged:
         assert abs(merged[c] - direct[c]) <= 0.02 * direct[c]
+
+
+def test_observed_write_equals_suite(spark, lines, scratch):
+    from tablehealth.plans.observed import write_with_checks
+
+    written = {r.check_name: (r.status, r.details) for r in write_with_checks(lines, os.path.join(scratch, "o"), ledger.SPEC).collect()}
+    full = {r.check_name: (r.status, r.details) for r in quality_report(lines, ledger.SPEC).collect()}
+    assert set(written) == {"key_nulls", "completeness", "numeric_range"}
+    assert all(written[n] == full[n] for n in written)
+    assert spark.read.parquet(os.path.join(scratch, "o")).count() == lines.count()
