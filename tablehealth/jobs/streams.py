@@ -29,7 +29,7 @@ def stream_health_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter events with re-deliveries dropped, first arrival kept."""
     out = new_run_dir(spark, "stream_dedup_events")
-    return checks.stream_dedup(_meters(spark, data_dir), "event_uid", "ingest_ts", out)
+    return checks.stream_dedup(_meters(spark, data_dir), "event_uid", "ingest_ts", out, copies_share="event_ts")
 
 
 def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

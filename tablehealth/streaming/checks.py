@@ -238,13 +238,23 @@ def stream_volume_alerts(
 # ------------------------------------------------------------------ dedup
 
 
-def stream_dedup(stream: DataFrame, key: str, order_column: str, out_dir: str) -> DataFrame:
+def stream_dedup(
+    stream: DataFrame,
+    key: str,
+    order_column: str,
+    out_dir: str,
+    copies_share: str | None = None,
+) -> DataFrame:
     """Drop re-delivered rows, keeping per ``key`` the copy with the
     smallest ``order_column``; every key is written exactly once.
 
     Each micro-batch reduces to its earliest copy per key, drops keys an
     earlier batch already wrote (a left anti join against the output) and
-    commits the rest under its batch id; a replayed batch is skipped.
+    commits the rest under its batch id; a replayed batch is skipped. When
+    every copy of a key carries the same value of ``copies_share`` (such as
+    the event time of a re-delivered event), the lookup reads only output
+    rows within the batch's range of that column, a predicate the Parquet
+    scan uses to skip row groups, instead of all output so far.
     """
     out = os.path.join(out_dir, "clean")
     columns = stream.columns
@@ -259,7 +269,12 @@ def stream_dedup(stream: DataFrame, key: str, order_column: str, out_dir: str) -
             .agg(F.min_by(F.struct(*[F.col(quote(c)) for c in columns]), F.col(quote(order_column))).alias("__row"))
             .select(*[F.col("__row").getField(c).alias(c) for c in columns])
         )
-        seen = read_partials(spark, out, ddl).select(F.col(quote(key)).alias("__seen"))
+        seen = read_partials(spark, out, ddl)
+        if copies_share is not None:
+            low, high = batch.agg(F.min(quote(copies_share)), F.max(quote(copies_share))).collect()[0]
+            if low is not None:
+                seen = seen.where(F.col(quote(copies_share)).between(low, high))
+        seen = seen.select(F.col(quote(key)).alias("__seen"))
         fresh = first.join(seen, F.col(quote(key)) == F.col("__seen"), "left_anti")
         write_partial(fresh, out, batch_id)
 

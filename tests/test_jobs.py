@@ -9,6 +9,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablehealth import TableSpec, quality_report
@@ -186,9 +187,16 @@ def test_spec_validation(spark):
 # ----------------------------------------------------------------- streams
 
 
-def _split_source(spark, table, folder, parts=3):
+def _split_source(spark, table, folder, parts=3, arrival=None):
+    """Split a table into ``parts`` files. With ``arrival`` (a column giving
+    arrival order), the n-th copy of a key goes to file n, so re-deliveries
+    always land in a later file than their first copy; else split by hash."""
     df = spark.read.parquet(os.path.join(data_dir(), f"{table}.parquet"))
-    w = df.withColumn("__part", F.abs(F.hash(*df.columns[:1])) % parts)
+    if arrival:
+        copy = F.row_number().over(Window.partitionBy(df.columns[0]).orderBy(arrival))
+        w = df.withColumn("__part", F.least(copy - 1, F.lit(parts - 1)).cast("int"))
+    else:
+        w = df.withColumn("__part", F.abs(F.hash(*df.columns[:1])) % parts)
     for p in range(parts):
         w.where(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(os.path.join(folder, f"part{p}"))
     return df
@@ -204,7 +212,7 @@ def _stage(folder, stage, p):
 def test_stream_restart_counts_once(spark, scratch):
     folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
     os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder)
+    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
     out = os.path.join(scratch, "monitor")
     _stage(folder, stage, 0)
     _stage(folder, stage, 1)
@@ -223,11 +231,15 @@ def test_stream_restart_counts_once(spark, scratch):
 def test_stream_dedup_across_batches(spark, scratch):
     folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
     os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder)
+    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
+    # Some re-deliveries land in a later file than their first copy.
+    parts = [spark.read.parquet(os.path.join(folder, f"part{p}")).select("event_uid").distinct() for p in range(3)]
+    assert parts[0].join(parts[1], "event_uid").count() + parts[1].join(parts[2], "event_uid").count() > 0
     for p in range(3):
         _stage(folder, stage, p)
     out = checks.stream_dedup(
-        checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "event_uid", "ingest_ts", os.path.join(scratch, "dd")
+        checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "event_uid", "ingest_ts", os.path.join(scratch, "dd"),
+        copies_share="event_ts",
     )
     assert out.count() == batch.select("event_uid").distinct().count() == out.select("event_uid").distinct().count()
     first = batch.groupBy("event_uid").agg(F.min("ingest_ts").alias("m"))
@@ -316,3 +328,16 @@ def test_observed_write_equals_suite(spark, lines, scratch):
     assert set(written) == {"key_nulls", "completeness", "numeric_range"}
     assert all(written[n] == full[n] for n in written)
     assert spark.read.parquet(os.path.join(scratch, "o")).count() == lines.count()
+
+
+def test_scan_refuses_a_different_schema(spark, lines, scratch):
+    from tablehealth import SchemaMismatchError
+    from tablehealth.sources.tables import scan_table
+
+    assert scan_table(spark, data_dir(), "ledger_lines").schema == lines.schema
+    lines.withColumn("qty", F.col("qty").cast("bigint")).write.parquet(os.path.join(scratch, "ledger_lines.parquet"))
+    with pytest.raises(SchemaMismatchError, match="qty"):
+        scan_table(spark, scratch, "ledger_lines")
+    lines.drop("memo").write.parquet(os.path.join(scratch, "other", "ledger_lines.parquet"))
+    with pytest.raises(SchemaMismatchError, match="memo"):
+        scan_table(spark, os.path.join(scratch, "other"), "ledger_lines")
