@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tablehealth.plans.check import check_table
-from tablehealth.plans.sinks import export_report_json, report_json_lines
+from tablehealth.plans.sinks import report_json, report_json_lines
 
 
 def parse_scope(items: list[str]) -> dict[str, list[str]]:
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         args.baseline_periods,
     )
     if args.output:
-        export_report_json(report, args.output, args.table)
+        report_json(report, args.output, args.table)
     else:
         for row in report_json_lines(report, args.table).collect():
             print(row.value)

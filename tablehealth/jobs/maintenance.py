@@ -91,7 +91,7 @@ def backfill_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ledger's health report as JSON lines and read them back."""
     path = os.path.join(new_run_dir(spark, "health_report_json_export"), "report")
-    return sinks.export_report_json(quality_report(ledger(spark, data_dir), SPEC), path, TABLE)
+    return sinks.report_json(quality_report(ledger(spark, data_dir), SPEC), path, TABLE)
 
 
 def report_history_append(spark: SparkSession, data_dir: str) -> DataFrame:

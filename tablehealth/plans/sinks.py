@@ -62,7 +62,7 @@ def report_json_lines(report: DataFrame, table_name: str) -> DataFrame:
     return report.select(F.to_json(obj, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def export_report_json(report: DataFrame, path: str, table_name: str) -> DataFrame:
+def report_json(report: DataFrame, path: str, table_name: str) -> DataFrame:
     """Write the report as JSON lines under ``path`` and return the written
     lines read back, details rendered back to JSON text.
 

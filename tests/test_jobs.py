@@ -31,13 +31,13 @@ def lines(spark):
 def test_json_export_round_trip(spark, lines, scratch):
     rep = quality_report(lines, ledger.SPEC)
     out = os.path.join(scratch, "export")
-    back = sinks.export_report_json(rep, out, "ledger_lines")
+    back = sinks.report_json(rep, out, "ledger_lines")
     assert back.count() == 6
     raw = [json.loads(line) for f in os.listdir(out) if f.startswith("part") for line in open(os.path.join(out, f))]
     assert all(set(o) == {"table_name", "check_order", "check_name", "status", "checked_at", "details", "message"} for o in raw)
     assert all(isinstance(o["details"], dict) and "message" in o for o in raw)
     assert {o["check_name"]: o["status"] for o in raw} == {r.check_name: r.status for r in rep.collect()}
-    again = sinks.export_report_json(rep, out, "ledger_lines")
+    again = sinks.report_json(rep, out, "ledger_lines")
     assert again.count() == 6
 
 
