@@ -35,17 +35,6 @@ def sql_double(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def column(name: str) -> Column:
-    """Reference a top-level column by its exact name."""
-    return F.col(quote(name))
-
-
-def is_null_count(c: Column) -> Column:
-    """Rows where ``c`` is NULL. A NULL struct or array counts; NaN, empty
-    text, empty arrays and structs with NULL fields do not."""
-    return F.count_if(c.isNull())
-
-
 def is_numeric_type(dtype: T.DataType) -> bool:
     """Integers, floating point and decimals: the types a range profile covers."""
     return isinstance(dtype, T.NumericType)
@@ -67,12 +56,6 @@ def is_orderable(dtype: T.DataType) -> bool:
     return True
 
 
-def order_key(c: Column, dtype: T.DataType) -> Column:
-    """A sortable stand-in for ``c``: the value itself when its type is
-    orderable, else its JSON text."""
-    return c if is_orderable(dtype) else F.to_json(c)
-
-
 def render_text(c: Column, dtype: T.DataType) -> Column:
     """Render a value as text: integers as plain digits, dates as YYYY-MM-DD,
     strings unchanged, nested values as JSON. NULL stays NULL."""
@@ -92,35 +75,6 @@ def render_text_sql(c: str, dtype: T.DataType) -> str:
     return f"CAST({c} AS STRING)"
 
 
-def trimmed_text(c: Column) -> Column:
-    """Text with spaces and tabs removed from both ends."""
-    return F.trim(c, F.lit(NUMBER_PADDING))
-
-
-def is_number_text(c: Column) -> Column:
-    """True when the trimmed text is a decimal number; NULL for NULL input."""
-    return trimmed_text(c).rlike(NUMBER_PATTERN)
-
-
-def number_from_text(c: Column) -> Column:
-    """The numeric value of valid number text as a double, else NULL."""
-    t = trimmed_text(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-
-
-def exact_mean(c: Column, dtype: T.DataType) -> Column:
-    """Arithmetic mean of the non-NULL values as a double.
-
-    Decimals are summed exactly and divided once, so the mean does not depend
-    on how rows are partitioned; if the exact sum overflows, the mean falls
-    back to a double sum.
-    """
-    if isinstance(dtype, T.DecimalType):
-        exact = F.try_divide(F.try_sum(c).cast("double"), F.count(c))
-        return F.coalesce(exact, F.avg(c.cast("double")))
-    return F.avg(c.cast("double"))
-
-
 def status_of(failed: Column) -> Column:
     """'Failed' when ``failed`` is true, else 'Passed'."""
     return F.when(failed, F.lit("Failed")).otherwise(F.lit("Passed"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablehealth.operators.scope import scope_columns, scope_expression
 from tablehealth.plans.suite import quality_report
+from tablehealth.sources.tables import read_catalog_table
 from tablehealth.spec import TableSpec
 
 
@@ -36,7 +37,7 @@ def check_table(
     """
     if not isinstance(table, (str, DataFrame)):
         raise ValueError("table must be a table name or a DataFrame")
-    df = spark.table(table) if isinstance(table, str) else table
+    df = read_catalog_table(spark, table) if isinstance(table, str) else table
     if isinstance(scope, Column):
         df = scope_expression(df, scope)
     elif scope:

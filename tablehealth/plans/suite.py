@@ -57,8 +57,6 @@ REPORT_DDL = (
     "details string, message string"
 )
 
-ROW_DDL = "check_order int, check_name string, status string, details string, message string"
-
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 

@@ -124,10 +124,6 @@ def resolve_column(df: DataFrame, name: str, case_sensitive: bool | None = None)
     return ResolvedColumn(name, expr, dtype, top, sql)
 
 
-def resolve_keys(df: DataFrame, spec: TableSpec) -> list[ResolvedColumn]:
-    return [resolve_column(df, k, spec.case_sensitive) for k in spec.keys]
-
-
 def non_key_fields(df: DataFrame, key_tops: set[str]) -> list[T.StructField]:
     """All columns that are not keys, in schema order. The update-date and
     scope columns are included unless they are keys."""
