@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablehealth.functions.exprs import quote
 from tablehealth.operators.density import value_counts
+from tablehealth.sources.tables import shared_dir
 from tablehealth.spec import resolve_column
 
 VOLUME_COLUMNS = [
@@ -151,6 +153,47 @@ def volume_drop_by_group(
     return out.withColumnRenamed("__g", g.label)
 
 
+def rank_periods(counts: DataFrame, period: str, partitions: int | None = None) -> DataFrame:
+    """Add ``__rank``, the 1-based position of each (distinct) period in
+    ascending order, without moving all periods to one task.
+
+    The counts are range-partitioned by period; each partition ranks its own
+    rows, and a partition's offset is the number of rows in the partitions
+    before it, computed over one row per partition. The locally ranked
+    counts are checkpointed (to the session's checkpoint folder) so that
+    ranks and offsets come from the same partitioning.
+    """
+    shared_dir(counts.sparkSession)
+    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = counts.repartitionByRange(n, F.col(quote(period))).withColumn("__part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(F.col(quote(period))))
+    ).checkpoint()
+    sizes = local.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.select(
+        "__part",
+        (F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
+    )
+    return local.join(F.broadcast(offsets), "__part").select(
+        "*", (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).alias("__rank")
+    ).drop("__part", "__local", "__offset")
+
+
+def _rolling_distributed(counts: DataFrame, period: str, count: str, baseline_periods: int) -> DataFrame:
+    """Count and mean of the ``baseline_periods`` periods before each period:
+    every period sends its count to the next ``baseline_periods`` ranks, a
+    fixed fan-out, and the receiving ranks average what they get."""
+    ranked = rank_periods(counts, period)
+    sent = ranked.select(
+        F.explode(F.sequence(F.col("__rank") + 1, F.col("__rank") + baseline_periods)).alias("__to"),
+        F.col(quote(count)).cast("double").alias("__sent"),
+    )
+    received = sent.groupBy(F.col("__to").alias("__rank")).agg(
+        F.count(F.lit(1)).alias("__before"), F.avg("__sent").alias("__mean")
+    )
+    return ranked.join(received, "__rank", "left").drop("__rank")
+
+
 def rolling_from_counts(
     counts: DataFrame,
     period: str,
@@ -163,20 +206,27 @@ def rolling_from_counts(
     Each period is compared with the mean of the ``baseline_periods``
     observed periods just before it (missing days are skipped, not zero).
     The status is 'Failed' with fewer earlier periods or a ratio below the
-    limit. The window orders the period counts, one row per observed
-    period, not the table's rows.
+    limit. Date periods are few (one per calendar day), so a window over the
+    ordered counts does it; any other period type, such as raw timestamps
+    with up to one period per row, is ranked across partitions instead, so
+    no task holds all periods.
     Adds: baseline_periods, baseline_avg, ratio, status.
     """
-    w = Window.orderBy(F.col(quote(period))).rowsBetween(-baseline_periods, -1)
-    n_before = F.count(F.col(quote(count))).over(w).cast("int")
+    c = F.col(quote(count))
+    if isinstance(counts.schema[period].dataType, T.DateType):
+        w = Window.orderBy(F.col(quote(period))).rowsBetween(-baseline_periods, -1)
+        framed = counts.select("*", F.count(c).over(w).alias("__before"), F.avg(c.cast("double")).over(w).alias("__mean"))
+    else:
+        framed = _rolling_distributed(counts, period, count, baseline_periods)
+    n_before = F.coalesce(F.col("__before"), F.lit(0)).cast("int")
     enough = n_before >= F.lit(baseline_periods)
-    baseline = F.when(enough, F.avg(F.col(quote(count)).cast("double")).over(w))
-    ratio = F.try_divide(F.col(quote(count)).cast("double"), baseline)
+    baseline = F.when(enough, F.col("__mean"))
+    ratio = F.try_divide(c.cast("double"), baseline)
     status = F.when(~enough, F.lit("Failed")).when(
         ratio < F.lit(float(min_volume_ratio)), F.lit("Failed")
     ).otherwise(F.lit("Passed"))
-    return counts.select(
-        "*",
+    return framed.select(
+        *[F.col(quote(x)) for x in counts.columns],
         n_before.alias("baseline_periods"),
         baseline.alias("baseline_avg"),
         ratio.alias("ratio"),

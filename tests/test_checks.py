@@ -295,3 +295,21 @@ def test_command_line_scope():
         "load_date": ["2026-10-31"],
     }
     assert parse_scope(["branch_code="]) == {"branch_code": []}
+
+
+def test_rolling_on_timestamps_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(hours=3 * i + (i % 5)), (i * 7) % 11 + 1) for i in range(300)]
+    counts = spark.createDataFrame(rows, "t timestamp, n bigint").repartition(5)
+    got = {r.t: r for r in volume.rolling_from_counts(counts, "t", "n").collect()}
+    w = Window.orderBy("t").rowsBetween(-6, -1)
+    want = counts.select("*", F.count("n").over(w).alias("c"), F.avg("n").over(w).alias("m")).collect()
+    assert len(got) == len(want) == 300
+    for r in want:
+        g = got[r.t]
+        assert g.baseline_periods == r.c
+        assert (g.baseline_avg is None) == (r.c < 6)
+        if r.c == 6:
+            assert math.isclose(g.baseline_avg, r.m) and g.status == ("Failed" if r.n / r.m < 0.4 else "Passed")
