@@ -115,6 +115,7 @@ class _Suite:
             except UnresolvedColumnError as e:
                 self.key_error = _why(e)
         self.key_ok = bool(spec.keys) and self.key_error is None
+        self._kc: DataFrame | None = None
         self.nonkey = non_key_fields(df, tops)
         self.numeric = [f for f in self.nonkey if colops.is_numeric_type(f.dataType)]
         self.update: ResolvedColumn | None = None
@@ -176,7 +177,7 @@ class _Suite:
         return self._flat().selectExpr(f"inline(array({', '.join(rows)}))")
 
     def _key_counts(self) -> DataFrame:
-        if not hasattr(self, "_kc"):
+        if self._kc is None:
             self._kc = uniqueness.key_counts(self.df, self.keys)
         return self._kc
 

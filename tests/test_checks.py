@@ -313,3 +313,28 @@ def test_rolling_on_timestamps_matches_a_window(spark):
         assert (g.baseline_avg is None) == (r.c < 6)
         if r.c == 6:
             assert math.isclose(g.baseline_avg, r.m) and g.status == ("Failed" if r.n / r.m < 0.4 else "Passed")
+
+
+def test_seasonal_expectation_brute_force(spark):
+    from statistics import median
+
+    from tablehealth.operators.seasonal import seasonal_volume_expectation
+
+    start = D(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(60) if i != 17]
+    size = {d: (5 if d.weekday() >= 5 else 40) + (d.day % 3) for d in days}
+    size[D(2024, 2, 20)] = 4
+    rows = [(d,) for d in days for _ in range(size[d])]
+    got = {r.d: r for r in seasonal_volume_expectation(spark.createDataFrame(rows, "d date"), "d").collect()}
+    for d in days:
+        earlier = [size[e] for e in days if e < d and e.weekday() == d.weekday()][-4:]
+        r = got[d]
+        assert r.row_count == size[d] and r.history_loads == len(earlier)
+        if len(earlier) < 2:
+            assert r.status == "Learning" and r.expected_count is None
+        else:
+            exp = median(earlier)
+            assert r.expected_count == exp
+            ratio = size[d] / exp
+            assert r.status == ("Low" if ratio < 0.5 else "High" if ratio > 2.0 else "Normal")
+    assert got[D(2024, 2, 20)].status == "Low"
