@@ -298,12 +298,14 @@ def stream_load_checks(
 ) -> DataFrame:
     """Check each load (a value of ``update_column``) of a stream of rows.
 
-    Per micro-batch, rows are counted per (load, key) into partials. The
-    loads' results are then appended to a results table, one row per load
-    not yet in it: row_count, key_null_cells, dup_keys_in_load (non-NULL
-    keys twice or more within the load), keys_seen_before (distinct
-    non-NULL keys of the load present in an earlier load) and
-    volume_status (the rolling volume rule). Rows without a load are ignored.
+    Per micro-batch, rows are counted per (load, key) into partials. Loads
+    land in order, so a load is complete once a later load has arrived; its
+    result row is then appended to a results table, once. The returned rows
+    are the appended ones plus the latest load as it stands: row_count,
+    key_null_cells, dup_keys_in_load (non-NULL keys twice or more within the
+    load), keys_seen_before (distinct non-NULL keys of the load present in
+    an earlier load) and volume_status (the rolling volume rule). Rows
+    without a load are ignored.
     """
     partials = os.path.join(out_dir, "partials")
     results = os.path.join(out_dir, "results")
@@ -359,11 +361,16 @@ def stream_load_checks(
         "load_date date, row_count bigint, key_null_cells bigint, dup_keys_in_load bigint, "
         "keys_seen_before bigint, volume_status string"
     )
-    if _committed(spark, results):
-        written = spark.read.schema(result_ddl).parquet(results).select("load_date")
-        fresh = fresh.join(written, "load_date", "left_anti")
-    fresh.write.mode("append").parquet(results)
-    return spark.read.schema(result_ddl).parquet(results)
+    # A load is closed once a later load has arrived; closed loads are
+    # appended once, the latest load is reported as it stands.
+    latest = per_key.select(F.max("load_date")).scalar()
+    written = spark.read.schema(result_ddl).parquet(results) if _committed(spark, results) else None
+    closed = fresh.where(F.col("load_date") < latest)
+    if written is not None:
+        closed = closed.join(written.select("load_date"), "load_date", "left_anti")
+    closed.write.mode("append").parquet(results)
+    reported = spark.read.schema(result_ddl).parquet(results)
+    return reported.unionByName(fresh.where(F.col("load_date") == latest))
 
 
 # ------------------------------------------------------ micro-batch reports

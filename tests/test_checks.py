@@ -338,3 +338,12 @@ def test_seasonal_expectation_brute_force(spark):
             ratio = size[d] / exp
             assert r.status == ("Low" if ratio < 0.5 else "High" if ratio > 2.0 else "Normal")
     assert got[D(2024, 2, 20)].status == "Low"
+
+
+@pytest.mark.parametrize(
+    "kwargs",
+    [{"keys": "k1"}, {"keys": [1]}, {"keys": [""]}, {"keys": ["k"], "update_column": 3}, {"keys": ["k"], "baseline_periods": 0}],
+)
+def test_spec_arguments_are_checked(kwargs):
+    with pytest.raises(ValueError):
+        TableSpec(**kwargs)

@@ -187,12 +187,14 @@ def test_spec_validation(spark):
 # ----------------------------------------------------------------- streams
 
 
-def _split_source(spark, table, folder, parts=3, arrival=None):
+def _split_source(spark, table, folder, parts=3, arrival=None, ordered_by=None):
     """Split a table into ``parts`` files. With ``arrival`` (a column giving
     arrival order), the n-th copy of a key goes to file n, so re-deliveries
     always land in a later file than their first copy; else split by hash."""
     df = spark.read.parquet(os.path.join(data_dir(), f"{table}.parquet"))
-    if arrival:
+    if ordered_by:
+        w = df.withColumn("__part", (F.ntile(parts).over(Window.orderBy(F.col(ordered_by).asc_nulls_first())) - 1).cast("int"))
+    elif arrival:
         copy = F.row_number().over(Window.partitionBy(df.columns[0]).orderBy(arrival))
         w = df.withColumn("__part", F.least(copy - 1, F.lit(parts - 1)).cast("int"))
     else:
@@ -341,3 +343,25 @@ def test_scan_refuses_a_different_schema(spark, lines, scratch):
     lines.drop("memo").write.parquet(os.path.join(scratch, "other", "ledger_lines.parquet"))
     with pytest.raises(SchemaMismatchError, match="memo"):
         scan_table(spark, os.path.join(scratch, "other"), "ledger_lines")
+
+
+def test_stream_load_checks_restart(spark, scratch):
+    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
+    os.makedirs(stage)
+    batch = _split_source(spark, "ledger_lines", folder, ordered_by="load_date")
+    out = os.path.join(scratch, "loads")
+    _stage(folder, stage, 0)
+    first = checks.stream_load_checks(
+        checks.read_stream(spark, stage, "ledger_lines", "*.parquet", 1), ("entry_id", "line_no"), "load_date", out
+    ).count()
+    for p in (1, 2):
+        _stage(folder, stage, p)
+    final = checks.stream_load_checks(
+        checks.read_stream(spark, stage, "ledger_lines", "*.parquet", 1), ("entry_id", "line_no"), "load_date", out
+    )
+    rows = {r.load_date: r for r in final.collect()}
+    assert first <= len(rows) == final.count()
+    counts = {r.load_date: r["count"] for r in batch.where("load_date IS NOT NULL").groupBy("load_date").count().collect()}
+    # A load split across the two runs was still open after the first one, so
+    # every load reports its complete count.
+    assert {d: r.row_count for d, r in rows.items()} == counts
