@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
+from tablehealth.operators import columns as colops
 from tablehealth.operators.volume import rolling_from_counts, volume_drop_by_group
+from tablehealth.sources.tables import shared_dir
 from tablehealth.spec import TableSpec, non_key_fields, resolve_column
 
 
@@ -37,28 +39,18 @@ def partition_health_matrix(df: DataFrame, group_column: str, spec: TableSpec) -
     """
     g = resolve_column(df, group_column)
     rks = [resolve_column(df, k) for k in spec.keys]
-    nonkey = non_key_fields(df, {rk.top_level for rk in rks})
-    rows = F.count(F.lit(1))
-    flat = df.groupBy(g.expr.alias("__g")).agg(
-        rows.alias("row_count"),
-        _sum([F.count_if(rk.expr.isNull()) for rk in rks]).alias("key_null_cells"),
-        *[F.count_if(F.col(quote(f.name)).isNull()).alias(f"__c{i}") for i, f in enumerate(nonkey)],
-    )
-    failed = _sum(
-        [
-            F.when(
-                (F.col(f"__c{i}") * F.lit(100)).cast("double")
-                > F.lit(float(spec.null_pct_limit)) * F.col("row_count").cast("double"),
-                1,
-            ).otherwise(0)
-            for i in range(len(nonkey))
-        ]
-    )
-    flat = flat.select(
+    names = [f.name for f in non_key_fields(df, {rk.top_level for rk in rks})]
+    aggs = [colops.ROWS_SQL, *colops.key_null_aggs([rk.sql for rk in rks]), *colops.completeness_aggs(names)]
+    flat = df.groupBy(g.expr.alias("__g")).agg(*[F.expr(e) for e in aggs])
+    failed = " + ".join(
+        f"CASE WHEN {colops.over_limit_sql(f'__cn{i}', colops.ROWS, spec.null_pct_limit)} THEN 1 ELSE 0 END"
+        for i in range(len(names))
+    ) or "0"
+    flat = flat.selectExpr(
         "__g",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("key_null_cells").cast("bigint").alias("key_null_cells"),
-        failed.cast("int").alias("failed_columns"),
+        f"CAST({colops.ROWS} AS BIGINT) AS row_count",
+        f"{colops.key_null_total(len(rks))} AS key_null_cells",
+        f"CAST({failed} AS INT) AS failed_columns",
     )
     dups = (
         df.groupBy(g.expr.alias("__g"), *[rk.expr.alias(f"__k{i}") for i, rk in enumerate(rks)])
@@ -94,7 +86,8 @@ def backfill_health_history(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     A key becomes duplicated at the load that brings its second row; that
     load is found from per (key, load) counts with a running sum per key, so
-    the history costs two grouped aggregates and windows over counts.
+    the history costs two grouped aggregates and windows over counts. The
+    running totals are a window over one row per load date.
     Columns: as_of, rows_to_date, duplicate_key_count, key_null_cells,
     volume_status.
     """
@@ -154,6 +147,7 @@ def write_backfill(df: DataFrame, spec: TableSpec, path: str, dates_per_commit:
     last one written. Returns the table read back.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     history = backfill_health_history(df, spec).checkpoint()
     last = None
     if _exists(spark, path):

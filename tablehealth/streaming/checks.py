@@ -288,6 +288,7 @@ def declared_ddl(df: DataFrame) -> str:
 
 # ------------------------------------------------------------ load checks
 
+
 def stream_load_checks(
     stream: DataFrame,
     keys: tuple[str, str],
