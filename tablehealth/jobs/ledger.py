@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehealth.operators import columns, density, scope, uniqueness, volume
+from tablehealth.operators import columns, density, references, scope, uniqueness, volume
 from tablehealth.plans.suite import quality_report
 from tablehealth.sources import tables
 from tablehealth.spec import TableSpec
@@ -182,3 +182,9 @@ def scoped_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily run: the health suite on the latest load only."""
     return quality_report(scope.scope_latest(ledger(spark, data_dir), UPDATE), SPEC)
+
+
+def orphan_branch_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger branch codes missing from the branch reference table."""
+    branches = tables.scan_table(spark, data_dir, "branch_ref")
+    return references.orphan_values(ledger(spark, data_dir), SCOPE_COLUMN, branches, "branch_code")
