@@ -2,9 +2,9 @@
 
 The search runs level by level, as in levelwise dependency discovery: sets
 of one column first, then only those larger sets none of whose subsets
-already qualified. Each level is one job whose branches each group the
-distinct rows by one candidate set; a set qualifies when no group holds two
-rows. No pairs of rows are ever formed.
+already qualified. Each level is one aggregate over grouping sets, one set
+per candidate; a set qualifies when no group holds two rows. No pairs of
+rows are ever formed.
 """
 
 from __future__ import annotations
@@ -18,20 +18,25 @@ from pyspark.sql import functions as F
 from tablehealth.spec import resolve_column
 
 
-def _level_plan(rows: DataFrame, sets: list[tuple[int, ...]], names: list[str]) -> DataFrame:
-    parts = []
-    for i, s in enumerate(sets):
-        part = (
-            rows.groupBy(*[F.col(f"__c{j}") for j in s])
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .agg(F.coalesce(F.max("__n"), F.lit(0)).alias("__max"))
-            .select(F.lit(i).alias("__set"), (F.col("__max") <= 1).alias("__ok"))
-        )
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _level_verdicts(rows: DataFrame, sets: list[tuple[int, ...]], width: int) -> dict[tuple[int, ...], bool]:
+    """Whether each candidate set is a key of ``rows`` (columns ``__c0..``).
+
+    All sets of a level are grouped in one aggregate with grouping sets, so
+    the rows are read once per level; ``grouping_id`` tells the sets apart
+    (bit ``width - 1 - j`` is set when column j is not grouped) and keeps a
+    real NULL apart from the padding of an ungrouped column.
+    """
+    cols = [F.col(f"__c{j}") for j in range(width)]
+    grouped = rows.groupingSets([[cols[j] for j in s] for s in sets], *cols).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")
+    )
+    largest = {r["__gid"]: r["__max"] for r in grouped.groupBy("__gid").agg(F.max("__n").alias("__max")).collect()}
+
+    def gid(s: tuple[int, ...]) -> int:
+        return sum(1 << (width - 1 - j) for j in range(width) if j not in s)
+
+    # A set without any group (no rows at all) trivially identifies them.
+    return {s: largest.get(gid(s), 0) <= 1 for s in sets}
 
 
 def minimal_unique_keys(
@@ -66,8 +71,8 @@ def minimal_unique_keys(
         ]
         if not sets:
             continue
-        verdicts = {r["__set"]: r["__ok"] for r in _level_plan(projected, sets, names).collect()}
-        found += [s for i, s in enumerate(sets) if verdicts.get(i)]
+        verdicts = _level_verdicts(projected, sets, len(rcs))
+        found += [s for s in sets if verdicts[s]]
     rows = [(",".join(names[j] for j in s), len(s)) for s in found]
     return spark.createDataFrame(rows, "key_columns string, size int")
 

@@ -97,3 +97,26 @@ def test_suite_equals_standalone_checks(spark):
     assert {c["column_name"]: (c["most_frequent_value"], c["max_count"], c["distinct_values"]) for c in rep["key_density"]["columns"]} == dens
     vol = volume.volume_drop_check(lines, "load_date").collect()[0]
     assert rep["update_volume"]["latest_count"] == vol.latest_count and rep["update_volume"]["ratio"] == vol.ratio
+
+
+SMALL = st.one_of(st.none(), st.integers(min_value=0, max_value=2))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(SMALL, SMALL, SMALL, SMALL), min_size=1, max_size=25))
+def test_minimal_keys_brute_force(spark, rows):
+    import itertools
+
+    from tablehealth.operators import keysearch
+
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    got = {r.key_columns for r in keysearch.minimal_unique_keys(df, ["a", "b", "c", "d"], 3).collect()}
+    distinct = set(rows)
+    qualifying = [
+        s
+        for n in (1, 2, 3)
+        for s in itertools.combinations(range(4), n)
+        if len({tuple(r[i] for i in s) for r in distinct}) == len(distinct)
+    ]
+    minimal = {",".join("abcd"[i] for i in s) for s in qualifying if not any(set(q) < set(s) for q in qualifying)}
+    assert got == minimal
