@@ -45,8 +45,7 @@ def quarantine_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimal_unique_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minimal set of up to three candidate columns that is a key."""
     candidates = ["entry_id", "line_no", "account_id", "load_date", "updated_at", "amount"]
-    work = os.path.join(new_run_dir(spark, "minimal_unique_key_search"), "distinct_candidates")
-    return keysearch.minimal_unique_keys(ledger(spark, data_dir), candidates, 3, materialize_to=work)
+    return keysearch.minimal_unique_keys(ledger(spark, data_dir), candidates, 3)
 
 
 def approx_key_density(spark: SparkSession, data_dir: str) -> DataFrame:

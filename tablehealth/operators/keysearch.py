@@ -1,10 +1,14 @@
 """Search for the minimal column sets that identify a table's distinct rows.
 
+A set of columns identifies the distinct rows exactly when it has as many
+distinct values as there are distinct rows: exact copies share every value,
+so the count of distinct values can be taken over the table itself, reading
+only the candidate columns. The distinct rows are counted once.
+
 The search runs level by level, as in levelwise dependency discovery: sets
 of one column first, then only those larger sets none of whose subsets
 already qualified. Each level is one aggregate over grouping sets, one set
-per candidate; a set qualifies when no group holds two rows. No pairs of
-rows are ever formed.
+per candidate. No pairs of rows are ever formed.
 """
 
 from __future__ import annotations
@@ -18,49 +22,34 @@ from pyspark.sql import functions as F
 from tablehealth.spec import resolve_column
 
 
-def _level_verdicts(rows: DataFrame, sets: list[tuple[int, ...]], width: int) -> dict[tuple[int, ...], bool]:
-    """Whether each candidate set is a key of ``rows`` (columns ``__c0..``).
+def _distinct_value_counts(rows: DataFrame, sets: list[tuple[int, ...]], width: int) -> dict[tuple[int, ...], int]:
+    """Distinct values of each candidate set over ``rows`` (columns ``__c0..``).
 
-    All sets of a level are grouped in one aggregate with grouping sets, so
-    the rows are read once per level; ``grouping_id`` tells the sets apart
-    (bit ``width - 1 - j`` is set when column j is not grouped) and keeps a
-    real NULL apart from the padding of an ungrouped column.
+    ``grouping_id`` tells the sets apart (bit ``width - 1 - j`` is set when
+    column j is not grouped) and keeps a real NULL apart from the padding of
+    an ungrouped column, so NULL matches NULL within a set.
     """
     cols = [F.col(f"__c{j}") for j in range(width)]
-    grouped = rows.groupingSets([[cols[j] for j in s] for s in sets], *cols).agg(
-        F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")
-    )
-    largest = {r["__gid"]: r["__max"] for r in grouped.groupBy("__gid").agg(F.max("__n").alias("__max")).collect()}
+    grouped = rows.groupingSets([[cols[j] for j in s] for s in sets], *cols).agg(F.grouping_id().alias("__gid"))
+    groups = {r["__gid"]: r["__groups"] for r in grouped.groupBy("__gid").agg(F.count(F.lit(1)).alias("__groups")).collect()}
 
     def gid(s: tuple[int, ...]) -> int:
         return sum(1 << (width - 1 - j) for j in range(width) if j not in s)
 
-    # A set without any group (no rows at all) trivially identifies them.
-    return {s: largest.get(gid(s), 0) <= 1 for s in sets}
+    return {s: groups.get(gid(s), 0) for s in sets}
 
 
-def minimal_unique_keys(
-    df: DataFrame,
-    candidates: Sequence[str],
-    max_size: int = 3,
-    materialize_to: str | None = None,
-) -> DataFrame:
+def minimal_unique_keys(df: DataFrame, candidates: Sequence[str], max_size: int = 3) -> DataFrame:
     """Every minimal set of up to ``max_size`` candidate columns on which no
     two distinct rows agree (NULL matching NULL, NaN matching NaN).
 
-    Exact copies count once: the search runs on the distinct whole rows,
-    projected to the candidates with repeats kept. With ``materialize_to``
-    that projection is written there once and each level reads it back,
-    column-pruned; otherwise it is recomputed per level.
-    Columns: key_columns (names in candidate order, joined with commas), size.
+    Exact copies count once. Columns: key_columns (names in candidate order,
+    joined with commas), size.
     """
     rcs = [resolve_column(df, c) for c in candidates]
-    distinct_rows = df.dropDuplicates()
-    projected = distinct_rows.select(*[rc.expr.alias(f"__c{i}") for i, rc in enumerate(rcs)])
     spark = df.sparkSession
-    if materialize_to is not None:
-        projected.write.mode("overwrite").parquet(materialize_to)
-        projected = spark.read.parquet(materialize_to)
+    distinct_rows = df.dropDuplicates().count()
+    projected = df.select(*[rc.expr.alias(f"__c{i}") for i, rc in enumerate(rcs)])
     names = [rc.label for rc in rcs]
     found: list[tuple[int, ...]] = []
     for size in range(1, min(max_size, len(rcs)) + 1):
@@ -71,8 +60,7 @@ def minimal_unique_keys(
         ]
         if not sets:
             continue
-        verdicts = _level_verdicts(projected, sets, len(rcs))
-        found += [s for s in sets if verdicts[s]]
+        counts = _distinct_value_counts(projected, sets, len(rcs))
+        found += [s for s in sets if counts[s] == distinct_rows]
     rows = [(",".join(names[j] for j in s), len(s)) for s in found]
     return spark.createDataFrame(rows, "key_columns string, size int")
-
