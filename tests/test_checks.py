@@ -347,3 +347,14 @@ def test_seasonal_expectation_brute_force(spark):
 def test_spec_arguments_are_checked(kwargs):
     with pytest.raises(ValueError):
         TableSpec(**kwargs)
+
+
+def test_names_follow_the_session_case_rule(spark, tiny):
+    assert report(tiny, TableSpec(keys=("K1", "k2")))["uniqueness"].status == "Failed"
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        rep = report(tiny, TableSpec(keys=("K1", "k2")))
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert rep["uniqueness"].status == "Error" and "K1" in rep["uniqueness"].message
+    assert report(tiny, TableSpec(keys=("K1", "k2"), case_sensitive=False))["uniqueness"].status == "Failed"
