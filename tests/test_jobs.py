@@ -365,3 +365,21 @@ def test_stream_load_checks_restart(spark, scratch):
     # A load split across the two runs was still open after the first one, so
     # every load reports its complete count.
     assert {d: r.row_count for d, r in rows.items()} == counts
+
+
+def test_report_reads_the_table_three_times(spark, lines):
+    from tablehealth.plans.suite import _Suite
+
+    suite = _Suite(lines, ledger.SPEC)
+    frames = [build() for _, _, build in suite.plan()]
+    joint = frames[0]
+    for f in frames[1:]:
+        joint = joint.unionByName(f)
+    joint.collect()
+    final = joint._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert final.count("FileScan parquet") == 3
+
+
+def test_volume_check_takes_a_top_k(spark):
+    plan = _plan(ledger.volume_drop_check(spark, data_dir()))
+    assert "TakeOrderedAndProject" in plan and "Sort [" not in plan.split("TakeOrderedAndProject")[1]
