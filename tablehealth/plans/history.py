@@ -12,7 +12,6 @@ map side like any other.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tablehealth.functions.exprs import quote
 from tablehealth.operators import columns as colops
 from tablehealth.operators.volume import rolling_from_counts, volume_drop_by_group
-from tablehealth.sources.tables import shared_dir
+from tablehealth.sources.tables import committed, shared_dir
 from tablehealth.spec import TableSpec, non_key_fields, resolve_column
 
 
@@ -150,7 +149,7 @@ def write_backfill(df: DataFrame, spec: TableSpec, path: str, dates_per_commit:
     shared_dir(spark)
     history = backfill_health_history(df, spec).checkpoint()
     last = None
-    if _exists(spark, path):
+    if committed(spark, path):
         last = spark.read.parquet(path).agg(F.max("as_of")).collect()[0][0]
     todo = history if last is None else history.where(F.col("as_of") > F.lit(last))
     dates = [r["as_of"] for r in todo.select("as_of").orderBy("as_of").collect()]
@@ -158,9 +157,3 @@ def write_backfill(df: DataFrame, spec: TableSpec, path: str, dates_per_commit:
         chunk = dates[i : i + dates_per_commit]
         todo.where(F.col("as_of").between(chunk[0], chunk[-1])).write.mode("append").parquet(path)
     return spark.read.parquet(path)
-
-
-def _exists(spark, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))

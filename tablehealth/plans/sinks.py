@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablehealth.sources.tables import committed, list_dirs
+
 REPORT_JSON_DDL = (
     "table_name string, check_order int, check_name string, status string, "
     "checked_at string, details string, message string"
@@ -33,16 +35,6 @@ HISTORY_COLUMNS = [
 STATUS_DDL = "table_name string, check_name string, status string, checked_at timestamp, run_id string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _has_success(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, os.path.join(path, "_SUCCESS"))
-    return bool(fs.exists(jpath))
-
-
 # ----------------------------------------------------------------- JSON lines
 
 
@@ -118,11 +110,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
-    jpath, fs = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith("v=") and _has_success(spark, os.path.join(path, n)))
+    names = [d.rstrip("/").rsplit("/", 1)[-1] for d in list_dirs(spark, path)]
+    return sorted(n for n in names if n.startswith("v=") and committed(spark, os.path.join(path, n)))
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:

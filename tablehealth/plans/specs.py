@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehealth.operators.scope import scope_list
 from tablehealth.plans.suite import CheckResult, _why, run_checks
-from tablehealth.sources.tables import check_schema, scan_table, table_exists
+from tablehealth.sources.tables import check_schema, committed, scan_table, table_exists
 from tablehealth.sources.schemas import declared_schema
 from tablehealth.spec import EmptyScopeError, TableSpec, UnresolvedColumnError, resolve_name
 
@@ -108,12 +108,6 @@ def _spec_dir(report_path: str, spec_id: int) -> str:
     return os.path.join(report_path, f"spec_id={spec_id}")
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def run_specs(
     spark: SparkSession, data_dir: str, report_path: str, specs: list[dict], parallelism: int = 4
 ) -> DataFrame:
@@ -126,7 +120,7 @@ def run_specs(
     whose partition is committed and runs the rest. Returns the report
     table, read from the committed partitions.
     """
-    todo = [s for s in specs if s["enabled"] and not _committed(spark, _spec_dir(report_path, s["spec_id"]))]
+    todo = [s for s in specs if s["enabled"] and not committed(spark, _spec_dir(report_path, s["spec_id"]))]
 
     def run_one(s: dict) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc)
@@ -141,7 +135,7 @@ def run_specs(
     done = [
         _spec_dir(report_path, s["spec_id"])
         for s in specs
-        if _committed(spark, _spec_dir(report_path, s["spec_id"]))
+        if committed(spark, _spec_dir(report_path, s["spec_id"]))
     ]
     if not done:
         return spark.createDataFrame([], SPEC_RUN_DDL)

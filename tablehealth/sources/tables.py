@@ -62,12 +62,33 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has committed (left its marker)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of ``path`` (none when it does not exist)."""
+    jpath, fs = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
 def table_exists(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether ``table`` exists in ``data_dir`` (or, failing that, in the catalog)."""
-    path = table_path(data_dir, table)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    if path_exists(spark, table_path(data_dir, table)):
         return True
     return bool(spark.catalog.tableExists(table))
 

@@ -35,6 +35,7 @@ from tablehealth.operators.uniqueness import duplicate_summary
 from tablehealth.operators.volume import rolling_from_counts
 from tablehealth.plans.suite import quality_report
 from tablehealth.sources.schemas import declared_schema
+from tablehealth.sources.tables import committed, list_dirs
 from tablehealth.spec import ResolvedColumn, TableSpec
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -72,12 +73,6 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, output_
     query.awaitTermination()
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id:012d}")
 
@@ -85,22 +80,14 @@ def _batch_path(root: str, batch_id: int) -> str:
 def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
     """Commit one batch's partial under its batch id, once."""
     path = _batch_path(root, batch_id)
-    if _committed(df.sparkSession, path):
+    if committed(df.sparkSession, path):
         return
     df.write.mode("overwrite").parquet(path)
 
 
 def read_partials(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """All committed partials (a batch without a commit marker is ignored)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], ddl)
-    done = [
-        st.getPath().toString()
-        for st in fs.listStatus(jpath)
-        if st.isDirectory() and _committed(spark, st.getPath().toString())
-    ]
+    done = [d for d in list_dirs(spark, root) if committed(spark, d)]
     if not done:
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(*done)
@@ -262,7 +249,7 @@ def stream_dedup(
     ddl = declared_ddl(stream)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, _batch_path(out, batch_id)):
+        if committed(spark, _batch_path(out, batch_id)):
             return
         first = (
             batch.groupBy(F.col(quote(key)).alias("__key"))
@@ -365,7 +352,7 @@ def stream_load_checks(
     # A load is closed once a later load has arrived; closed loads are
     # appended once, the latest load is reported as it stands.
     latest = per_key.select(F.max("load_date")).scalar()
-    written = spark.read.schema(result_ddl).parquet(results) if _committed(spark, results) else None
+    written = spark.read.schema(result_ddl).parquet(results) if committed(spark, results) else None
     closed = fresh.where(F.col("load_date") < latest)
     if written is not None:
         closed = closed.join(written.select("load_date"), "load_date", "left_anti")
@@ -388,7 +375,7 @@ def stream_batch_reports(stream: DataFrame, spec: TableSpec, out_dir: str) -> Da
     reports = os.path.join(out_dir, "reports")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        if _committed(batch.sparkSession, _batch_path(reports, batch_id)) or batch.isEmpty():
+        if committed(batch.sparkSession, _batch_path(reports, batch_id)) or batch.isEmpty():
             return
         report = quality_report(batch, spec).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
         write_partial(report.coalesce(1), reports, batch_id)
