@@ -188,3 +188,9 @@ def orphan_branch_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger branch codes missing from the branch reference table."""
     branches = tables.scan_table(spark, data_dir, "branch_ref")
     return references.orphan_values(ledger(spark, data_dir), SCOPE_COLUMN, branches, "branch_code")
+
+
+def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger account ids with no version in the account master."""
+    accounts = tables.scan_table(spark, data_dir, "account_master")
+    return references.orphan_values(ledger(spark, data_dir), "account_id", accounts, "account_id")
