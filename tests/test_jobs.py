@@ -383,3 +383,31 @@ def test_report_reads_the_table_three_times(spark, lines):
 def test_volume_check_takes_a_top_k(spark):
     plan = _plan(ledger.volume_drop_check(spark, data_dir()))
     assert "TakeOrderedAndProject" in plan and "Sort [" not in plan.split("TakeOrderedAndProject")[1]
+
+
+def test_stream_dedup_and_daily_volume_restart(spark, scratch):
+    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
+    os.makedirs(stage)
+    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
+    dd, vol = os.path.join(scratch, "dd"), os.path.join(scratch, "vol")
+
+    def source():
+        return checks.read_stream(spark, stage, "meter_events", "*.parquet", 1)
+
+    _stage(folder, stage, 0)
+    checks.stream_dedup(source(), "event_uid", "ingest_ts", dd, copies_share="event_ts").count()
+    checks.stream_daily_event_volume(source(), vol).count()
+    for p in (1, 2):
+        _stage(folder, stage, p)
+    clean = checks.stream_dedup(source(), "event_uid", "ingest_ts", dd, copies_share="event_ts")
+    assert clean.count() == clean.select("event_uid").distinct().count() == batch.select("event_uid").distinct().count()
+    daily = {r.event_date: (r.rows, r.distinct_events, r.late_rows) for r in checks.stream_daily_event_volume(source(), vol).collect()}
+    want = {
+        r.d: (r.rows, r.events, r.late)
+        for r in batch.groupBy(F.to_date("event_ts").alias("d")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("event_uid").alias("events"),
+            F.count_if(F.to_date("ingest_ts") > F.to_date("event_ts")).alias("late"),
+        ).collect()
+    }
+    assert daily == want
