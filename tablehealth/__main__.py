@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--output", help="folder for the JSON lines")
     args = p.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tablehealth").getOrCreate()
+    spark = SparkSession.builder.appName("tablehealth").config("spark.ui.enabled", "false").getOrCreate()
     table = spark.read.parquet(args.table) if args.parquet else args.table
     report = check_table(
         spark,

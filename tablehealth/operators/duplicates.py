@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import is_orderable, quote
+from tablehealth.sources.tables import replaceable
 from tablehealth.spec import resolve_column
 
 
@@ -88,10 +89,11 @@ def write_latest_per_key(
 ) -> DataFrame:
     """Write the deduplicated table to ``path`` and return it read back.
 
-    The write replaces the table at ``path``: a rerun overwrites and never
-    appends, and the new files become visible only when the job commits.
+    The write replaces the table at ``path`` (which must be new or hold an
+    earlier committed output): a rerun overwrites and never appends, and the
+    new files become visible only when the job commits.
     """
-    latest_per_key(df, keys, order_by).write.mode("overwrite").parquet(path)
+    latest_per_key(df, keys, order_by).write.mode("overwrite").parquet(replaceable(df.sparkSession, path))
     return df.sparkSession.read.parquet(path)
 
 
@@ -136,5 +138,5 @@ def write_quarantine(df: DataFrame, keys: Sequence[str], path: str) -> tuple[str
     tagged = quarantine_bad_keys(df, keys).withColumn(
         "lane", F.when(F.col("quarantine_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    tagged.write.mode("overwrite").partitionBy("lane").parquet(path)
+    tagged.write.mode("overwrite").partitionBy("lane").parquet(replaceable(df.sparkSession, path))
     return f"{path}/lane=clean", f"{path}/lane=quarantine"

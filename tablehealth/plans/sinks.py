@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablehealth.sources.tables import committed, list_dirs
+from tablehealth.sources.tables import committed, list_dirs, replaceable
 
 REPORT_JSON_DDL = (
     "table_name string, check_order int, check_name string, status string, "
@@ -58,9 +58,11 @@ def report_json(report: DataFrame, path: str, table_name: str) -> DataFrame:
     """Write the report as JSON lines under ``path`` and return the written
     lines read back, details rendered back to JSON text.
 
-    The folder is replaced, so exporting the same run again overwrites it.
+    The folder (new, or an earlier committed export) is replaced, so
+    exporting the same run again overwrites it.
     """
-    report_json_lines(report, table_name).coalesce(1).write.mode("overwrite").text(path)
+    target = replaceable(report.sparkSession, path)
+    report_json_lines(report, table_name).coalesce(1).write.mode("overwrite").text(target)
     return read_report_json(report.sparkSession, path)
 
 

@@ -78,6 +78,15 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """``path``, after checking that a write may replace it: it must not
+    exist yet or hold a committed Spark output, so replacing an output never
+    removes a folder some other program made."""
+    if path_exists(spark, path) and not committed(spark, path):
+        raise FileExistsError(f"{path} exists and is not a committed table; not replacing it")
+    return path
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """The sub-folders of ``path`` (none when it does not exist)."""
     jpath, fs = _fs_path(spark, path)

@@ -16,6 +16,7 @@ from tablehealth.operators import columns, density, scope, uniqueness, volume
 
 D = dt.date
 
+# A small made-up table whose results are worked out by hand.
 TINY_ROWS = [
     ("a", 1, Decimal("10.0"), "x", D(2024, 1, 1), 1),
     ("a", 1, Decimal("20.0"), None, D(2024, 1, 2), 1),
@@ -198,6 +199,7 @@ def test_awkward_names(spark):
 
 
 def test_scope_values_are_literals(spark):
+    # Made-up names and dates for the test.
     df = spark.createDataFrame(
         [("O'Brien", D(2024, 1, 30)), ("O'Brien", D(2024, 1, 29)), ("Other", D(2024, 1, 30))],
         "name string, d date",

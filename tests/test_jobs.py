@@ -411,3 +411,14 @@ def test_stream_dedup_and_daily_volume_restart(spark, scratch):
         ).collect()
     }
     assert daily == want
+
+
+def test_outputs_never_replace_foreign_folders(spark, lines, scratch):
+    foreign = os.path.join(scratch, "not_a_table")
+    os.makedirs(foreign)
+    open(os.path.join(foreign, "notes.txt"), "w").write("kept")  # made up for the test
+    with pytest.raises(FileExistsError):
+        duplicates.write_latest_per_key(lines, ledger.KEYS, ["load_date", "updated_at"], foreign)
+    with pytest.raises(FileExistsError):
+        sinks.report_json(quality_report(lines, ledger.SPEC), foreign, "ledger_lines")
+    assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
