@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablehealth.plans.suite import REPORT_DDL, _Suite
+from tablehealth.sources.tables import replaceable
 from tablehealth.spec import TableSpec
 
 
@@ -37,7 +38,8 @@ def write_with_checks(
     names = flat.columns
     observation = Observation("tablehealth")
     observed = df.observe(observation, *[F.expr(e) for e in suite._flat_exprs()])
-    observed.write.mode(mode).format(fmt).save(path)
+    target = replaceable(df.sparkSession, path) if mode == "overwrite" else path
+    observed.write.mode(mode).format(fmt).save(target)
     metrics = observation.get
     spark = df.sparkSession
     local = spark.createDataFrame([tuple(metrics[n] for n in names)], flat.schema)
