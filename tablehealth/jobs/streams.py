@@ -67,3 +67,10 @@ def stream_micro_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health suite on each micro-batch of meter events."""
     out = new_run_dir(spark, "stream_micro_batch_reports")
     return checks.stream_batch_reports(_meters(spark, data_dir), METER_SPEC, out)
+
+
+def stream_closed_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct meter events per day, each day emitted once when it closes
+    under a six-day watermark; state stays bounded."""
+    out = new_run_dir(spark, "stream_closed_day_volume")
+    return checks.stream_closed_days(_meters(spark, data_dir), out, "event_ts", "event_uid", "6 days")

@@ -197,7 +197,7 @@ def _event_day_partials(stream: DataFrame, out_dir: str) -> DataFrame:
     )
     return per_event.groupBy("event_date").agg(
         F.sum("rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_events"),
+        F.count("event_uid").cast("bigint").alias("distinct_events"),
         F.sum("late_rows").cast("bigint").alias("late_rows"),
     )
 
@@ -222,6 +222,42 @@ def stream_volume_alerts(
     return rolling_from_counts(daily, "event_date", "event_count", min_volume_ratio, baseline_periods)
 
 
+def stream_closed_days(
+    stream: DataFrame,
+    out_dir: str,
+    event_time: str = "event_ts",
+    key: str = "event_uid",
+    lateness: str = "6 days",
+) -> DataFrame:
+    """Distinct events per calendar day of ``event_time``, each day emitted
+    once, when the watermark (latest event time seen minus ``lateness``) has
+    passed its end.
+
+    Unlike ``stream_daily_event_volume`` this keeps bounded state: copies
+    of an id on the same day are dropped within the watermark and a day's
+    counter is discarded once it is emitted; a NULL id is not counted. Rows later than ``lateness`` are dropped, and the days
+    still open when the stream stops are not emitted yet. Event times
+    without a time zone are read as UTC for the watermark.
+    Columns: event_date, distinct_events.
+    """
+    table = os.path.join(out_dir, "closed_days")
+    spark = stream.sparkSession
+    timed = stream.where(F.col(quote(key)).isNotNull()).select(
+        F.col(quote(key)).alias("__key"),
+        F.to_date(F.col(quote(event_time))).alias("__date"),
+        F.to_utc_timestamp(F.col(quote(event_time)), "UTC").cast("timestamp").alias("__t"),
+    )
+    first = timed.withWatermark("__t", lateness).dropDuplicatesWithinWatermark(["__key", "__date"])
+    days = first.groupBy(F.window("__t", "1 day").alias("__day")).agg(F.count(F.lit(1)).alias("distinct_events"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.to_date(F.col("__day.start")).alias("event_date"), "distinct_events")
+        write_partial(rows, table, batch_id)
+
+    run_available(days, os.path.join(out_dir, "checkpoint"), save, "append")
+    return read_partials(spark, table, "event_date date, distinct_events bigint")
+
+
 # ------------------------------------------------------------------ dedup
 
 

@@ -422,3 +422,24 @@ def test_outputs_never_replace_foreign_folders(spark, lines, scratch):
     with pytest.raises(FileExistsError):
         sinks.report_json(quality_report(lines, ledger.SPEC), foreign, "ledger_lines")
     assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
+
+
+def test_closed_days_are_emitted_once(spark, scratch):
+    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
+    os.makedirs(stage)
+    batch = _split_source(spark, "meter_events", folder, parts=2, ordered_by="ingest_ts")
+    out = os.path.join(scratch, "closed")
+
+    def run():
+        return checks.stream_closed_days(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), out)
+
+    _stage(folder, stage, 0)
+    first = {r.event_date for r in run().collect()}
+    _stage(folder, stage, 1)
+    rows = run().collect()
+    days = [r.event_date for r in rows]
+    assert len(days) == len(set(days)) and first <= set(days)
+    exact = {r.d: r.n for r in batch.groupBy(F.to_date("event_ts").alias("d")).agg(F.countDistinct("event_uid").alias("n")).collect()}
+    latest = batch.agg(F.max("event_ts")).collect()[0][0].date()
+    assert {r.event_date for r in rows} == {d for d in exact if (latest - d).days >= 7}
+    assert all(r.distinct_events == exact[r.event_date] for r in rows if r.event_date not in first)
