@@ -360,3 +360,15 @@ def test_names_follow_the_session_case_rule(spark, tiny):
         spark.conf.unset("spark.sql.caseSensitive")
     assert rep["uniqueness"].status == "Error" and "K1" in rep["uniqueness"].message
     assert report(tiny, TableSpec(keys=("K1", "k2"), case_sensitive=False))["uniqueness"].status == "Failed"
+
+
+def test_batched_flat_checks_equal_unbatched(spark, tiny, monkeypatch):
+    from tablehealth.plans import suite
+
+    whole = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
+    monkeypatch.setattr(suite, "FLAT_BATCH", 2)
+    batched = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
+    assert batched == whole
+    no_keys = {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
+    monkeypatch.setattr(suite, "FLAT_BATCH", 100)
+    assert no_keys == {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
