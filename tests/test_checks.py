@@ -372,3 +372,16 @@ def test_batched_flat_checks_equal_unbatched(spark, tiny, monkeypatch):
     no_keys = {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
     monkeypatch.setattr(suite, "FLAT_BATCH", 100)
     assert no_keys == {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
+
+
+def test_standalone_column_checks_batch_for_wide_tables(spark, tiny, monkeypatch):
+    def run():
+        return (
+            sorted(map(tuple, columns.completeness_check(tiny, ["k1"]).collect())),
+            sorted(map(tuple, columns.numeric_range(tiny, ["k1"]).collect())),
+            sorted(map(tuple, columns.column_null_profile(tiny, ["k1"]).collect())),
+        )
+
+    whole = run()
+    monkeypatch.setattr(columns, "FLAT_BATCH", 2)
+    assert run() == whole
