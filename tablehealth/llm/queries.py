@@ -1,6 +1,6 @@
 """The text operators applied to the corpus tables of a data folder.
 
-Every function takes (spark, data_dir), reads whole tables and returns one row
+The functions that take (spark, data_dir) read whole tables and return one row
 for each document.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehealth.llm import language_id, quality_classifier, quality_rules
+from tablehealth.llm import chat_format, language_id, mixing, quality_classifier, quality_rules, secret_scan
 from tablehealth.sources.tables import table_path
 
 #: The likelihood ratio takes its trusted texts from this many labelled documents at most.
@@ -64,3 +64,43 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
     )
+
+
+def _spans(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("bigint")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: counts of the known formats, a checksum of
+    their spans, and all spans, those found by their randomness included."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs).select("doc_id", "secrets")
+    secrets = F.col("secrets")
+    known = F.filter(secrets, lambda s: s.kind != "entropy")
+    return found.select(
+        "doc_id",
+        *[_count(secrets, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(_spans(known), 256).alias("base_sha256"),
+        _spans(secrets).alias("spans"),
+    )
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Digests of every conversation of ``messages`` (conv_id, turn, role,
+    text), formatted as training text and read back from it."""
+    rows = messages.select("conv_id", "turn", "role", "text")
+    return chat_format.conversation_digests(chat_format.format_messages(chat_format.text_parts(rows)))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of all sources takes."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mix = F.col("mix")
+    return mixing.plan_mix(docs).select(
+        "doc_id", mix["size"].alias("size"), "mix.source_size", "mix.target", (mix["size"] * mix["copies"]).alias("taken")
+    )
