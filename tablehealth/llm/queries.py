@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehealth.llm import chat_format, language_id, mixing, quality_classifier, quality_rules, secret_scan
+from tablehealth.llm import (
+    chat_format,
+    decontaminate,
+    language_id,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+)
 from tablehealth.sources.tables import table_path
 
 #: The likelihood ratio takes its trusted texts from this many labelled documents at most.
@@ -66,6 +74,13 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edits."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, _read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages"))
+
+
 def _spans(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
