@@ -14,6 +14,7 @@ from tablehealth.llm import (
     decontaminate,
     language_id,
     mixing,
+    near_duplicates,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -81,6 +82,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("passages"))
 
 
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"))
+
+
 def _spans(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
