@@ -15,6 +15,7 @@ from tablehealth.llm import (
     language_id,
     mixing,
     near_duplicates,
+    personal_data,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -111,6 +112,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document: counts of the known formats, a
+    checksum of their spans, and all spans, those found by context included."""
+    found = personal_data.personal_spans(_read(spark, data_dir, "documents"))
+    spans = F.col("spans")
+    known = F.filter(spans, lambda s: s.kind != "context")
+    return found.select(
+        "doc_id",
+        *[_count(spans, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_spans(known), 256).alias("base_sha256"),
+        _spans(spans).alias("spans"),
+    )
+
+
 def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Digests of every conversation of ``messages`` (conv_id, turn, role,
     text), formatted as training text and read back from it."""
