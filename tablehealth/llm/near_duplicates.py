@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
+from tablehealth.llm.selection import sent_if_small
 from tablehealth.llm.textarrays import TextBlock, mix, struct_array, text_blocks, window_hashes
 from tablehealth.operators.components import connected_components
 from tablehealth.sources.tables import shared_dir
@@ -44,8 +45,6 @@ SIMILARITY = 0.8
 SAMPLES = 16
 SAMPLE_SIZE = 4
 GROUP_TEXTS = 5_000
-#: Up to this many candidate ids go to every task; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 
@@ -215,9 +214,7 @@ def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
         numbers = ((np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)) for a, b in pairs)
         return pa.array([alignment_similarity(a, b) for a, b in numbers], pa.float64())
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    if ends.count() <= BROADCAST_IDS:
-        ends = F.broadcast(ends)
+    ends = sent_if_small(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sequences = texts.join(ends, "id").select("id", sequence("text").alias("sequence"))
     first = sequences.select(F.col("id").alias("a"), F.col("sequence").alias("sequence_a"))
     second = sequences.select(F.col("id").alias("b"), F.col("sequence").alias("sequence_b"))

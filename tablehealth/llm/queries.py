@@ -18,6 +18,7 @@ from tablehealth.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secret_scan,
 )
 from tablehealth.sources.tables import table_path
@@ -83,6 +84,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.inline("passages"))
 
 
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of at least fifty words that a document shares with another."""
+    return repeated_passages.repeated_passages(_read(spark, data_dir, "documents"))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"))
