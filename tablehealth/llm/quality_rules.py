@@ -37,8 +37,9 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 BUCKETS = 1 << 16
 MIN_SCORE = -0.15
-#: Pseudo-count of each bucket in both multinomials.
-PRIOR = 1.0
+#: Occurrences added to each bucket's count and to its expected count, so that
+#: n-grams seen a few times say little.
+PRIOR = 10.0
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -58,7 +59,7 @@ def measures(block: TextBlock) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(block.data == 0x0A)
     line_starts = np.unique(np.concatenate([block.bounds[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(block.data)]
-    line_ends = np.append(line_starts[1:], len(block.data))
+    line_ends = np.append(line_starts, len(block.data))[1:]
     line_ends = line_ends - ((line_ends > line_starts) & (block.data[line_ends - 1] == 0x0A))
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[filled], line_ends[filled]
@@ -89,7 +90,7 @@ def ngram_buckets(block: TextBlock, buckets: int = BUCKETS) -> tuple[np.ndarray,
     new[1:] = kind[1:] != kind[:-1]
     new[block.bounds[block.bounds < len(kind)]] = True
     starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(kind))
+    ends = np.append(starts, len(kind))[1:]
     token = kind[starts] > 0
     starts, ends = starts[token], ends[token]
     hashes = block.hashes(starts, ends)
@@ -125,15 +126,15 @@ def ngram_counts(docs: DataFrame, text: str, trusted: str, buckets: int = BUCKET
 
 
 def log_ratios(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """Log likelihood ratio of each bucket, trusted against all; at most
-    ``buckets`` rows reach the driver."""
+    """Log likelihood ratio of each bucket: its count in trusted texts over the
+    count expected from all texts. At most ``buckets`` rows reach the driver."""
     table = np.zeros((2, buckets))
     for bucket, n_all, n_trusted in counts.collect():
         table[:, bucket] = n_all, n_trusted
     if not table[1].any():
         return np.zeros(buckets)
-    shares = (table + PRIOR) / (table + PRIOR).sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+    expected = table[0] * (table[1].sum() / table[0].sum())
+    return np.log((table[1] + PRIOR) / (expected + PRIOR))
 
 
 def judge(docs: DataFrame, text: str, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:

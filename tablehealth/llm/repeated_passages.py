@@ -4,8 +4,8 @@ Only some suffixes of each text are kept: those that start where the hash of the
 next words is the least among its neighbours. The choice depends on nothing but
 these words, so texts that share a passage of ``MIN_WORDS`` words keep a suffix
 at the same place of it. Suffixes are sorted by their words and compared with the
-nearest suffix of another text before and after them; a match is then extended to
-the left and right. Matches of at least ``MIN_WORDS`` words are reported, and
+nearest suffix of another text before and after them; a match extends to the left
+and right of the suffix. Matches of at least ``MIN_WORDS`` words are reported, and
 overlapping ones of a text are joined.
 
 Words are compared by hashes. A first, light pass finds the suffixes whose next
@@ -136,42 +136,43 @@ def _rows(words: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), len(words), [None, data]).cast(pa.binary())
 
 
-def _agreement(values: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many leading words two rows share, for pairs of row numbers; 0 stands for no word."""
-    words = np.frombuffer(b"".join(values.to_pylist()), ">u4").reshape(len(values), SPACING - 1)
-    same = (words[left] == words[right]) & (words[left] != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
-
-
 def _matches(table: pa.Table) -> pa.RecordBatch:
     """Matches between neighbours of different texts in sorted whole groups:
-    id, first and last word."""
-    head, part, ids, place = (table.column(n).to_numpy() for n in ("head", "part", "id", "place"))
-    n = len(ids)
-    group = np.ones(n, bool)
-    group[1:] = (head[1:] != head[:-1]) | (part[1:] != part[:-1])
-    run = group.copy()
-    run[1:] |= ids[1:] != ids[:-1]
-    number = np.cumsum(group)
-    starts = np.flatnonzero(run)
-    lengths = np.diff(np.append(starts, n))
-    previous = np.repeat(starts - 1, lengths)
-    following = np.repeat(np.append(starts[1:], n), lengths)
-    rows = np.concatenate([np.arange(n), np.arange(n)])
-    others = np.concatenate([previous, following])
-    valid = (others >= 0) & (others < n)
-    valid[valid] = number[rows[valid]] == number[others[valid]]
-    rows, others = rows[valid], others[valid]
-    after = _agreement(table.column("after").combine_chunks(), rows, others)
-    before = _agreement(table.column("before").combine_chunks(), rows, others)
-    long = before + HEAD_WORDS + after >= MIN_WORDS
-    rows, after, before = rows[long], after[long], before[long]
-    first = place[rows] - before
-    last = place[rows] + HEAD_WORDS + after
-    columns = [pa.array(ids[rows]), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+    id, first and last word. Suffixes are compared in two orders, by the words
+    behind them and by those ahead of them, to find the longest match either way."""
+    names = ("head", "part", "id", "place", "after", "before")
+    head, part, ids, place, *around = (table.column(n).to_numpy() for n in names)
+    after, before = (np.frombuffer(b"".join(w), ">u4").reshape(len(ids), SPACING - 1) for w in around)
+    by_before = np.lexsort((ids, around[1].astype(f"S{4 * SPACING - 4}"), part, head))
+    found = []
+    for order in (np.arange(len(ids)), by_before):
+        group = np.ones(len(ids), bool)
+        group[1:] = (np.diff(head[order]) != 0) | (np.diff(part[order]) != 0)
+        run = group.copy()
+        run[1:] |= np.diff(ids[order]) != 0
+        starts = np.flatnonzero(run)
+        lengths = np.diff(np.append(starts, len(ids)))
+        number = np.cumsum(group)
+        for other in (starts - 1, np.append(starts[1:], -1)):
+            there = np.repeat(other, lengths)
+            here = np.flatnonzero((there >= 0) & (number[there] == number))
+            mine, theirs = order[here], order[there[here]]
+            behind = _agreement(after, mine, theirs)
+            ahead = _agreement(before, mine, theirs)
+            long = ahead + HEAD_WORDS + behind >= MIN_WORDS
+            mine, behind, ahead = mine[long], behind[long], ahead[long]
+            found.append(np.stack([ids[mine], place[mine] - ahead, place[mine] + HEAD_WORDS + behind]))
+    text, first, last = np.unique(np.concatenate(found, axis=1), axis=1)
+    columns = [pa.array(text), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
     return pa.RecordBatch.from_arrays(columns, ["id", "first", "last"])
 
 
+def _agreement(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many leading words two rows share, for pairs of row numbers; 0 stands for no word."""
+    same = (words[left] == words[right]) & (words[left] != 0)
+    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+
+
 def _compared(suffixes: DataFrame) -> DataFrame:
     """Sort the suffixes and match each with its neighbours."""
 
