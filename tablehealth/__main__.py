@@ -24,7 +24,7 @@ def parse_scope(items: list[str]) -> dict[str, list[str]]:
         column, sep, values = item.partition("=")
         if not sep or not column:
             raise SystemExit(f"--scope takes column=value[,value...], not {item!r}")
-        scope[column] = values.split(",") if values else []
+        scope.setdefault(column, []).extend(values.split(",") if values else [])
     return scope
 
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--parquet", action="store_true", help="read --table as a Parquet path")
     p.add_argument("--keys", default="", help="comma-separated key columns")
     p.add_argument("--update-column")
-    p.add_argument("--scope", action="append", default=[], help="column=value[,value...]; repeatable")
+    p.add_argument("--scope", action="append", default=[], help="column=value[,value...]; repeat it for more columns or values")
     p.add_argument("--null-pct-limit", type=float, default=5.0)
     p.add_argument("--min-volume-ratio", type=float, default=0.4)
     p.add_argument("--baseline-periods", type=int, default=6)

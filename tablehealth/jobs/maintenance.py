@@ -1,7 +1,8 @@
 """Ledger jobs that write tables, keep histories or estimate cheaply.
 
-Jobs that write get a folder of their own for each run inside the session's
-shared checkpoint folder, so a run never writes over another run's output.
+Jobs that write take a folder ``out_dir``: called again with the same one, they
+resume an unfinished run or replace their earlier output. Without it, every call
+writes to a new folder inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tablehealth.jobs.ledger import KEYS, SCOPE_COLUMN, SPEC, TABLE, UPDATE, led
 from tablehealth.operators import approx, duplicates, keysearch, seasonal
 from tablehealth.plans import history, observed, sinks, specs
 from tablehealth.plans.suite import quality_report
-from tablehealth.sources.tables import new_run_dir
+from tablehealth.sources.tables import run_dir
 from tablehealth.spec import TableSpec
 
 
@@ -29,17 +30,16 @@ def duplicate_key_classification(spark: SparkSession, data_dir: str) -> DataFram
     return duplicates.duplicate_key_classification(ledger(spark, data_dir), KEYS, UPDATE)
 
 
-def dedup_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_latest_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ledger with only the latest version of every non-NULL key."""
-    path = os.path.join(new_run_dir(spark, "dedup_latest_per_key"), "ledger_lines_latest")
+    path = os.path.join(run_dir(spark, "dedup_latest_per_key", out_dir), "ledger_lines_latest")
     return duplicates.write_latest_per_key(ledger(spark, data_dir), KEYS, [UPDATE, "updated_at"], path)
 
 
-def quarantine_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the ledger into clean and quarantined rows; return both together."""
-    path = os.path.join(new_run_dir(spark, "quarantine_bad_keys"), "ledger_lines_split")
-    clean, quarantined = duplicates.write_quarantine(ledger(spark, data_dir), KEYS, path)
-    return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantined))
+    path = os.path.join(run_dir(spark, "quarantine_bad_keys", out_dir), "ledger_lines_split")
+    return duplicates.write_quarantine(ledger(spark, data_dir), KEYS, path)
 
 
 def minimal_unique_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,32 +80,32 @@ def partition_health_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.partition_health_matrix(ledger(spark, data_dir), SCOPE_COLUMN, SPEC)
 
 
-def backfill_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_health_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The key and volume checks as they read after each load, written as a
     history table one load date at a time."""
-    path = os.path.join(new_run_dir(spark, "backfill_health_history"), "ledger_health_history")
+    path = os.path.join(run_dir(spark, "backfill_health_history", out_dir), "ledger_health_history")
     return history.write_backfill(ledger(spark, data_dir), SPEC, path)
 
 
-def health_report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ledger's health report as JSON lines and read them back."""
-    path = os.path.join(new_run_dir(spark, "health_report_json_export"), "report")
+    path = os.path.join(run_dir(spark, "health_report_json_export", out_dir), "report")
     return sinks.report_json(quality_report(ledger(spark, data_dir), SPEC), path, TABLE)
 
 
-def report_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_history_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs r1, r1 again and r2 appended to a history table: twelve rows."""
-    path = os.path.join(new_run_dir(spark, "report_history_append"), "health_history")
+    path = os.path.join(run_dir(spark, "report_history_append", out_dir), "health_history")
     lines = ledger(spark, data_dir)
     for run_id in ("r1", "r1", "r2"):
         sinks.append_history(quality_report(lines, SPEC), path, run_id, TABLE)
     return sinks.read_history(spark, path)
 
 
-def check_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_status_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A current-status table after run 'a' (with the update column) and run
     'b' (without it): the newest result of each check wins."""
-    path = os.path.join(new_run_dir(spark, "check_status_upsert"), "current_status")
+    path = os.path.join(run_dir(spark, "check_status_upsert", out_dir), "current_status")
     lines = ledger(spark, data_dir)
     first = _dt.datetime.now(_dt.timezone.utc)
     sinks.upsert_status(quality_report(lines, SPEC, first), path, TABLE, "a")
@@ -119,15 +119,14 @@ def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return specs.validate_specs(spark, data_dir, specs.read_specs(spark, data_dir))
 
 
-def spec_driven_health_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def spec_driven_health_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The health suite for every enabled configuration, rows tagged by spec."""
-    path = os.path.join(new_run_dir(spark, "spec_driven_health_runs"), "spec_reports")
+    path = os.path.join(run_dir(spark, "spec_driven_health_runs", out_dir), "spec_reports")
     return specs.run_specs(spark, data_dir, path, specs.read_specs(spark, data_dir))
 
 
-
-def observed_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def observed_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a copy of the ledger and get its key-NULL, completeness and
     range checks from the write itself, without a second scan."""
-    path = os.path.join(new_run_dir(spark, "observed_ledger_load"), "ledger_lines")
+    path = os.path.join(run_dir(spark, "observed_ledger_load", out_dir), "ledger_lines")
     return observed.write_with_checks(ledger(spark, data_dir), path, SPEC)

@@ -1,16 +1,17 @@
 """Health jobs over tables read as streams.
 
 The meter events arrive from an at-least-once bus and the ledger in daily
-loads; these jobs read the tables' files as Structured Streaming sources,
-keep their progress in a checkpoint inside a run folder of their own, and
-return the final result once everything available has been processed.
+loads; these jobs read the tables' files as Structured Streaming sources and
+return the final result once everything available has been processed. Progress
+and results are kept in ``out_dir``: a later call with the same folder reads only
+what is new. Without one, every call starts afresh in a folder of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablehealth.sources.tables import new_run_dir
+from tablehealth.sources.tables import run_dir
 from tablehealth.spec import TableSpec
 from tablehealth.streaming import checks
 
@@ -21,56 +22,62 @@ def _meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.read_stream(spark, data_dir, "meter_events")
 
 
-def stream_health_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_health_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running NULL counts per column of the meter events."""
-    return checks.stream_null_counters(_meters(spark, data_dir), new_run_dir(spark, "stream_health_counters"))
+    return checks.stream_null_counters(_meters(spark, data_dir), run_dir(spark, "stream_health_counters", out_dir))
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The meter events with re-deliveries dropped, first arrival kept."""
-    out = new_run_dir(spark, "stream_dedup_events")
-    return checks.stream_dedup(_meters(spark, data_dir), "event_uid", "ingest_ts", out, copies_share="event_ts")
+    out = run_dir(spark, "stream_dedup_events", out_dir)
+    return checks.stream_dedup(_meters(spark, data_dir), "event_uid", "ingest_ts", out)
 
 
-def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running uniqueness check on event_uid."""
-    out = new_run_dir(spark, "stream_duplicate_monitor")
+    out = run_dir(spark, "stream_duplicate_monitor", out_dir)
     return checks.stream_duplicate_monitor(_meters(spark, data_dir), "event_uid", out)
 
 
-def stream_daily_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_event_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily event counts by event time, with late arrivals."""
-    out = new_run_dir(spark, "stream_daily_event_volume")
+    out = run_dir(spark, "stream_daily_event_volume", out_dir)
     return checks.stream_daily_event_volume(_meters(spark, data_dir), out)
 
 
-def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-day volume alerts on distinct events."""
-    out = new_run_dir(spark, "stream_volume_alerts")
+    out = run_dir(spark, "stream_volume_alerts", out_dir)
     return checks.stream_volume_alerts(_meters(spark, data_dir), out)
 
 
-def stream_key_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_key_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running skew profile of meter_id."""
-    out = new_run_dir(spark, "stream_key_density")
+    out = run_dir(spark, "stream_key_density", out_dir)
     return checks.stream_key_density(_meters(spark, data_dir), "meter_id", out)
 
 
-def stream_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each ledger load checked as it lands."""
-    out = new_run_dir(spark, "stream_load_checks")
+    out = run_dir(spark, "stream_load_checks", out_dir)
     lines = checks.read_stream(spark, data_dir, "ledger_lines")
     return checks.stream_load_checks(lines, ("entry_id", "line_no"), "load_date", out)
 
 
-def stream_micro_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_micro_batch_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The health suite on each micro-batch of meter events."""
-    out = new_run_dir(spark, "stream_micro_batch_reports")
+    out = run_dir(spark, "stream_micro_batch_reports", out_dir)
     return checks.stream_batch_reports(_meters(spark, data_dir), METER_SPEC, out)
 
 
-def stream_closed_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct meter events per day, each day emitted once when it closes
-    under a six-day watermark; state stays bounded."""
-    out = new_run_dir(spark, "stream_closed_day_volume")
-    return checks.stream_closed_days(_meters(spark, data_dir), out, "event_ts", "event_uid", "6 days")
+def stream_closed_day_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct meter events per day, and whether the day is closed: events more
+    than six days younger have arrived."""
+    out = run_dir(spark, "stream_closed_day_volume", out_dir)
+    return checks.stream_closed_days(_meters(spark, data_dir), out)
+
+
+def stream_completeness_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """NULL shares of the meter events' columns for every day, late rows included."""
+    out = run_dir(spark, "stream_completeness_alerts", out_dir)
+    return checks.stream_completeness(_meters(spark, data_dir), out, "event_ts", "event_uid")

@@ -21,10 +21,13 @@ from tablehealth.spec import ResolvedColumn, non_key_fields, resolve_column
 
 
 def _sketch_input(rc: ResolvedColumn) -> Column:
-    """The column as a type the sketch hashes: integers and text as they are,
-    nested values as JSON, anything else as its text rendering."""
-    if isinstance(rc.dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    """The column as a type the sketch hashes: integers as they are, nested
+    values as JSON, anything else as its text rendering. The sketch skips empty
+    text, so text gets a character in front."""
+    if isinstance(rc.dtype, (T.IntegerType, T.LongType)):
         return rc.expr
+    if isinstance(rc.dtype, (T.StringType, T.BinaryType)):
+        return F.concat(F.lit("=").cast(rc.dtype), rc.expr)
     if isinstance(rc.dtype, (T.ByteType, T.ShortType)):
         return rc.expr.cast("int")
     if isinstance(rc.dtype, (T.ArrayType, T.StructType, T.MapType)):

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,23 +33,6 @@ from tablehealth.spec import non_key_fields, resolve_column
 ROWS = "__rows"
 ROWS_SQL = f"count(1) AS {ROWS}"
 
-# Columns per flat aggregate; wider tables are aggregated in batches, each
-# reading only its own columns, because a single aggregate of thousands of
-# functions runs uncompiled.
-FLAT_BATCH = 100
-
-
-def _batches(items: Sequence) -> list:
-    return [items[i : i + FLAT_BATCH] for i in range(0, len(items), FLAT_BATCH)] or [items[:0]]
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def _aggregate(df: DataFrame, group_by: Sequence[str], exprs: Sequence[str]) -> DataFrame:
     if group_by:
         return df.groupBy(*[F.col(quote(g)) for g in group_by]).agg(*[F.expr(e) for e in exprs])
@@ -190,18 +173,8 @@ def completeness_check(df: DataFrame, keys: Sequence[str], null_pct_limit: float
     if not fields:
         return _empty(df, COMPLETENESS_DDL)
     names = [f.name for f in fields]
-    if len(names) <= FLAT_BATCH:
-        agg = df.selectExpr(ROWS_SQL, *completeness_aggs(names))
-        return completeness_from(agg, names, null_pct_limit)
-    parts = [
-        completeness_from(df.selectExpr(ROWS_SQL, *completeness_aggs(batch)), batch, null_pct_limit)
-        for batch in _batches(names)
-    ]
-    # The verdict covers every column: any column failing in any batch.
-    any_failed = F.max(F.col("column_status") == F.lit("Failed")).over(Window.partitionBy(F.lit(1)))
-    return _union(parts).withColumn(
-        "status", F.when(any_failed, F.lit("Failed")).otherwise(F.lit("Passed"))
-    )
+    agg = df.selectExpr(ROWS_SQL, *completeness_aggs(names))
+    return completeness_from(agg, names, null_pct_limit)
 
 
 def completeness_by(
@@ -218,7 +191,7 @@ def completeness_by(
     names = [f.name for f in non_key_fields(df, tops)]
     agg = _aggregate(df, [g], [ROWS_SQL, *completeness_aggs(names)])
     out = completeness_from(agg, names, null_pct_limit, keep=[g])
-    return out.select(g, "column_name", "row_count", "null_count", "null_pct", "column_status")
+    return out.select(quote(g), "column_name", "row_count", "null_count", "null_pct", "column_status")
 
 
 def column_null_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -227,22 +200,19 @@ def column_null_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Columns: column_name, is_key, null_count, null_pct.
     """
     tops = {resolve_column(df, k).top_level for k in keys}
-    parts = []
-    for names in _batches(df.columns):
-        agg = df.selectExpr(ROWS_SQL, *completeness_aggs(names))
-        structs = [
-            struct_sql(
-                [
-                    ("column_name", sql_str(n)),
-                    ("is_key", "true" if n in tops else "false"),
-                    ("null_count", f"CAST(__cn{i} AS BIGINT)"),
-                    ("null_pct", f"try_divide(__cn{i} * CAST(100.0 AS DOUBLE), {ROWS})"),
-                ]
-            )
-            for i, n in enumerate(names)
-        ]
-        parts.append(_inline(agg, [], structs))
-    return _union(parts)
+    agg = df.selectExpr(ROWS_SQL, *completeness_aggs(df.columns))
+    structs = [
+        struct_sql(
+            [
+                ("column_name", sql_str(n)),
+                ("is_key", "true" if n in tops else "false"),
+                ("null_count", f"CAST(__cn{i} AS BIGINT)"),
+                ("null_pct", f"try_divide(__cn{i} * CAST(100.0 AS DOUBLE), {ROWS})"),
+            ]
+        )
+        for i, n in enumerate(df.columns)
+    ]
+    return _inline(agg, [], structs)
 
 
 # ------------------------------------------------------------ numeric range
@@ -326,8 +296,7 @@ def numeric_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = numeric_fields(df, keys)
     if not fields:
         return _empty(df, RANGE_DDL).drop("value_count")
-    parts = [range_from(df.selectExpr(*range_aggs(batch)), batch) for batch in _batches(fields)]
-    return _union(parts).drop("value_count")
+    return range_from(df.selectExpr(*range_aggs(fields)), fields).drop("value_count")
 
 
 def numeric_range_by(df: DataFrame, keys: Sequence[str], group_by: str) -> DataFrame:
@@ -341,7 +310,7 @@ def numeric_range_by(df: DataFrame, keys: Sequence[str], group_by: str) -> DataF
     fields = [f for f in numeric_fields(df, keys) if f.name != g]
     agg = _aggregate(df, [g], range_aggs(fields))
     out = range_from(agg, fields, keep=[g])
-    return out.select(g, "column_name", "min_value", "max_value", "avg_value", "value_count")
+    return out.select(quote(g), "column_name", "min_value", "max_value", "avg_value", "value_count")
 
 
 # ------------------------------------------------------------- numeric text

@@ -102,9 +102,10 @@ def quarantine_bad_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     part is NULL, else 'duplicate_key' when the exact key occurs in two or
     more rows (all of them, exact copies too), else NULL.
 
-    Duplicated keys are found by a grouped count and joined back to the rows.
-    Spark broadcasts that key set when it is small and otherwise shuffles
-    both sides; adaptive execution splits a hot key's partition.
+    Duplicated keys are found by a grouped count and joined back to the rows
+    whose key is whole; rows with a NULL in it need no join. Spark broadcasts
+    the key set when it is small and otherwise shuffles both sides; adaptive
+    execution splits a hot key's partition.
     """
     rks = [resolve_column(df, k) for k in keys]
     no_null = None
@@ -122,21 +123,24 @@ def quarantine_bad_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for i, rk in enumerate(rks):
         cond = rk.expr == F.col(f"__q{i}")
         on = cond if on is None else on & cond
-    joined = df.join(dup, on, "left")
-    reason = F.when(~no_null, F.lit("null_key")).when(F.col("__dup"), F.lit("duplicate_key"))
-    return joined.select(*[F.col(quote(n)) for n in df.columns], reason.alias("quarantine_reason"))
+    columns = [F.col(quote(n)) for n in df.columns]
+    whole = df.where(no_null).join(dup, on, "left").select(
+        *columns, F.when(F.col("__dup"), F.lit("duplicate_key")).alias("quarantine_reason")
+    )
+    broken = df.where(~no_null).select(*columns, F.lit("null_key").alias("quarantine_reason"))
+    return whole.union(broken)
 
 
-def write_quarantine(df: DataFrame, keys: Sequence[str], path: str) -> tuple[str, str]:
+def write_quarantine(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Split ``df`` into a clean table and a quarantine table in one pass.
 
     The tagged rows are written once, partitioned by lane, so every input
     row lands in exactly one table: ``<path>/lane=clean`` holds the rows
     whose reason is NULL, ``<path>/lane=quarantine`` the others with their
-    reason. Returns the two table paths.
+    reason; a lane without rows has no folder. Returns the rows of both.
     """
-    tagged = quarantine_bad_keys(df, keys).withColumn(
-        "lane", F.when(F.col("quarantine_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    tagged.write.mode("overwrite").partitionBy("lane").parquet(replaceable(df.sparkSession, path))
-    return f"{path}/lane=clean", f"{path}/lane=quarantine"
+    tagged = quarantine_bad_keys(df, keys)
+    lane = F.when(F.col("quarantine_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = tagged.withColumn("lane", lane).write.mode("overwrite").partitionBy("lane")
+    rows.parquet(replaceable(df.sparkSession, path))
+    return df.sparkSession.read.schema(tagged.schema).parquet(path).select(*_all(tagged))

@@ -7,12 +7,13 @@ only the candidate columns. The distinct rows are counted once.
 
 The search runs level by level, as in levelwise dependency discovery: sets
 of one column first, then only those larger sets none of whose subsets
-already qualified. Each level is one aggregate over grouping sets, one set
+already qualified and whose columns have enough values between them. Each level is one aggregate over grouping sets, one set
 per candidate. No pairs of rows are ever formed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -52,15 +53,20 @@ def minimal_unique_keys(df: DataFrame, candidates: Sequence[str], max_size: int
     projected = df.select(*[rc.expr.alias(f"__c{i}") for i, rc in enumerate(rcs)])
     names = [rc.label for rc in rcs]
     found: list[tuple[int, ...]] = []
+    values: list[int] = []
     for size in range(1, min(max_size, len(rcs)) + 1):
         sets = [
             s
             for s in combinations(range(len(rcs)), size)
             if not any(set(q) <= set(s) for q in found)
         ]
+        # A set has at most as many values as the product of its columns' values.
+        sets = [s for s in sets if size == 1 or math.prod(values[j] for j in s) >= distinct_rows]
         if not sets:
             continue
         counts = _distinct_value_counts(projected, sets, len(rcs))
+        if size == 1:
+            values = [counts[j,] for j in range(len(rcs))]
         found += [s for s in sets if counts[s] == distinct_rows]
     rows = [(",".join(names[j] for j in s), len(s)) for s in found]
     return spark.createDataFrame(rows, "key_columns string, size int")

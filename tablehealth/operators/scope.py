@@ -10,6 +10,7 @@ partition column.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,12 @@ from tablehealth.spec import EmptyScopeError, resolve_column
 
 
 def _literal(value: Any, dtype: T.DataType) -> Column:
-    """``value`` as a literal of ``dtype``; text such as '2026-10-30' becomes
-    the date it names when the column is a date."""
+    """``value`` as a literal of ``dtype``: '2026-10-30' becomes the date it
+    names when the column is a date, 3 becomes '3' when it is text. A number
+    keeps its own type beside a numeric column, so 2.5 doesn't turn into 2."""
     lit = F.lit(value)
-    if isinstance(value, str) and not isinstance(dtype, T.StringType):
-        return lit.cast(dtype)
-    return lit
+    number = isinstance(value, (int, float, Decimal)) and not isinstance(value, bool)
+    return lit if number and isinstance(dtype, T.NumericType) else lit.cast(dtype)
 
 
 def value_predicate(df: DataFrame, column: str, value: Any) -> Column:

@@ -14,6 +14,8 @@ latest periods come from a top-k (``TakeOrderedAndProject``), so only
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,6 +181,24 @@ def rank_periods(counts: DataFrame, period: str, partitions: int | None = None)
     ).drop("__part", "__local", "__offset")
 
 
+def running_totals(counts: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """``counts`` with every one of ``columns`` replaced by its sum up to and
+    including the row's period. Like ``rank_periods``, each range partition adds
+    up its own rows and gets the sums of the partitions before it."""
+    spark = counts.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = counts.repartitionByRange(n, F.col(quote(period))).withColumn("__part", F.spark_partition_id())
+    upto = Window.partitionBy("__part").orderBy(quote(period)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(upto).alias(f"__{c}") for c in columns]).checkpoint()
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = local.groupBy("__part").agg(*[F.sum(c).alias(c) for c in columns])
+    earlier = sums.select("__part", *[F.sum(c).over(before).alias(f"__before_{c}") for c in columns])
+    joined = local.join(F.broadcast(earlier), "__part")
+    totals = {c: F.col(f"__{c}") + F.coalesce(f"__before_{c}", F.lit(0)) for c in columns}
+    return joined.withColumns(totals).select(*[quote(c) for c in counts.columns])
+
+
 def _rolling_distributed(counts: DataFrame, period: str, count: str, baseline_periods: int) -> DataFrame:
     """Count and mean of the ``baseline_periods`` periods before each period:
     every period sends its count to the next ``baseline_periods`` ranks, a

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
 from tablehealth.operators import columns as colops
-from tablehealth.operators.volume import rolling_from_counts, volume_drop_by_group
+from tablehealth.operators.volume import rank_periods, rolling_from_counts, running_totals, volume_drop_by_group
 from tablehealth.sources.tables import committed, shared_dir
 from tablehealth.spec import TableSpec, non_key_fields, resolve_column
 
@@ -86,7 +86,8 @@ def backfill_health_history(df: DataFrame, spec: TableSpec) -> DataFrame:
     A key becomes duplicated at the load that brings its second row; that
     load is found from per (key, load) counts with a running sum per key, so
     the history costs two grouped aggregates and windows over counts. The
-    running totals are a window over one row per load date.
+    running totals are added up across partitions, so an update column with a
+    value per row, such as a timestamp, works as well.
     Columns: as_of, rows_to_date, duplicate_key_count, key_null_cells,
     volume_status.
     """
@@ -115,14 +116,14 @@ def backfill_health_history(df: DataFrame, spec: TableSpec) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__new_dups"))
     )
     joined = per_load.join(became, "as_of", "left").fillna(0, ["__new_dups"])
-    upto = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = joined.select(
+    counted = joined.select(
         "as_of",
         "row_count",
-        F.sum("row_count").over(upto).cast("bigint").alias("rows_to_date"),
-        F.sum("__new_dups").over(upto).cast("bigint").alias("duplicate_key_count"),
-        F.sum("__nulls").over(upto).cast("bigint").alias("key_null_cells"),
+        F.col("row_count").alias("rows_to_date"),
+        F.col("__new_dups").alias("duplicate_key_count"),
+        F.col("__nulls").cast("bigint").alias("key_null_cells"),
     )
+    cumulative = running_totals(counted, "as_of", ["rows_to_date", "duplicate_key_count", "key_null_cells"])
     rolled = rolling_from_counts(
         cumulative, "as_of", "row_count", spec.min_volume_ratio, spec.baseline_periods
     )
@@ -135,25 +136,28 @@ def backfill_health_history(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def write_backfill(df: DataFrame, spec: TableSpec, path: str, dates_per_commit: int = 31) -> DataFrame:
+def write_backfill(df: DataFrame, spec: TableSpec, path: str, commits: int = 4) -> DataFrame:
     """Write the history to ``path``, one status row per update value, and
     resume after a stop from the last finished date.
 
-    The history (one row per date) is checkpointed to the session's
-    checkpoint folder, then appended in date order, ``dates_per_commit``
-    dates per job. Each append commits atomically, so after a stop the rows
-    present are complete dates and a rerun appends only dates after the
-    last one written. Returns the table read back.
+    The history is checkpointed to the session's checkpoint folder, then
+    appended in date order in about ``commits`` jobs, each a range of dates.
+    Each append commits atomically, so after a stop the rows present are
+    complete dates and a rerun appends only dates after the last one written.
+    Only the bounds of the ranges reach the driver. Returns the table read back.
     """
     spark = df.sparkSession
     shared_dir(spark)
     history = backfill_health_history(df, spec).checkpoint()
-    last = None
     if committed(spark, path):
         last = spark.read.parquet(path).agg(F.max("as_of")).collect()[0][0]
-    todo = history if last is None else history.where(F.col("as_of") > F.lit(last))
-    dates = [r["as_of"] for r in todo.select("as_of").orderBy("as_of").collect()]
-    for i in range(0, len(dates), dates_per_commit):
-        chunk = dates[i : i + dates_per_commit]
-        todo.where(F.col("as_of").between(chunk[0], chunk[-1])).write.mode("append").parquet(path)
+        history = history.where(F.col("as_of") > F.lit(last))
+    ranked = rank_periods(history, "as_of").checkpoint()
+    size = F.greatest(F.ceil(F.lit(ranked.count() / commits)), F.lit(1))
+    ranges = ranked.groupBy(F.floor((F.col("__rank") - 1) / size).alias("part")).agg(
+        F.min("as_of").alias("low"), F.max("as_of").alias("high")
+    )
+    for r in ranges.orderBy("part").collect():
+        part = history.where(F.col("as_of").between(r.low, r.high))
+        part.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return spark.read.parquet(path)

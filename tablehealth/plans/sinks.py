@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.sources.tables import committed, list_dirs, replaceable
@@ -111,45 +111,34 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------- current status
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    names = [d.rstrip("/").rsplit("/", 1)[-1] for d in list_dirs(spark, path)]
-    return sorted(n for n in names if n.startswith("v=") and committed(spark, os.path.join(path, n)))
-
-
 def read_status(spark: SparkSession, path: str) -> DataFrame:
-    """The current-status table: its latest committed version."""
-    versions = _versions(spark, path)
-    if not versions:
+    """The current-status table: the newest stored row of each table and check;
+    of rows checked at the same time, the one stored first."""
+    runs = [d for d in list_dirs(spark, path) if committed(spark, d)]
+    if not runs:
         return spark.createDataFrame([], STATUS_DDL)
-    return spark.read.schema(STATUS_DDL).parquet(os.path.join(path, versions[-1]))
+    rows = spark.read.schema(f"{STATUS_DDL}, stored_at timestamp").parquet(*runs)
+    newest = F.max_by(F.struct("status", "checked_at", "run_id"), F.struct("checked_at", -F.unix_micros("stored_at")))
+    return rows.groupBy("table_name", "check_name").agg(newest.alias("row")).select("table_name", "check_name", "row.*")
 
 
 def upsert_status(report: DataFrame, path: str, table_name: str, run_id: str) -> DataFrame:
     """Merge one run's statuses into the current-status table at ``path``.
 
-    The table keeps one row per (table_name, check_name); an incoming row
+    The table shows one row per (table_name, check_name); an incoming row
     replaces the stored one when its checked_at is later, and checks absent
-    from the run keep their stored row. Each merge writes a new version
-    folder beside the old ones and readers take the latest committed one,
-    so a table is never overwritten while it is being read and a stopped
-    merge leaves the previous version current.
+    from the run keep their stored row. Every run is stored in a folder of its
+    own and readers pick the newest rows, so runs that merge at the same time
+    don't lose each other's rows and a stopped merge changes nothing.
     """
-    spark = report.sparkSession
-    incoming = report.select(
+    rows = report.select(
         F.lit(table_name).alias("table_name"),
         "check_name",
         "status",
         "checked_at",
         F.lit(run_id).alias("run_id"),
+        F.current_timestamp().alias("stored_at"),
     )
-    stored = read_status(spark, path)
-    both = stored.unionByName(incoming)
-    newest = F.row_number().over(
-        Window.partitionBy("table_name", "check_name").orderBy(F.col("checked_at").desc(), F.col("run_id").desc())
-    )
-    merged = both.withColumn("__rank", newest).where(F.col("__rank") == 1).drop("__rank")
-    versions = _versions(spark, path)
-    number = int(versions[-1][2:].split("-")[0]) + 1 if versions else 1
-    target = os.path.join(path, f"v={number:08d}-{uuid.uuid4().hex[:8]}")
-    merged.write.mode("errorifexists").parquet(target)
-    return read_status(spark, path)
+    target = os.path.join(path, f"run={uuid.uuid4().hex}")
+    rows.coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
+    return read_status(report.sparkSession, path)

@@ -16,10 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehealth.operators.scope import scope_list
-from tablehealth.plans.suite import CheckResult, _why, run_checks
+from tablehealth.plans.suite import CheckResult, run_checks, why
 from tablehealth.sources.tables import check_schema, committed, scan_table, table_exists
 from tablehealth.sources.schemas import declared_schema
-from tablehealth.spec import EmptyScopeError, TableSpec, UnresolvedColumnError, resolve_name
+from tablehealth.spec import LASTING_ERRORS, TableSpec, UnresolvedColumnError, resolve_name
 
 SPEC_RUN_DDL = (
     "spec_id bigint, table_name string, check_order int, check_name string, status string, "
@@ -87,15 +87,16 @@ def spec_table_spec(s: dict) -> TableSpec:
 
 def run_spec(spark: SparkSession, data_dir: str, s: dict) -> list[CheckResult]:
     """The suite for one configuration; a scope that cannot be applied or
-    selects no rows gives a single 'scope' Error result."""
+    selects no rows gives a single 'scope' Error result. Failures that may pass,
+    such as lost executors, raise, so they are never stored as a result."""
     try:
         df = scan_table(spark, data_dir, s["table_name"], declared=False)
         if s["scope_column"] is not None and s["scope_values"] is not None:
             column = resolve_name(df.schema, s["scope_column"], case_sensitive=False)
             df = scope_list(df, column, list(s["scope_values"]))
         return run_checks(df, spec_table_spec(s))
-    except (EmptyScopeError, Exception) as e:
-        return [CheckResult(0, "scope", "Error", None, _why(e))]
+    except LASTING_ERRORS as e:
+        return [CheckResult(0, "scope", "Error", None, why(e))]
 
 
 SPEC_ROW_DDL = (

@@ -36,6 +36,7 @@ from tablehealth.operators import columns as colops
 from tablehealth.operators import density, uniqueness, volume
 from tablehealth.operators.scope import require_rows
 from tablehealth.spec import (
+    LASTING_ERRORS,
     ResolvedColumn,
     TableSpec,
     UnresolvedColumnError,
@@ -59,15 +60,6 @@ REPORT_DDL = (
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
-# Non-key columns per flat aggregate; wider tables are aggregated in batches.
-FLAT_BATCH = 100
-
-RANGE_STRUCT = (
-    "column_name:string,min_value:double,max_value:double,avg_value:double,"
-    "min_exact:string,max_exact:string,value_count:bigint"
-)
-
-
 @dataclass
 class CheckResult:
     order: int
@@ -77,9 +69,9 @@ class CheckResult:
     message: str | None = None
 
 
-def _why(e: BaseException) -> str:
-    text = str(e).strip().splitlines()
-    return f"{type(e).__name__}: {text[0] if text else ''}"[:1000]
+def why(e: BaseException) -> str:
+    """The kind of an error and its whole message."""
+    return f"{type(e).__name__}: {str(e).strip()}"
 
 
 def _row_struct(order: int, name: str, status: str, details: str | None, raw: str | None = None) -> str:
@@ -121,7 +113,7 @@ class _Suite:
                 self.keys.append(rk)
                 tops.add(rk.top_level)
             except UnresolvedColumnError as e:
-                self.key_error = _why(e)
+                self.key_error = why(e)
         self.key_ok = bool(spec.keys) and self.key_error is None
         self._kc: DataFrame | None = None
         self.nonkey = non_key_fields(df, tops)
@@ -132,7 +124,7 @@ class _Suite:
             try:
                 self.update = resolve_column(df, spec.update_column, spec.case_sensitive)
             except UnresolvedColumnError as e:
-                self.update_error = _why(e)
+                self.update_error = why(e)
 
     # ------------------------------------------------------------ planning
 
@@ -184,92 +176,6 @@ class _Suite:
         # table is scanned once for them, whatever the number of columns.
         return self._flat().selectExpr(f"inline(array({', '.join(rows)}))")
 
-    def _batched_flat_frame(self) -> DataFrame:
-        """The flat rows of a wide table, from column batches of at most
-        ``FLAT_BATCH`` non-key columns.
-
-        A single aggregate of thousands of functions runs uncompiled and
-        plans slowly; batches keep each aggregate small. Each batch reads
-        only its own columns, so the table's bytes are still read once.
-        The batches' typed per-column arrays are concatenated in batch order
-        before being rendered, so the rows equal the unbatched ones.
-        """
-        limit = self.spec.null_pct_limit
-        parts = []
-        for b in range(0, len(self.nonkey), FLAT_BATCH):
-            fields = self.nonkey[b : b + FLAT_BATCH]
-            names = [f.name for f in fields]
-            numeric = [f for f in fields if colops.is_numeric_type(f.dataType)]
-            first = b == 0 and self.key_ok
-            aggs = [colops.ROWS_SQL]
-            if first:
-                aggs += colops.key_null_aggs([k.sql for k in self.keys])
-            aggs += colops.completeness_aggs(names) + colops.range_aggs(numeric)
-            structs, any_failed = colops.completeness_structs(names, limit)
-            if numeric:
-                ranges = f"filter(array({', '.join(colops.range_structs(numeric))}), x -> x.value_count > 0)"
-            else:
-                ranges = f"CAST(array() AS array<struct<{RANGE_STRUCT}>>)"
-            labels = [k.label for k in self.keys]
-            if first:
-                kn_total = colops.key_null_total(len(labels))
-                kn_cols = f"array({', '.join(colops.key_null_structs(labels))})"
-            else:
-                kn_total = "CAST(NULL AS BIGINT)"
-                kn_cols = "CAST(NULL AS array<struct<column_name:string,null_count:bigint>>)"
-            parts.append(
-                self.df.selectExpr(*aggs).selectExpr(
-                    f"{b} AS __batch",
-                    f"CAST({colops.ROWS} AS BIGINT) AS {colops.ROWS}",
-                    f"{any_failed} AS __failed",
-                    f"array({', '.join(structs)}) AS __comp",
-                    f"{ranges} AS __range",
-                    f"{kn_total} AS __kn_total",
-                    f"{kn_cols} AS __kn_cols",
-                )
-            )
-        batches = parts[0]
-        for p in parts[1:]:
-            batches = batches.unionByName(p)
-
-        def ordered(col: str) -> str:
-            return f"flatten(transform(array_sort(collect_list(named_struct('b', __batch, 'c', {col}))), x -> x.c))"
-
-        combined = batches.selectExpr(
-            f"max({colops.ROWS}) AS {colops.ROWS}",
-            "max(__failed) AS __failed",
-            f"{ordered('__comp')} AS __comp",
-            f"{ordered('__range')} AS __range",
-            "max(__kn_total) AS __kn_total",
-            "first(__kn_cols, true) AS __kn_cols",
-        )
-        rows = [self._rows_row()]
-        if self.key_ok:
-            rows.append(
-                _row_struct(
-                    2,
-                    "key_nulls",
-                    "CASE WHEN __kn_total > 0 THEN 'Failed' ELSE 'Passed' END",
-                    colops.struct_sql([("total_null_count", "__kn_total"), ("columns", "__kn_cols")]),
-                )
-            )
-        rows.append(
-            _row_struct(
-                3,
-                "completeness",
-                "CASE WHEN __failed THEN 'Failed' ELSE 'Passed' END",
-                colops.struct_sql(
-                    [
-                        ("row_count", f"CAST({colops.ROWS} AS BIGINT)"),
-                        ("null_pct_limit", sql_double(limit)),
-                        ("columns", "__comp"),
-                    ]
-                ),
-            )
-        )
-        rows.append(_row_struct(4, "numeric_range", "'Passed'", colops.struct_sql([("columns", "__range")])))
-        return combined.selectExpr(f"inline(array({', '.join(rows)}))")
-
     def _key_counts(self) -> DataFrame:
         if self._kc is None:
             self._kc = uniqueness.key_counts(self.df, self.keys)
@@ -305,7 +211,8 @@ class _Suite:
         )
 
     def _volume_frame(self) -> DataFrame:
-        recent = volume.recent_update_volumes(self.df, self.update.label, self.spec.baseline_periods + 1)
+        periods = self.df.select(self.update.expr.alias("update_value"))
+        recent = volume.recent_update_volumes(periods, "update_value", self.spec.baseline_periods + 1)
         verdict = volume.volume_from_recent_columns(recent, self.spec.min_volume_ratio, self.spec.baseline_periods)
         periods = F.sort_array(F.collect_list(F.struct("recency_rank", "update_value", "row_count")))
         agg = recent.agg(*verdict, periods.alias("periods"))
@@ -337,10 +244,7 @@ class _Suite:
         else:
             flat_rows.append(self._completeness_row())
         flat_rows.append(self._range_row())
-        if len(self.nonkey) > FLAT_BATCH:
-            builders.insert(0, (0, "__rows", self._batched_flat_frame))
-        else:
-            builders.insert(0, (0, "__rows", lambda: self._flat_frame(flat_rows)))
+        builders.insert(0, (0, "__rows", lambda: self._flat_frame(flat_rows)))
         if self.spec.update_column is not None:
             if self.update_error:
                 self._fix(6, "update_volume", "Error", self.update_error)
@@ -355,17 +259,17 @@ class _Suite:
         for order, name, build in self.plan():
             try:
                 frames.append((order, name, build()))
-            except Exception as e:
+            except LASTING_ERRORS as e:
                 if name == "__rows":
                     raise
-                self._fix(order, name, "Error", _why(e))
+                self._fix(order, name, "Error", why(e))
         rows: list | None
         try:
             joint = frames[0][2]
             for _, _, f in frames[1:]:
                 joint = joint.unionByName(f)
             rows = joint.collect()
-        except Exception:
+        except LASTING_ERRORS:
             rows = None
         if rows is None:
             rows = self._one_by_one(frames)
@@ -386,9 +290,9 @@ class _Suite:
         for order, name, frame in frames:
             try:
                 rows += frame.collect()
-            except Exception as e:
+            except LASTING_ERRORS as e:
                 if name != "__rows":
-                    self._fix(order, name, "Error", _why(e))
+                    self._fix(order, name, "Error", why(e))
                     continue
                 rows += self._flat_one_by_one()
         return rows
@@ -409,8 +313,8 @@ class _Suite:
             try:
                 agg = self.df.selectExpr(colops.ROWS_SQL, *aggs)
                 rows += agg.selectExpr(f"inline(array({row()}))").collect()
-            except Exception as e:
-                self._fix(order, name, "Error", _why(e))
+            except LASTING_ERRORS as e:
+                self._fix(order, name, "Error", why(e))
         return rows
 
 

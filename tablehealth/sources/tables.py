@@ -8,6 +8,7 @@ reach the Parquet scan, so a check that needs two columns reads two columns.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -73,17 +74,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster's file system."""
+    jpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` has committed (left its marker)."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+#: What an unfinished Spark write leaves beside its ``_temporary`` folder.
+_UNFINISHED = re.compile(r"_temporary|\.spark-staging-.*|\.?part-.*|\._SUCCESS\.crc|[^=/]+=.*")
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
-    """``path``, after checking that a write may replace it: it must not
-    exist yet or hold a committed Spark output, so replacing an output never
-    removes a folder some other program made."""
-    if path_exists(spark, path) and not committed(spark, path):
-        raise FileExistsError(f"{path} exists and is not a committed table; not replacing it")
+    """``path``, after checking that a write may replace it: it does not exist,
+    is empty, holds a committed Spark output, or only what a stopped Spark
+    write left. Replacing an output so never removes what other programs made."""
+    jpath, fs = _fs_path(spark, path)
+    if not fs.exists(jpath) or committed(spark, path):
+        return path
+    names = [entry.getPath().getName() for entry in fs.listStatus(jpath)]
+    stopped = any(n == "_temporary" or n.startswith(".spark-staging-") for n in names)
+    if names and not (stopped and all(_UNFINISHED.fullmatch(n) for n in names)):
+        raise FileExistsError(f"{path} exists and is not a table written by Spark; not replacing it")
     return path
 
 
@@ -129,3 +145,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job``, inside the shared folder."""
     return os.path.join(shared_dir(spark), "tablehealth-runs", job, uuid.uuid4().hex)
+
+
+def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """The folder a job works in: the caller's, where a later call with the same
+    folder resumes or replaces the earlier one, or else a new one."""
+    return out_dir or new_run_dir(spark, job)

@@ -4,6 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+    UnsupportedOperationException,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +37,21 @@ class SchemaMismatchError(HealthError):
     """A table's schema differs from the schema it is declared with."""
 
 
+#: Errors that lie in the data, the names or the scope, so that running again
+#: gives the same. Anything else, such as lost executors, is no check result.
+LASTING_ERRORS = (
+    HealthError,
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    NumberFormatException,
+    SparkRuntimeException,
+    UnsupportedOperationException,
+)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What to check on a table.

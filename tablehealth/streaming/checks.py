@@ -1,21 +1,11 @@
 """Health checks over a table read as a stream.
 
-A stream is read from Parquet files with the table's declared schema; the
-checkpoint folder keeps the source offsets (and any aggregation state), so a
-query stopped at any point restarts where it stopped without losing or
-double-counting rows.
-
-Two patterns are used:
-
-* **Streaming state.** Small running aggregates (the NULL counters, the
-  per-meter counts) are Structured Streaming aggregations whose state lives
-  in the state store; each micro-batch writes the complete result.
-* **Per-batch partials.** Checks that need a grouping by a high-cardinality
-  key (event ids, ledger keys) write, for every micro-batch, a map-side
-  combined partial aggregate to a partials table under the batch's id. A
-  batch that is replayed after a failure finds its partial already committed
-  and skips it, so each batch counts exactly once. The final figures are a
-  batch aggregation over the partials.
+A stream reads a table's Parquet files with its declared schema, be it one file
+or a folder of them. The checkpoint folder keeps the source offsets, so a query
+stopped at any point goes on where it stopped. Each micro-batch is reduced to
+counts (or to its first copy of each event) and kept in a ``BatchTable``; the
+results are aggregates over those, so they don't depend on how rows are spread
+over files and batches, nor on how late they come.
 
 Queries run with ``availableNow``: they process everything present and stop.
 """
@@ -23,191 +13,130 @@ Queries run with ``availableNow``: they process everything present and stop.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
-from tablehealth.operators.columns import ROWS
 from tablehealth.operators.density import profile_from_counts
 from tablehealth.operators.uniqueness import duplicate_summary
 from tablehealth.operators.volume import rolling_from_counts
 from tablehealth.plans.suite import quality_report
 from tablehealth.sources.schemas import declared_schema
-from tablehealth.sources.tables import committed, list_dirs
+from tablehealth.sources.tables import is_folder, table_path
 from tablehealth.spec import ResolvedColumn, TableSpec
-
-BatchFn = Callable[[DataFrame, int], None]
+from tablehealth.streaming.batches import BatchTable, Merge
 
 
 def read_stream(
-    spark: SparkSession,
-    source_dir: str,
-    table: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files of ``table`` in ``source_dir`` as a stream,
-    with the declared schema. ``file_glob`` picks the table's files among
-    others (default ``<table>.parquet``; use ``*.parquet`` for a folder of
-    the table's own files)."""
-    reader = (
-        spark.readStream.schema(declared_schema(table))
-        .option("pathGlobFilter", file_glob or f"{table}.parquet")
-    )
+    """Read ``table`` in ``data_dir`` as a stream with its declared schema.
+
+    A table stored as a folder is read by its own path. Spark takes no single
+    file as a stream, so such a table is read as the one matching file of its folder.
+    """
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(declared_schema(table))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
 
 
-def run_available(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, output_mode: str = "append") -> None:
-    """Process everything available in ``stream`` through ``batch_fn`` and stop."""
-    query = (
-        stream.writeStream.foreachBatch(batch_fn)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
+def _collect(
+    stream: DataFrame, out_dir: str, ddl: str, reduce: Callable[[DataFrame], DataFrame], merge: Merge
+) -> BatchTable:
+    """Reduce every available batch of ``stream`` and add it to a table in ``out_dir``."""
+    table = BatchTable(stream.sparkSession, os.path.join(out_dir, "batches"), ddl, merge)
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:012d}")
+    def save(batch: DataFrame, batch_id: int) -> None:
+        if not table.has(batch_id) and not batch.isEmpty():
+            table.add(reduce(batch), batch_id)
 
+    writer = stream.writeStream.foreachBatch(save).trigger(availableNow=True)
+    writer.option("checkpointLocation", os.path.join(out_dir, "checkpoint")).start().awaitTermination()
+    return table
 
-def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
-    """Commit one batch's partial under its batch id, once."""
-    path = _batch_path(root, batch_id)
-    if committed(df.sparkSession, path):
-        return
-    df.write.mode("overwrite").parquet(path)
 
+def _counted(stream: DataFrame, out_dir: str, keys: Sequence[tuple[str, str]], counts: dict[str, str]) -> DataFrame:
+    """Counts per key over the whole stream. ``keys`` are (SQL, name) pairs,
+    ``counts`` maps a name to a SQL aggregate that adds up over batches."""
+    names = [name for _, name in keys]
+    rows = stream.selectExpr(*[f"{sql} AS {name}" for sql, name in keys])
+    types = [f"{name} {rows.schema[name].dataType.simpleString()}" for name in names]
+    ddl = ", ".join([*types, *[f"{name} bigint" for name in counts]])
 
-def read_partials(spark: SparkSession, root: str, ddl: str) -> DataFrame:
-    """All committed partials (a batch without a commit marker is ignored)."""
-    done = [d for d in list_dirs(spark, root) if committed(spark, d)]
-    if not done:
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(*done)
+    def reduce(batch: DataFrame) -> DataFrame:
+        groups = batch.groupBy(*[F.expr(sql).alias(name) for sql, name in keys])
+        return groups.agg(*[F.expr(sql).cast("bigint").alias(name) for name, sql in counts.items()])
 
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*names).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
-# ------------------------------------------------------------ null counters
+    return _collect(stream, out_dir, ddl, reduce, merge).read()
 
 
 def stream_null_counters(stream: DataFrame, out_dir: str) -> DataFrame:
-    """Running row and NULL counts of every column, kept in streaming state.
-
-    Each micro-batch writes the complete running totals; the result has one
-    row per column in schema order: column_name, row_count, null_count,
-    null_pct.
-    """
-    fields = stream.schema.fields
-    counters = stream.agg(
-        F.count(F.lit(1)).alias(ROWS),
-        *[F.count_if(F.col(quote(f.name)).isNull()).alias(f"__n{i}") for i, f in enumerate(fields)],
-    )
-    table = os.path.join(out_dir, "totals")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_available(counters, os.path.join(out_dir, "checkpoint"), save, "complete")
-    spark = stream.sparkSession
-    totals = spark.read.parquet(table)
+    """Running row and NULL counts of every column, one row per column in
+    schema order: column_name, row_count, null_count, null_pct."""
+    names = stream.columns
+    counts = {"n": "count(1)"} | {f"n{i}": f"count_if({quote(c)} IS NULL)" for i, c in enumerate(names)}
+    totals = _counted(stream, out_dir, [], counts)
     structs = [
         F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(ROWS).cast("bigint").alias("row_count"),
-            F.col(f"__n{i}").cast("bigint").alias("null_count"),
-            F.try_divide(F.col(f"__n{i}") * F.lit(100.0), F.col(ROWS)).alias("null_pct"),
+            F.lit(name).alias("column_name"),
+            F.col("n").alias("row_count"),
+            F.col(f"n{i}").alias("null_count"),
+            F.try_divide(F.col(f"n{i}") * F.lit(100.0), F.col("n")).alias("null_pct"),
         )
-        for i, f in enumerate(fields)
+        for i, name in enumerate(names)
     ]
     return totals.select(F.inline(F.array(*structs)))
 
 
-# ------------------------------------------------------------- key density
-
-
 def stream_key_density(stream: DataFrame, column: str, out_dir: str) -> DataFrame:
-    """Running skew profile of one column, its per-value counts kept in
-    streaming state; equal to the batch profile once the stream is read."""
-    dtype = stream.schema[column].dataType
-    counts = stream.groupBy(F.col(quote(column)).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    table = os.path.join(out_dir, "counts")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_available(counts, os.path.join(out_dir, "checkpoint"), save, "complete")
-    spark = stream.sparkSession
-    rc = ResolvedColumn(column, F.col(quote(column)), dtype, column)
-    return profile_from_counts(spark.read.parquet(table), rc)
-
-
-# ------------------------------------------------------ duplicate monitor
+    """Running skew profile of one column, equal to the batch profile."""
+    counts = _counted(stream, out_dir, [(quote(column), "__v")], {"__n": "count(1)"})
+    return profile_from_counts(counts, ResolvedColumn(column, F.col(quote(column)), stream.schema[column].dataType, column))
 
 
 def stream_duplicate_monitor(stream: DataFrame, key: str, out_dir: str) -> DataFrame:
-    """Running uniqueness check on ``key``: per-batch key counts as partials,
-    combined into the verdict. Columns: status, duplicate_key_count,
-    rows_in_duplicate_keys."""
-    partials = os.path.join(out_dir, "partials")
-    dtype = stream.schema[key].dataType.simpleString()
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.col(quote(key)).alias("__k0")).agg(F.count(F.lit(1)).alias("__n"))
-        write_partial(part, partials, batch_id)
-
-    run_available(stream, os.path.join(out_dir, "checkpoint"), save)
-    spark = stream.sparkSession
-    counts = read_partials(spark, partials, f"__k0 {dtype}, __n bigint").groupBy("__k0").agg(
-        F.sum("__n").alias("__n")
-    )
-    summary = duplicate_summary(counts)
-    return summary.select(
-        F.when(F.col("duplicate_key_count") > 0, "Failed").otherwise("Passed").alias("status"),
-        "duplicate_key_count",
-        "rows_in_duplicate_keys",
-    )
-
-
-# ------------------------------------------------------------ daily volume
-
-EVENT_DAY_DDL = "event_date date, event_uid string, rows bigint, late_rows bigint"
+    """Running uniqueness check on ``key``. Columns: status,
+    duplicate_key_count, rows_in_duplicate_keys."""
+    summary = duplicate_summary(_counted(stream, out_dir, [(quote(key), "__k0")], {"__n": "count(1)"}))
+    status = F.when(F.col("duplicate_key_count") > 0, "Failed").otherwise("Passed")
+    return summary.select(status.alias("status"), "duplicate_key_count", "rows_in_duplicate_keys")
 
 
-def _event_day_partials(stream: DataFrame, out_dir: str) -> DataFrame:
-    partials = os.path.join(out_dir, "partials")
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.to_date("event_ts").alias("event_date"), "event_uid").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.to_date("ingest_ts") > F.to_date("event_ts")).alias("late_rows"),
-        )
-        write_partial(part, partials, batch_id)
-
-    run_available(stream, os.path.join(out_dir, "checkpoint"), save)
-    per_event = (
-        read_partials(stream.sparkSession, partials, EVENT_DAY_DDL)
-        .groupBy("event_date", "event_uid")
-        .agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+def stream_daily_event_volume(stream: DataFrame, out_dir: str) -> DataFrame:
+    """Daily event counts by the date of the event as written: all rows,
+    distinct event ids, and rows that arrived on a later date. Columns:
+    event_date, rows, distinct_events, late_rows."""
+    per_event = _counted(
+        stream,
+        out_dir,
+        [("to_date(event_ts)", "event_date"), ("event_uid", "event_uid")],
+        {"rows": "count(1)", "late_rows": "count_if(to_date(ingest_ts) > to_date(event_ts))"},
     )
     return per_event.groupBy("event_date").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.count("event_uid").cast("bigint").alias("distinct_events"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
+        F.sum("rows").alias("rows"),
+        F.count("event_uid").alias("distinct_events"),
+        F.sum("late_rows").alias("late_rows"),
     )
 
 
-def stream_daily_event_volume(stream: DataFrame, out_dir: str) -> DataFrame:
-    """Daily event counts by event time: all rows, distinct event ids, and
-    rows that arrived on a later calendar date. Nothing is dropped for
-    lateness: late rows update their day's partials whenever they arrive.
-    Columns: event_date, rows, distinct_events, late_rows."""
-    return _event_day_partials(stream, out_dir)
+def stream_closed_days(stream: DataFrame, out_dir: str, lateness_days: int = 6) -> DataFrame:
+    """Distinct events of each day, and whether the day is ``closed``: events
+    more than ``lateness_days`` days younger have arrived, so its count hardly
+    changes any more. Rows that come still later are counted all the same.
+    Columns: event_date, distinct_events, closed."""
+    daily = stream_daily_event_volume(stream, out_dir)
+    latest = daily.select(F.max("event_date")).scalar()
+    closed = F.date_diff(latest, F.col("event_date")) > lateness_days
+    return daily.select("event_date", "distinct_events", closed.alias("closed"))
 
 
 def stream_volume_alerts(
@@ -216,100 +145,49 @@ def stream_volume_alerts(
     """Per-day volume verdicts on distinct events against the six previous
     days with events. Columns: event_date, event_count, baseline_periods,
     baseline_avg, ratio, status."""
-    daily = _event_day_partials(stream, out_dir).select(
+    daily = stream_daily_event_volume(stream, out_dir).select(
         "event_date", F.col("distinct_events").alias("event_count")
     )
     return rolling_from_counts(daily, "event_date", "event_count", min_volume_ratio, baseline_periods)
 
 
-def stream_closed_days(
-    stream: DataFrame,
-    out_dir: str,
-    event_time: str = "event_ts",
-    key: str = "event_uid",
-    lateness: str = "6 days",
+def stream_completeness(
+    stream: DataFrame, out_dir: str, event_time: str, key: str, null_pct_limit: float = 5.0
 ) -> DataFrame:
-    """Distinct events per calendar day of ``event_time``, each day emitted
-    once, when the watermark (latest event time seen minus ``lateness``) has
-    passed its end.
-
-    Unlike ``stream_daily_event_volume`` this keeps bounded state: copies
-    of an id on the same day are dropped within the watermark and a day's
-    counter is discarded once it is emitted; a NULL id is not counted. Rows later than ``lateness`` are dropped, and the days
-    still open when the stream stops are not emitted yet. Event times
-    without a time zone are read as UTC for the watermark.
-    Columns: event_date, distinct_events.
-    """
-    table = os.path.join(out_dir, "closed_days")
-    spark = stream.sparkSession
-    timed = stream.where(F.col(quote(key)).isNotNull()).select(
-        F.col(quote(key)).alias("__key"),
-        F.to_date(F.col(quote(event_time))).alias("__date"),
-        F.to_utc_timestamp(F.col(quote(event_time)), "UTC").cast("timestamp").alias("__t"),
+    """NULL share of every column but ``key`` and ``event_time`` for each day of
+    the event time as written; late rows update their day. Columns:
+    event_date, column_name, row_count, null_count, null_pct, status."""
+    names = [c for c in stream.columns if c not in (key, event_time)]
+    counts = {"n": "count(1)"} | {f"n{i}": f"count_if({quote(c)} IS NULL)" for i, c in enumerate(names)}
+    days = _counted(stream, out_dir, [(f"to_date({quote(event_time)})", "event_date")], counts)
+    structs = [
+        F.struct(F.lit(name).alias("column_name"), F.col("n").alias("row_count"), F.col(f"n{i}").alias("null_count"))
+        for i, name in enumerate(names)
+    ]
+    share = F.col("null_count") * F.lit(100.0) / F.col("row_count")
+    return days.select("event_date", F.inline(F.array(*structs))).select(
+        "*",
+        share.alias("null_pct"),
+        F.when(F.col("null_count") * 100.0 > null_pct_limit * F.col("row_count"), "Failed").otherwise("Passed").alias("status"),
     )
-    first = timed.withWatermark("__t", lateness).dropDuplicatesWithinWatermark(["__key", "__date"])
-    days = first.groupBy(F.window("__t", "1 day").alias("__day")).agg(F.count(F.lit(1)).alias("distinct_events"))
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("__day.start")).alias("event_date"), "distinct_events")
-        write_partial(rows, table, batch_id)
-
-    run_available(days, os.path.join(out_dir, "checkpoint"), save, "append")
-    return read_partials(spark, table, "event_date date, distinct_events bigint")
-
-
-# ------------------------------------------------------------------ dedup
 
 
-def stream_dedup(
-    stream: DataFrame,
-    key: str,
-    order_column: str,
-    out_dir: str,
-    copies_share: str | None = None,
-) -> DataFrame:
-    """Drop re-delivered rows, keeping per ``key`` the copy with the
-    smallest ``order_column``; every key is written exactly once.
-
-    Each micro-batch reduces to its earliest copy per key, drops keys an
-    earlier batch already wrote (a left anti join against the output) and
-    commits the rest under its batch id; a replayed batch is skipped. When
-    every copy of a key carries the same value of ``copies_share`` (such as
-    the event time of a re-delivered event), the lookup reads only output
-    rows within the batch's range of that column, a predicate the Parquet
-    scan uses to skip row groups, instead of all output so far.
-    """
-    out = os.path.join(out_dir, "clean")
+def stream_dedup(stream: DataFrame, key: str, order_column: str, out_dir: str) -> DataFrame:
+    """Drop re-delivered rows: per ``key`` the copy with the smallest
+    ``order_column`` stays. If an earlier copy arrives in a later batch it
+    replaces the one kept so far. The run ends by writing the clean table,
+    which holds every key exactly once."""
     columns = stream.columns
-    spark = stream.sparkSession
-    ddl = declared_ddl(stream)
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, _batch_path(out, batch_id)):
-            return
-        first = (
-            batch.groupBy(F.col(quote(key)).alias("__key"))
-            .agg(F.min_by(F.struct(*[F.col(quote(c)) for c in columns]), F.col(quote(order_column))).alias("__row"))
-            .select(*[F.col("__row").getField(c).alias(c) for c in columns])
-        )
-        seen = read_partials(spark, out, ddl)
-        if copies_share is not None:
-            low, high = batch.agg(F.min(quote(copies_share)), F.max(quote(copies_share))).collect()[0]
-            if low is not None:
-                seen = seen.where(F.col(quote(copies_share)).between(low, high))
-        seen = seen.select(F.col(quote(key)).alias("__seen"))
-        fresh = first.join(seen, F.col(quote(key)) == F.col("__seen"), "left_anti")
-        write_partial(fresh, out, batch_id)
-
-    run_available(stream, os.path.join(out_dir, "checkpoint"), save)
-    return read_partials(spark, out, ddl)
+    ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in stream.schema.fields)
 
+    def first_copies(rows: DataFrame) -> DataFrame:
+        whole = F.struct(*[F.col(quote(c)) for c in columns])
+        kept = rows.groupBy(F.col(quote(key)).alias("__key")).agg(F.min_by(whole, quote(order_column)).alias("__row"))
+        return kept.select(*[F.col("__row").getField(c).alias(c) for c in columns])
 
-def declared_ddl(df: DataFrame) -> str:
-    return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-# ------------------------------------------------------------ load checks
+    table = _collect(stream, out_dir, ddl, first_copies, first_copies)
+    table.compact()
+    return table.read()
 
 
 def stream_load_checks(
@@ -322,82 +200,31 @@ def stream_load_checks(
 ) -> DataFrame:
     """Check each load (a value of ``update_column``) of a stream of rows.
 
-    Per micro-batch, rows are counted per (load, key) into partials. Loads
-    land in order, so a load is complete once a later load has arrived; its
-    result row is then appended to a results table, once. The returned rows
-    are the appended ones plus the latest load as it stands: row_count,
-    key_null_cells, dup_keys_in_load (non-NULL keys twice or more within the
-    load), keys_seen_before (distinct non-NULL keys of the load present in
-    an earlier load) and volume_status (the rolling volume rule). Rows
-    without a load are ignored.
+    One row per load: row_count, key_null_cells, dup_keys_in_load (non-NULL
+    keys twice or more within the load), keys_seen_before (distinct non-NULL
+    keys of the load present in an earlier load) and volume_status (the rolling
+    volume rule). Rows that arrive late update their load. Rows without a load
+    are ignored.
     """
-    partials = os.path.join(out_dir, "partials")
-    results = os.path.join(out_dir, "results")
-    spark = stream.sparkSession
-    k0, k1 = keys
-    ddl = (
-        f"load_date date, __k0 {stream.schema[k0].dataType.simpleString()}, "
-        f"__k1 {stream.schema[k1].dataType.simpleString()}, n bigint"
+    names = [(quote(update_column), "load_date"), (quote(keys[0]), "k0"), (quote(keys[1]), "k1")]
+    per_key = _counted(stream, out_dir, names, {"n": "count(1)"}).where("load_date IS NOT NULL")
+    has_key = F.col("k0").isNotNull() & F.col("k1").isNotNull()
+    sums = per_key.groupBy("load_date").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.col("n") * (F.col("k0").isNull().cast("int") + F.col("k1").isNull().cast("int"))).alias("key_null_cells"),
+        F.count_if(has_key & (F.col("n") >= 2)).alias("dup_keys_in_load"),
+        F.count_if(has_key).alias("__keys"),
     )
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        part = (
-            batch.where(F.col(quote(update_column)).isNotNull())
-            .groupBy(
-                F.col(quote(update_column)).alias("load_date"),
-                F.col(quote(k0)).alias("__k0"),
-                F.col(quote(k1)).alias("__k1"),
-            )
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        write_partial(part, partials, batch_id)
-
-    run_available(stream, os.path.join(out_dir, "checkpoint"), save)
-    per_key = (
-        read_partials(spark, partials, ddl)
-        .groupBy("load_date", "__k0", "__k1")
-        .agg(F.sum("n").alias("n"))
-    )
-    has_key = F.col("__k0").isNotNull() & F.col("__k1").isNotNull()
-    first_load = (
-        per_key.where(has_key).groupBy("__k0", "__k1").agg(F.min("load_date").alias("__first"))
-    )
-    keyed = per_key.join(first_load, ["__k0", "__k1"], "left")
-    per_load = keyed.groupBy("load_date").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        (
-            F.sum(F.when(F.col("__k0").isNull(), F.col("n")).otherwise(0))
-            + F.sum(F.when(F.col("__k1").isNull(), F.col("n")).otherwise(0))
-        ).cast("bigint").alias("key_null_cells"),
-        F.count_if(has_key & (F.col("n") >= 2)).cast("bigint").alias("dup_keys_in_load"),
-        F.count_if(has_key & (F.col("__first") < F.col("load_date"))).cast("bigint").alias("keys_seen_before"),
+    # A key is new in the first load that has it and was seen before in all others.
+    first_load = per_key.where(has_key).groupBy("k0", "k1").agg(F.min("load_date").alias("first"))
+    new_keys = first_load.groupBy(F.col("first").alias("load_date")).agg(F.count("*").alias("__new"))
+    loads = sums.join(new_keys, "load_date", "left").withColumn(
+        "keys_seen_before", F.col("__keys") - F.coalesce("__new", F.lit(0))
     )
-    rolled = rolling_from_counts(per_load, "load_date", "row_count", min_volume_ratio, baseline_periods)
-    fresh = rolled.select(
-        "load_date",
-        "row_count",
-        "key_null_cells",
-        "dup_keys_in_load",
-        "keys_seen_before",
-        F.col("status").alias("volume_status"),
-    )
-    result_ddl = (
-        "load_date date, row_count bigint, key_null_cells bigint, dup_keys_in_load bigint, "
-        "keys_seen_before bigint, volume_status string"
-    )
-    # A load is closed once a later load has arrived; closed loads are
-    # appended once, the latest load is reported as it stands.
-    latest = per_key.select(F.max("load_date")).scalar()
-    written = spark.read.schema(result_ddl).parquet(results) if committed(spark, results) else None
-    closed = fresh.where(F.col("load_date") < latest)
-    if written is not None:
-        closed = closed.join(written.select("load_date"), "load_date", "left_anti")
-    closed.write.mode("append").parquet(results)
-    reported = spark.read.schema(result_ddl).parquet(results)
-    return reported.unionByName(fresh.where(F.col("load_date") == latest))
-
+    rolled = rolling_from_counts(loads, "load_date", "row_count", min_volume_ratio, baseline_periods)
+    columns = ["load_date", "row_count", "key_null_cells", "dup_keys_in_load", "keys_seen_before"]
+    return rolled.select(*columns, F.col("status").alias("volume_status"))
 
-# ------------------------------------------------------ micro-batch reports
 
 BATCH_REPORT_DDL = (
     "batch_id bigint, check_order int, check_name string, status string, "
@@ -408,13 +235,13 @@ BATCH_REPORT_DDL = (
 def stream_batch_reports(stream: DataFrame, spec: TableSpec, out_dir: str) -> DataFrame:
     """Run the health suite on every micro-batch and append one report per
     batch (an empty batch gets none); a replayed batch is skipped."""
-    reports = os.path.join(out_dir, "reports")
+    table = BatchTable(stream.sparkSession, os.path.join(out_dir, "batches"), BATCH_REPORT_DDL)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        if committed(batch.sparkSession, _batch_path(reports, batch_id)) or batch.isEmpty():
-            return
-        report = quality_report(batch, spec).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
-        write_partial(report.coalesce(1), reports, batch_id)
+        if not table.has(batch_id) and not batch.isEmpty():
+            report = quality_report(batch, spec).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+            table.add(report.coalesce(1), batch_id)
 
-    run_available(stream, os.path.join(out_dir, "checkpoint"), save)
-    return read_partials(stream.sparkSession, reports, BATCH_REPORT_DDL)
+    writer = stream.writeStream.foreachBatch(save).trigger(availableNow=True)
+    writer.option("checkpointLocation", os.path.join(out_dir, "checkpoint")).start().awaitTermination()
+    return table.read()

@@ -4,19 +4,21 @@ force or their stated error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablehealth import TableSpec, quality_report
-from tablehealth.jobs import ledger, maintenance, streams
-from tablehealth.operators import approx, duplicates, keysearch
+from tablehealth.jobs import ledger, maintenance
+from tablehealth.__main__ import main as command_line
+from tablehealth.operators import approx, columns, duplicates, keysearch, scope
 from tablehealth.plans import history, sinks, specs
-from tablehealth.streaming import checks
+from tablehealth.plans.observed import write_with_checks
 from tests.conftest import data_dir
 
 
@@ -76,8 +78,9 @@ def test_dedup_latest_per_key(spark, lines, scratch):
 
 
 def test_quarantine_every_row_lands_once(spark, lines, scratch):
-    clean, quarantined = duplicates.write_quarantine(lines, ledger.KEYS, os.path.join(scratch, "q"))
-    c, q = spark.read.parquet(clean), spark.read.parquet(quarantined)
+    both = duplicates.write_quarantine(lines, ledger.KEYS, os.path.join(scratch, "q"))
+    assert both.columns == [*lines.columns, "quarantine_reason"]
+    c, q = (spark.read.parquet(os.path.join(scratch, "q", f"lane={lane}")) for lane in ("clean", "quarantine"))
     assert c.count() + q.count() == lines.count()
     assert c.where("quarantine_reason IS NOT NULL").count() == 0
     assert {r[0] for r in q.select("quarantine_reason").distinct().collect()} == {"null_key", "duplicate_key"}
@@ -88,7 +91,7 @@ def test_backfill_resumes(spark, lines, scratch):
     full = history.backfill_health_history(lines, ledger.SPEC).orderBy("as_of").collect()
     first = full[:10]
     spark.createDataFrame(first, history.backfill_health_history(lines, ledger.SPEC).schema).write.parquet(path)
-    out = history.write_backfill(lines, ledger.SPEC, path, dates_per_commit=25)
+    out = history.write_backfill(lines, ledger.SPEC, path)
     assert sorted(out.collect()) == sorted(full)
 
 
@@ -184,96 +187,6 @@ def test_spec_validation(spark):
     assert rows[3].status == "ok" and rows[10].status == "ok"
 
 
-# ----------------------------------------------------------------- streams
-
-
-def _split_source(spark, table, folder, parts=3, arrival=None, ordered_by=None):
-    """Split a table into ``parts`` files. With ``arrival`` (a column giving
-    arrival order), the n-th copy of a key goes to file n, so re-deliveries
-    always land in a later file than their first copy; else split by hash."""
-    df = spark.read.parquet(os.path.join(data_dir(), f"{table}.parquet"))
-    if ordered_by:
-        w = df.withColumn("__part", (F.ntile(parts).over(Window.orderBy(F.col(ordered_by).asc_nulls_first())) - 1).cast("int"))
-    elif arrival:
-        copy = F.row_number().over(Window.partitionBy(df.columns[0]).orderBy(arrival))
-        w = df.withColumn("__part", F.least(copy - 1, F.lit(parts - 1)).cast("int"))
-    else:
-        w = df.withColumn("__part", F.abs(F.hash(*df.columns[:1])) % parts)
-    for p in range(parts):
-        w.where(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(os.path.join(folder, f"part{p}"))
-    return df
-
-
-def _stage(folder, stage, p):
-    src = os.path.join(folder, f"part{p}")
-    for f in os.listdir(src):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(src, f), os.path.join(stage, f"p{p}-{f}"))
-
-
-def test_stream_restart_counts_once(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
-    out = os.path.join(scratch, "monitor")
-    _stage(folder, stage, 0)
-    _stage(folder, stage, 1)
-    checks.stream_duplicate_monitor(
-        checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "event_uid", out
-    ).collect()
-    _stage(folder, stage, 2)
-    final = checks.stream_duplicate_monitor(
-        checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "event_uid", out
-    ).collect()[0]
-    counts = batch.groupBy("event_uid").count().where("count > 1")
-    assert final.duplicate_key_count == counts.count()
-    assert final.rows_in_duplicate_keys == counts.agg(F.sum("count")).collect()[0][0]
-
-
-def test_stream_dedup_across_batches(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
-    # Some re-deliveries land in a later file than their first copy.
-    parts = [spark.read.parquet(os.path.join(folder, f"part{p}")).select("event_uid").distinct() for p in range(3)]
-    assert parts[0].join(parts[1], "event_uid").count() + parts[1].join(parts[2], "event_uid").count() > 0
-    for p in range(3):
-        _stage(folder, stage, p)
-    out = checks.stream_dedup(
-        checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "event_uid", "ingest_ts", os.path.join(scratch, "dd"),
-        copies_share="event_ts",
-    )
-    assert out.count() == batch.select("event_uid").distinct().count() == out.select("event_uid").distinct().count()
-    first = batch.groupBy("event_uid").agg(F.min("ingest_ts").alias("m"))
-    assert out.join(first, "event_uid").where(F.col("m") == F.col("ingest_ts")).count() == out.count()
-
-
-def test_stream_counters_and_density_restart(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder)
-    out_c, out_k = os.path.join(scratch, "c"), os.path.join(scratch, "k")
-    _stage(folder, stage, 0)
-    checks.stream_null_counters(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), out_c)
-    checks.stream_key_density(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "meter_id", out_k)
-    for p in (1, 2):
-        _stage(folder, stage, p)
-    counters = checks.stream_null_counters(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), out_c)
-    rows = {r.column_name: r for r in counters.collect()}
-    assert rows["reading"].row_count == batch.count()
-    assert rows["reading"].null_count == batch.where("reading IS NULL").count()
-    dens = checks.stream_key_density(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), "meter_id", out_k)
-    from tablehealth.operators import density
-
-    assert sorted(map(tuple, dens.collect())) == sorted(map(tuple, density.key_density(batch, ["meter_id"]).collect()))
-
-
-def test_stream_micro_batch_reports(spark):
-    rows = streams.stream_micro_batch_reports(spark, data_dir()).collect()
-    assert rows and {r.batch_id for r in rows} == {0}
-    assert {r.check_name for r in rows} == {"uniqueness", "key_nulls", "completeness", "numeric_range", "key_density"}
-
-
 # ------------------------------------------------------------- plan shape
 
 
@@ -300,7 +213,7 @@ def test_no_python_in_plans(spark):
 
 def test_suite_scans_do_not_grow_with_width(spark):
     narrow = spark.createDataFrame([(i, i % 3) for i in range(100)], "k int, a int")
-    wide = spark.createDataFrame([tuple([i] + [i % 3] * 40) for i in range(100)], "k int, " + ", ".join(f"c{j} int" for j in range(40)))
+    wide = spark.createDataFrame([tuple([i] + [i % 3] * 350) for i in range(100)], "k int, " + ", ".join(f"c{j} int" for j in range(350)))
     from tablehealth.plans.suite import _Suite
 
     def scans(df):
@@ -311,7 +224,7 @@ def test_suite_scans_do_not_grow_with_width(spark):
             joint = joint.unionByName(f)
         return _plan(joint).count("Scan ExistingRDD") + _plan(joint).count("LocalTableScan")
 
-    assert scans(narrow) == scans(wide)
+    assert scans(narrow) == scans(wide) == 3
 
 
 def test_load_sketches_merge(spark, lines):
@@ -323,8 +236,6 @@ def test_load_sketches_merge(spark, lines):
 
 
 def test_observed_write_equals_suite(spark, lines, scratch):
-    from tablehealth.plans.observed import write_with_checks
-
     written = {r.check_name: (r.status, r.details) for r in write_with_checks(lines, os.path.join(scratch, "o"), ledger.SPEC).collect()}
     full = {r.check_name: (r.status, r.details) for r in quality_report(lines, ledger.SPEC).collect()}
     assert set(written) == {"key_nulls", "completeness", "numeric_range"}
@@ -345,28 +256,6 @@ def test_scan_refuses_a_different_schema(spark, lines, scratch):
         scan_table(spark, os.path.join(scratch, "other"), "ledger_lines")
 
 
-def test_stream_load_checks_restart(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "ledger_lines", folder, ordered_by="load_date")
-    out = os.path.join(scratch, "loads")
-    _stage(folder, stage, 0)
-    first = checks.stream_load_checks(
-        checks.read_stream(spark, stage, "ledger_lines", "*.parquet", 1), ("entry_id", "line_no"), "load_date", out
-    ).count()
-    for p in (1, 2):
-        _stage(folder, stage, p)
-    final = checks.stream_load_checks(
-        checks.read_stream(spark, stage, "ledger_lines", "*.parquet", 1), ("entry_id", "line_no"), "load_date", out
-    )
-    rows = {r.load_date: r for r in final.collect()}
-    assert first <= len(rows) == final.count()
-    counts = {r.load_date: r["count"] for r in batch.where("load_date IS NOT NULL").groupBy("load_date").count().collect()}
-    # A load split across the two runs was still open after the first one, so
-    # every load reports its complete count.
-    assert {d: r.row_count for d, r in rows.items()} == counts
-
-
 def test_report_reads_the_table_three_times(spark, lines):
     from tablehealth.plans.suite import _Suite
 
@@ -385,34 +274,6 @@ def test_volume_check_takes_a_top_k(spark):
     assert "TakeOrderedAndProject" in plan and "Sort [" not in plan.split("TakeOrderedAndProject")[1]
 
 
-def test_stream_dedup_and_daily_volume_restart(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder, arrival="ingest_ts")
-    dd, vol = os.path.join(scratch, "dd"), os.path.join(scratch, "vol")
-
-    def source():
-        return checks.read_stream(spark, stage, "meter_events", "*.parquet", 1)
-
-    _stage(folder, stage, 0)
-    checks.stream_dedup(source(), "event_uid", "ingest_ts", dd, copies_share="event_ts").count()
-    checks.stream_daily_event_volume(source(), vol).count()
-    for p in (1, 2):
-        _stage(folder, stage, p)
-    clean = checks.stream_dedup(source(), "event_uid", "ingest_ts", dd, copies_share="event_ts")
-    assert clean.count() == clean.select("event_uid").distinct().count() == batch.select("event_uid").distinct().count()
-    daily = {r.event_date: (r.rows, r.distinct_events, r.late_rows) for r in checks.stream_daily_event_volume(source(), vol).collect()}
-    want = {
-        r.d: (r.rows, r.events, r.late)
-        for r in batch.groupBy(F.to_date("event_ts").alias("d")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("event_uid").alias("events"),
-            F.count_if(F.to_date("ingest_ts") > F.to_date("event_ts")).alias("late"),
-        ).collect()
-    }
-    assert daily == want
-
-
 def test_outputs_never_replace_foreign_folders(spark, lines, scratch):
     foreign = os.path.join(scratch, "not_a_table")
     os.makedirs(foreign)
@@ -424,22 +285,108 @@ def test_outputs_never_replace_foreign_folders(spark, lines, scratch):
     assert open(os.path.join(foreign, "notes.txt")).read() == "kept"
 
 
-def test_closed_days_are_emitted_once(spark, scratch):
-    folder, stage = os.path.join(scratch, "split"), os.path.join(scratch, "stage")
-    os.makedirs(stage)
-    batch = _split_source(spark, "meter_events", folder, parts=2, ordered_by="ingest_ts")
-    out = os.path.join(scratch, "closed")
-
-    def run():
-        return checks.stream_closed_days(checks.read_stream(spark, stage, "meter_events", "*.parquet", 1), out)
-
-    _stage(folder, stage, 0)
-    first = {r.event_date for r in run().collect()}
-    _stage(folder, stage, 1)
-    rows = run().collect()
-    days = [r.event_date for r in rows]
-    assert len(days) == len(set(days)) and first <= set(days)
-    exact = {r.d: r.n for r in batch.groupBy(F.to_date("event_ts").alias("d")).agg(F.countDistinct("event_uid").alias("n")).collect()}
-    latest = batch.agg(F.max("event_ts")).collect()[0][0].date()
-    assert {r.event_date for r in rows} == {d for d in exact if (latest - d).days >= 7}
-    assert all(r.distinct_events == exact[r.event_date] for r in rows if r.event_date not in first)
+def leave_as_stopped(folder, name="part-00000-1-c000.snappy.parquet"):
+    """What a Spark write leaves when it is stopped before it commits (made up for the test)."""
+    os.makedirs(os.path.join(folder, "_temporary", "0"))
+    open(os.path.join(folder, name), "w").close()
+
+
+def test_outputs_are_written_over_those_of_a_stopped_run(spark, lines, scratch):
+    folders = {n: os.path.join(scratch, n) for n in ("export", "dedup", "split", "load", "empty")}
+    for name, folder in folders.items():
+        if name == "empty":
+            os.makedirs(folder)
+        else:
+            leave_as_stopped(folder)
+    report = quality_report(lines, ledger.SPEC)
+    assert sinks.report_json(report, folders["export"], "ledger_lines").count() == 6
+    assert sinks.report_json(report, folders["empty"], "ledger_lines").count() == 6
+    order = ["load_date", "updated_at"]
+    assert duplicates.write_latest_per_key(lines, ledger.KEYS, order, folders["dedup"]).count() > 0
+    assert duplicates.write_quarantine(lines, ledger.KEYS, folders["split"]).count() == lines.count()
+    assert write_with_checks(lines, folders["load"], ledger.SPEC).count() == 3
+
+
+def test_quarantine_without_bad_keys(spark, scratch):
+    df = spark.range(5).withColumnRenamed("id", "k")
+    both = duplicates.write_quarantine(df, ["k"], os.path.join(scratch, "q"))
+    assert both.where("quarantine_reason IS NULL").count() == 5
+
+
+def test_jobs_resume_or_replace_in_the_same_folder(spark, scratch):
+    for job in (maintenance.backfill_health_history, maintenance.spec_driven_health_runs, maintenance.dedup_latest_per_key):
+        out = os.path.join(scratch, job.__name__)
+        first = sorted(map(str, job(spark, data_dir(), out).collect()))
+        assert sorted(map(str, job(spark, data_dir(), out).collect())) == first
+
+
+def test_passing_failures_are_no_results(spark, scratch, monkeypatch):
+    chosen = [s for s in specs.read_specs(spark, data_dir()) if s["spec_id"] == 1]
+
+    def fails(*_):
+        raise RuntimeError("executor lost")  # made up for the test
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(specs, "run_checks", fails)
+        specs.run_specs(spark, data_dir(), scratch, chosen)
+    assert specs.run_specs(spark, data_dir(), scratch, chosen).count() == 6
+
+
+def test_statuses_merged_at_the_same_time_all_stay(spark, scratch):
+    stamp = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    report = quality_report(spark.range(5), TableSpec(keys=("id",)), stamp)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: sinks.upsert_status(report, scratch, f"t{i}", "a"), range(4)))
+    assert sinks.read_status(spark, scratch).select("table_name").distinct().count() == 4
+    again = sinks.upsert_status(report, scratch, "t0", "z")
+    assert {r.run_id for r in again.collect()} == {"a"}
+
+
+def test_history_over_raw_timestamps(spark):
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i % 40, start + dt.timedelta(minutes=7 * (i // 2))) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, at timestamp_ntz")
+    found = history.backfill_health_history(df, TableSpec(keys=("k",), update_column="at")).collect()
+    assert len(found) == 150
+    for r in found:
+        keys = [k for k, at in rows if at <= r.as_of]
+        assert (r.rows_to_date, r.duplicate_key_count) == (len(keys), sum(keys.count(k) > 1 for k in set(keys)))
+
+
+def test_scope_values_take_the_type_of_the_column(spark):
+    df = spark.createDataFrame([("3", 2), ("03", 3), ("x", 4)], "code string, n int")
+    assert [r.n for r in scope.scope_value(df, "code", 3).collect()] == [2]
+    assert [r.n for r in scope.scope_list(df, "n", ["3", 4]).collect()] == [3, 4]
+    assert scope.scope_value(df, "n", 2.5).count() == 0
+
+
+def test_update_column_resolves_once(spark):
+    df = spark.createDataFrame([(i, i // 2) for i in range(20)], "Id int, Day int")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        report = quality_report(df, TableSpec(keys=("id",), update_column="day", case_sensitive=False)).collect()
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert {r.status for r in report} == {"Passed"}
+
+
+def test_dotted_group_columns(spark):
+    df = spark.createDataFrame([(1, 2, None), (1, 3, 4)], "`a.b` int, k int, v int")
+    assert columns.completeness_by(df, ["k"], "a.b").collect()[0].null_count == 1
+    assert columns.numeric_range_by(df, ["k"], "a.b").count() == 1
+
+
+def test_sketches_count_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), (None,)], "t string")
+    assert round(approx.approx_key_density(df, ["t"]).collect()[0].approx_distinct) == 2
+
+
+def test_command_line_on_a_catalog_table(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS command_line_test")
+    spark.range(20).selectExpr("id", "id % 4 AS part").write.mode("overwrite").saveAsTable("command_line_test.numbers")
+    out = os.path.join(scratch, "out")
+    args = ["--table", "command_line_test.numbers", "--keys", "id", "--scope", "part=1", "--scope", "part=2", "--output", out]
+    assert command_line(args) == 0
+    rows = {r.check_name: r for r in sinks.read_report_json(spark, out).collect()}
+    assert rows["uniqueness"].status == "Passed"
+    assert json.loads(rows["completeness"].details)["row_count"] == 10
