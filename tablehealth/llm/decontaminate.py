@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
-from tablehealth.llm.textarrays import TextBlock, mix, text_blocks
+from tablehealth.llm.textarrays import TextBlock, bound_batches, mix, text_blocks
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -181,6 +181,7 @@ def find_passages(
 ) -> DataFrame:
     """``docs`` with a column ``passages``: an array of item_id, start, end and
     edits of every benchmark item that the text holds."""
+    bound_batches(docs.sparkSession)
     kind = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
     def search(index: PassageIndex):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehealth.llm.sums import partition_sums
-from tablehealth.llm.textarrays import struct_array, text_blocks
+from tablehealth.llm.textarrays import bound_batches, struct_array, text_blocks
 
 SAMPLE_PER_LANGUAGE = 1000
 LANDMARKS_PER_LANGUAGE = 32
@@ -79,6 +79,7 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Learn from rows of ``labelled`` whose text and language are filled."""
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     order = Window.partitionBy("language").orderBy("draw", "id")
     chosen = (
@@ -133,6 +134,7 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``language``: ``lang_pred`` and ``score``
     (0 to 1, from the ridge regression of the winning language)."""
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:

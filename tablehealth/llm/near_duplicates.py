@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
 from tablehealth.llm.selection import sent_if_small
-from tablehealth.llm.textarrays import TextBlock, mix, struct_array, text_blocks, window_hashes
+from tablehealth.llm.textarrays import TextBlock, bound_batches, mix, struct_array, text_blocks, window_hashes
 from tablehealth.operators.components import connected_components
 from tablehealth.sources.tables import shared_dir
 
@@ -226,6 +226,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """The class of every text: id, ``class_id`` (the smallest id of the class)
     and ``n_links``, the number of other texts it was found similar to."""
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("text"))
     rows = rows.where("id is not null")
     sketches = _sketches(rows).checkpoint()

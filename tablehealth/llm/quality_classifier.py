@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tablehealth.llm.quality_rules import SYMBOLS, TOKEN_KIND, measures
 from tablehealth.llm.sums import partition_sums
-from tablehealth.llm.textarrays import TextBlock, span_sums, text_blocks
+from tablehealth.llm.textarrays import TextBlock, bound_batches, span_sums, text_blocks
 from tablehealth.sources.tables import shared_dir
 
 FEATURES = 256
@@ -116,6 +116,7 @@ def quality_scores(
     """The id of each row of ``docs`` with its ``quality_score``, the calibrated
     probability that the label is 1, learnt from the ids in ``labels``."""
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column), text_statistics(F.col(text)).alias("statistics")).checkpoint()
     marks = (
         labels.where(F.col(label).isNotNull())

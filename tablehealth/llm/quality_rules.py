@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablehealth.llm.textarrays import (
     SPACE,
     TextBlock,
+    bound_batches,
     mix,
     repeated,
     span_sums,
@@ -105,6 +106,7 @@ def ngram_buckets(block: TextBlock, buckets: int = BUCKETS) -> tuple[np.ndarray,
 def ngram_counts(docs: DataFrame, text: str, trusted: str, buckets: int = BUCKETS) -> DataFrame:
     """Occurrences of each n-gram bucket in all texts and in the trusted ones.
     Columns: bucket, n_all, n_trusted. Each task sends one row per bucket."""
+    bound_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, buckets), np.int64)
@@ -140,6 +142,7 @@ def log_ratios(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
 def judge(docs: DataFrame, text: str, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with a struct column ``verdict``: the measures of each text,
     its score, ``base_failed`` and ``kept``."""
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf(MEASURES + ", score double, base_failed boolean, kept boolean")
     def verdict(texts: pa.Array) -> pa.Array:

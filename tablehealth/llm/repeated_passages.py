@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
-from tablehealth.llm.textarrays import TextBlock, struct_array, text_blocks, window_hashes
+from tablehealth.llm.textarrays import TextBlock, bound_batches, struct_array, text_blocks, window_hashes
 from tablehealth.sources.tables import shared_dir
 
 MIN_WORDS = 50
@@ -210,6 +210,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """The passages of each text that another text repeats: id, ``first_word``
     and ``end_word`` (exclusive), counted in words from 0."""
     shared_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("text"))
     texts = texts.where("id is not null")
     suffixes = _suffixes(texts)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
+from tablehealth.llm.textarrays import bound_batches
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -98,6 +99,7 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
 def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``docs`` with a column ``secrets``: an array of kind, start and end of
     every secret of the text, by start and then in the order of ``KINDS``."""
+    bound_batches(docs.sparkSession)
     pattern = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
@@ -120,6 +122,7 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]", allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; overlapping
     spans become one mark, everything else stays as it was."""
+    bound_batches(docs.sparkSession)
     pattern = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
 
     def clean(value: str, harmless: re.Pattern) -> str:

@@ -13,10 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 500_000
 BLOCK_TEXTS = 512
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "4m"
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C55
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -27,6 +31,13 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of a few megabytes instead of
+    ten thousand rows, however long the texts. A limit that the session has set stays."""
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every bit."""
     h = (h ^ (h >> _U(30))) * _U(0xBF58476D1CE4E5B9)
