@@ -14,6 +14,7 @@ always backtick-quoted and labels passed as string literals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -461,3 +462,50 @@ def column_profile(df: DataFrame) -> DataFrame:
     return out.orderBy("__pos").select(
         "column_name", "data_type", "null_count", "distinct_values", "min_text", "max_text"
     )
+
+
+def column_profile_by(df: DataFrame, group_by: str) -> DataFrame:
+    """The profile of every other column within each value of ``group_by``.
+
+    Columns: the group column, column_name, row_count, null_count, null_pct,
+    distinct_values (NULL counting as one), min_text and max_text as in
+    ``column_profile``, and is_dropped: the column is NULL throughout the group
+    but not throughout the table.
+    """
+    name = resolve_column(df, group_by).top_level
+    g = quote(name)
+    fields = [f for f in df.schema.fields if f.name != name]
+    aggs, structs = [ROWS_SQL], []
+    distinct = []
+    for i, f in enumerate(fields):
+        c = quote(f.name)
+        aggs += [
+            f"count({c}) AS __pc{i}",
+            f"{_extreme_sql(c, f.dataType, 'min')} AS __plo{i}",
+            f"{_extreme_sql(c, f.dataType, 'max')} AS __phi{i}",
+        ]
+        cells = [("column_name", sql_str(f.name)), ("filled", f"__pc{i}"), ("min_text", f"__plo{i}"), ("max_text", f"__phi{i}")]
+        structs.append(struct_sql(cells))
+        values = df.select(F.col(g).alias("__g"), F.col(c).alias("__v")).distinct()
+        distinct.append(values.groupBy("__g").agg(F.count("*").alias("distinct_values")).withColumn("__name", F.lit(f.name)))
+    groups = df.groupBy(F.col(g).alias("__g")).agg(*[F.expr(a) for a in aggs])
+    flat = groups.selectExpr("__g", ROWS, f"inline(array({', '.join(structs)}))")
+    counts = reduce(DataFrame.unionByName, distinct).withColumnRenamed("__g", "__h")
+    filled = df.selectExpr(*[f"count({quote(f.name)}) AS __pc{i}" for i, f in enumerate(fields)])
+    totals = [struct_sql([("__all", sql_str(f.name)), ("__filled", f"__pc{i}")]) for i, f in enumerate(fields)]
+    anywhere = _inline(filled, [], totals)
+    joined = flat.join(
+        counts, flat["__g"].eqNullSafe(counts["__h"]) & (flat["column_name"] == counts["__name"])
+    ).join(anywhere, F.col("column_name") == F.col("__all"))
+    nulls = F.col(ROWS) - F.col("filled")
+    return joined.select(
+        F.col("__g").alias(name),
+        "column_name",
+        F.col(ROWS).alias("row_count"),
+        nulls.alias("null_count"),
+        (nulls * 100.0 / F.col(ROWS)).alias("null_pct"),
+        "distinct_values",
+        "min_text",
+        "max_text",
+        ((F.col("filled") == 0) & (F.col("__filled") > 0)).alias("is_dropped"),
+    )

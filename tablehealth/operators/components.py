@@ -9,7 +9,7 @@ checkpoints in the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablehealth.sources.tables import shared_dir
@@ -43,3 +43,19 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         labels = after.select("node", "component")
         if after.where("component <> before").isEmpty():
             return labels
+
+
+def linked_groups(df: DataFrame, member: str, link: Column) -> DataFrame:
+    """Members connected through shared values of ``link``, in chains of any
+    length. Each value links its members to the least one of them, so a value
+    that very many share makes no more links than it has members. Columns: the
+    member, group_id (the least member of the group), group_size."""
+    shared = df.select(F.col(member).alias("member"), link.alias("link")).where("link IS NOT NULL AND member IS NOT NULL")
+    shared = shared.distinct()
+    least = shared.groupBy("link").agg(F.min("member").alias("least"), F.count("*").alias("n")).where("n > 1")
+    links = shared.join(least, "link").where("member <> least").select("member", "least")
+    groups = connected_components(links, "member", "least")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias(member), F.col("component").alias("group_id"), "group_size"
+    )

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablehealth import EmptyScopeError, TableSpec, quality_report
-from tablehealth.operators import columns, density, scope, uniqueness, volume
+from tablehealth.operators import columns, components, dependencies, density, scope, uniqueness, volume
 
 D = dt.date
 
@@ -385,3 +385,22 @@ def test_standalone_column_checks_batch_for_wide_tables(spark, tiny, monkeypatch
     whole = run()
     monkeypatch.setattr(columns, "FLAT_BATCH", 2)
     assert run() == whole
+
+
+def test_column_dependencies_match_brute_force(spark):
+    rows = [("a", 1, float("nan")), ("a", 1, float("nan")), ("a", 2, 0.0), ("b", 3, None), (None, 3, -0.0), (None, 3, None)]
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, "x string, y int, z double")).collect()
+    assert len(found) == 6
+    plain = [tuple("nan" if v != v else v for v in r) for r in rows]
+    for r in found:
+        a, b = "xyz".index(r.determinant), "xyz".index(r.dependent)
+        partners = {v: [q[b] for q in plain if q[a] == v] for v in {q[a] for q in plain}}
+        assert r.breaking_values == sum(len(set(p)) > 1 for p in partners.values())
+        assert r.exception_rows == sum(len(p) - max(map(p.count, p)) for p in partners.values())
+        assert r.holds == (r.exception_rows == 0)
+
+
+def test_long_chains_form_one_component(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, None)], "a int, b int")
+    found = {r.node: r.component for r in components.connected_components(links, "a", "b").collect()}
+    assert found == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}

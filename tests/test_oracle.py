@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from tablehealth.jobs import ledger, maintenance, streams, warehouse
+from tablehealth.jobs import audits, ledger, maintenance, streams, warehouse
 from tablehealth.oracle import ORACLE_SQL
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = (ledger, warehouse, maintenance, streams)
+MODULES = (audits, ledger, warehouse, maintenance, streams)
 
 
 def job(name: str):
