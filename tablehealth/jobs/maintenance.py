@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablehealth.jobs.ledger import KEYS, SCOPE_COLUMN, SPEC, TABLE, UPDATE, ledger
 from tablehealth.operators import approx, duplicates, keysearch, seasonal
-from tablehealth.plans import history, observed, sinks, specs
+from tablehealth.plans import history, observed, publish, sinks, specs
 from tablehealth.plans.suite import quality_report
 from tablehealth.sources.tables import run_dir
 from tablehealth.spec import TableSpec
@@ -130,3 +130,9 @@ def observed_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None
     range checks from the write itself, without a second scan."""
     path = os.path.join(run_dir(spark, "observed_ledger_load", out_dir), "ledger_lines")
     return observed.write_with_checks(ledger(spark, data_dir), path, SPEC)
+
+
+def audited_load_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit each ledger load and publish the sound rows of those that did not shrink."""
+    path = run_dir(spark, "audited_load_publish", out_dir)
+    return publish.publish_loads(ledger(spark, data_dir), KEYS, UPDATE, path)

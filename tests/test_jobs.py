@@ -382,11 +382,27 @@ def test_sketches_count_empty_text(spark):
 
 
 def test_command_line_on_a_catalog_table(spark, scratch):
-    spark.sql("CREATE DATABASE IF NOT EXISTS command_line_test")
-    spark.range(20).selectExpr("id", "id % 4 AS part").write.mode("overwrite").saveAsTable("command_line_test.numbers")
+    spark.sql(f"CREATE DATABASE command_line_test LOCATION '{scratch}/schema'")
+    spark.range(20).selectExpr("id", "id % 4 AS part").write.saveAsTable("command_line_test.numbers")
     out = os.path.join(scratch, "out")
     args = ["--table", "command_line_test.numbers", "--keys", "id", "--scope", "part=1", "--scope", "part=2", "--output", out]
     assert command_line(args) == 0
     rows = {r.check_name: r for r in sinks.read_report_json(spark, out).collect()}
     assert rows["uniqueness"].status == "Passed"
     assert json.loads(rows["completeness"].details)["row_count"] == 10
+
+
+def test_published_loads_account_for_every_row(spark, lines, scratch):
+    report = maintenance.audited_load_publish(spark, data_dir(), scratch).collect()
+    folder = os.path.join(scratch, f"through={max(r.load_date for r in report)}")
+    published, rejected, held = (spark.read.parquet(os.path.join(folder, n)) for n in ("published", "rejected", "held"))
+    passed = [r for r in report if r.status == "published"]
+    assert published.count() == published.select(*ledger.KEYS).distinct().count() == sum(r.new_keys for r in passed)
+    assert held.count() == sum(r.row_count for r in report if r.status == "held")
+    reasons = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert reasons.get("null_key", 0) == sum(r.null_key_rows for r in passed)
+    assert reasons.get("conflicting", 0) == sum(r.conflicting_rows for r in passed)
+    assert reasons.get("no_load", 0) == lines.where("load_date IS NULL").count()
+    files = sorted(published.inputFiles())
+    assert sorted(map(str, maintenance.audited_load_publish(spark, data_dir(), scratch).collect())) == sorted(map(str, report))
+    assert sorted(spark.read.parquet(os.path.join(folder, "published")).inputFiles()) == files
