@@ -4,7 +4,9 @@ checks."""
 
 from __future__ import annotations
 
+import itertools
 import json
+import random
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -13,6 +15,7 @@ from hypothesis import strategies as st
 from tablehealth import TableSpec, quality_report
 from tablehealth.jobs import ledger
 from tablehealth.operators import columns, density, uniqueness, volume
+from tablehealth.operators.keysearch import minimal_unique_keys
 from tests.conftest import data_dir
 
 KEY = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "A", " a"]))
@@ -120,3 +123,20 @@ def test_minimal_keys_brute_force(spark, rows):
     ]
     minimal = {",".join("abcd"[i] for i in s) for s in qualifying if not any(set(q) < set(s) for q in qualifying)}
     assert got == minimal
+
+
+def test_minimal_keys_of_random_tables_match_brute_force(spark):
+    for seed in range(6):
+        draw = random.Random(seed)
+        rows = [tuple(draw.choice([None, *range(n)]) for n in (4, 12, 40, 200)) for _ in range(60)]
+        df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+        found = {r.key_columns for r in minimal_unique_keys(df, list("abcd"), 3).collect()}
+        different = set(rows)
+        keys = [
+            set(s)
+            for n in (1, 2, 3)
+            for s in itertools.combinations(range(4), n)
+            if len({tuple(r[i] for i in s) for r in different}) == len(different)
+        ]
+        minimal = [k for k in keys if not any(q < k for q in keys)]
+        assert found == {",".join("abcd"[i] for i in sorted(k)) for k in minimal}
