@@ -362,29 +362,20 @@ def test_names_follow_the_session_case_rule(spark, tiny):
     assert report(tiny, TableSpec(keys=("K1", "k2"), case_sensitive=False))["uniqueness"].status == "Failed"
 
 
-def test_batched_flat_checks_equal_unbatched(spark, tiny, monkeypatch):
-    from tablehealth.plans import suite
-
-    whole = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
-    monkeypatch.setattr(suite, "FLAT_BATCH", 2)
-    batched = {n: (r.status, r.details) for n, r in report(tiny, TINY_SPEC).items()}
-    assert batched == whole
-    no_keys = {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
-    monkeypatch.setattr(suite, "FLAT_BATCH", 100)
-    assert no_keys == {n: (r.status, r.details) for n, r in report(tiny, TableSpec(keys=())).items()}
-
-
-def test_standalone_column_checks_batch_for_wide_tables(spark, tiny, monkeypatch):
-    def run():
-        return (
-            sorted(map(tuple, columns.completeness_check(tiny, ["k1"]).collect())),
-            sorted(map(tuple, columns.numeric_range(tiny, ["k1"]).collect())),
-            sorted(map(tuple, columns.column_null_profile(tiny, ["k1"]).collect())),
-        )
-
-    whole = run()
-    monkeypatch.setattr(columns, "FLAT_BATCH", 2)
-    assert run() == whole
+def test_wide_tables_get_exact_values_for_every_column(spark):
+    width = 350
+    rows = [tuple([i] + [None if (i + j) % 10 == 0 and j % 2 else i * j for j in range(width)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, " + ", ".join(f"c{j} int" for j in range(width)))
+    cells = {f"c{j}": [r[j + 1] for r in rows] for j in range(width)}
+    nulls = {c: v.count(None) for c, v in cells.items()}
+    spans = {c: (min(x for x in v if x is not None), max(x for x in v if x is not None)) for c, v in cells.items()}
+
+    assert {r.column_name: r.null_count for r in columns.completeness_check(df, ["k"]).collect()} == nulls
+    assert {r.column_name: r.null_count for r in columns.column_null_profile(df, ["k"]).collect()} == nulls | {"k": 0}
+    assert {r.column_name: (r.min_value, r.max_value) for r in columns.numeric_range(df, ["k"]).collect()} == spans
+    found = {r.check_name: json.loads(r.details)["columns"] for r in quality_report(df, TableSpec(keys=("k",))).collect()[2:4]}
+    assert {c["column_name"]: c["null_count"] for c in found["completeness"]} == nulls
+    assert {c["column_name"]: (c["min_value"], c["max_value"]) for c in found["numeric_range"]} == spans
 
 
 def test_column_dependencies_match_brute_force(spark):

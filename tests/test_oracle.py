@@ -10,7 +10,7 @@ from tablehealth.oracle import ORACLE_SQL
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_dir
 
-MODULES = (audits, ledger, warehouse, maintenance, streams)
+MODULES = (ledger, warehouse, maintenance, streams, audits)
 
 
 def job(name: str):
