@@ -17,6 +17,11 @@ the id, another split for each hash function, so no task holds the whole group,
 and its texts are linked through the group's most central text and their
 neighbours instead of all pairs.
 
+Texts built on a common template share samples although most of them are not
+similar. Where the texts of a sample end up in several classes, the pairs not yet
+compared are searched by what is rare in them: two similar texts always share one
+of the few shingles that are the rarest of each. No pair is lost in this step.
+
 Defined results: texts of fewer than five words are a single shingle, the whole
 text; NULL and empty texts have no words and are copies of each other. Rows
 without an id are left out. Other columns are not read.
@@ -45,6 +50,12 @@ SIMILARITY = 0.8
 SAMPLES = 16
 SAMPLE_SIZE = 4
 GROUP_TEXTS = 5_000
+#: The least part of the shingles of two similar texts, counted together, that is aligned in each.
+ALIGNED = SIMILARITY / (1 + SIMILARITY)
+#: Shingles are counted by a part of their hash. Which are taken for rare changes
+#: the number of pairs to compare, not the result.
+COUNTERS = 1 << 20
+PAIRS_AT_ONCE = 1_000_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 
@@ -115,7 +126,7 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
     increasing run of matching positions. A pair that reaches the limit leaves
     few shingles unmatched, which bounds how far its matches are off the diagonal.
     """
-    needed = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
+    needed = ALIGNED * (len(a) + len(b))
     order = np.argsort(b)
     slot = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
     at = order[slot]
@@ -183,19 +194,124 @@ def _neighbour_links(members: DataFrame) -> DataFrame:
     return ordered.select("sample", "part", "id").mapInArrow(link, "a bigint, b bigint").distinct()
 
 
-def _candidate_links(sketches: DataFrame) -> DataFrame:
-    """Pairs of texts to compare, from the samples of all different texts."""
+def _members(sketches: DataFrame) -> DataFrame:
+    """The texts of every sample that several texts share: sample, id and the number of texts."""
     samples = sketches.select("id", F.posexplode("samples").alias("at", "value")).select(
         "id", F.xxhash64("at", "value").alias("sample")
     )
     shared = samples.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1")
-    members = samples.join(shared, "sample").checkpoint()
+    return samples.join(shared, "sample")
+
+
+def _candidate_links(members: DataFrame) -> DataFrame:
+    """Pairs of texts to compare, from the samples they share."""
     central = members.groupBy("id").agg(F.sum("n").alias("centrality"))
     parts = F.ceil(F.col("n") / GROUP_TEXTS)
     part = F.pmod(F.xxhash64("sample", "id"), parts).cast("bigint")
     return _neighbour_links(members.join(central, "id").select("sample", part.alias("part"), "centrality", "id"))
 
 
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts, with their class so far, of every sample whose texts are in
+    several classes. Up to three texts have all been compared with each other."""
+    known = classes.select(F.col("node").alias("id"), "component")
+    texts = members.where("n > 3").join(known, "id", "left")
+    texts = texts.select("sample", "id", F.coalesce("component", "id").alias("class"))
+    mixed = texts.groupBy("sample").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return texts.join(mixed.select("sample"), "sample").select("id", "class").distinct()
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall on each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column(0)):
+                at = (labelled_shingles(block)[0] % np.uint64(COUNTERS)).astype(np.int64)
+                total += np.bincount(at, minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = sums.toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def rarest_shingles(block: TextBlock, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of each text, rarest first, as far as the first one shared
+    with a similar text can be: text, shingle, the text's number of shingles and
+    how many of them are left from this one on."""
+    shingles, bounds = labelled_shingles(block)
+    text = np.repeat(np.arange(block.size), np.diff(bounds))
+    n = counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+    order = np.lexsort((shingles, n, text))
+    size = np.diff(bounds)[text]
+    left = size - (np.arange(len(text)) - bounds[text])
+    kept = (left >= SIMILARITY * size - 1e-6) & (n[order] > 1)
+    return text[kept], shingles[order][kept], size[kept], left[kept]
+
+
+def _rare_pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Pairs of different classes that share a shingle and have enough shingles
+    left from it on to be similar. ``table`` is sorted by shingle and size."""
+    names = ("shingle", "size", "left", "id", "class")
+    shingle, size, left, ids, classes = (table.column(n).to_numpy() for n in names)
+    group = np.cumsum(np.append(True, shingle[1:] != shingle[:-1])) << 32
+    largest = np.floor(left / ALIGNED - size + 1e-6).astype(np.int64)
+    first = np.searchsorted(group + size, group + np.ceil(SIMILARITY * size - 1e-6).astype(np.int64))
+    last = np.minimum(np.arange(len(size)), np.searchsorted(group + size, group + largest, "right"))
+    ends = np.cumsum(np.maximum(last - first, 0))
+    done = 0
+    while done < len(size):
+        before = ends[done - 1] if done else 0
+        stop = max(done + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE, "right")))
+        lengths = np.diff(ends[done:stop], prepend=before)
+        longer = np.repeat(np.arange(done, stop), lengths)
+        shorter = first[longer] + np.arange(len(longer)) - np.repeat(ends[done:stop] - lengths - before, lengths)
+        fits = (largest[shorter] >= size[longer]) & (classes[shorter] != classes[longer])
+        a, b = ids[shorter[fits]], ids[longer[fits]]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        done = stop
+
+
+def _rare_links(texts: DataFrame) -> DataFrame:
+    """All pairs of different classes that may be similar; ``texts`` has id, class and text."""
+    counts = _shingle_counts(texts)
+
+    @F.arrow_udf("array<struct<shingle: bigint, size: int, left: int>>")
+    def rarest(column: pa.Array) -> pa.Array:
+        parts = []
+        for block in text_blocks(column):
+            text, shingles, size, left = rarest_shingles(block, counts)
+            offsets = np.searchsorted(text, np.arange(block.size + 1)).astype(np.int32)
+            columns = {"shingle": shingles.view(np.int64), "size": size.astype(np.int32), "left": left.astype(np.int32)}
+            parts.append(pa.ListArray.from_arrays(offsets, struct_array(columns)))
+        return pa.concat_arrays(parts)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle = batch.column(0).to_numpy()
+            if group and group[-1].column(0)[-1].as_py() != shingle[-1]:
+                start = int(np.argmax(shingle == shingle[-1]))
+                yield from _rare_pairs(pa.Table.from_batches([*group, batch.slice(0, start)]))
+                group = [batch.slice(start)]
+            else:
+                group.append(batch)
+        if group:
+            yield from _rare_pairs(pa.Table.from_batches(group))
+
+    rare = texts.select("id", "class", F.inline(rarest("text"))).select("shingle", "size", "left", "id", "class")
+    ordered = rare.repartition("shingle").sortWithinPartitions("shingle", "size")
+    return ordered.mapInArrow(pair, "a bigint, b bigint").distinct()
+
+
 def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
     """The links whose texts are similar enough; ``texts`` has id and text."""
 
@@ -232,9 +348,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     sketches = _sketches(rows).checkpoint()
     same = ["word_hash", "word_hash_2"]
     different = sketches.groupBy(*same).agg(F.min("id").alias("id"))
-    links = _candidate_links(sketches.join(different, ["id", *same]).select("id", "samples")).checkpoint()
-    similar = _verified(links, rows).checkpoint()
+    members = _members(sketches.join(different, ["id", *same]).select("id", "samples")).checkpoint()
+    similar = _verified(_candidate_links(members).checkpoint(), rows).checkpoint()
     classes = connected_components(similar, "a", "b")
+    unsettled = sent_if_small(_unsettled(members, classes))
+    if not unsettled.isEmpty():
+        links = _rare_links(rows.join(unsettled, "id")).checkpoint()
+        similar = similar.unionByName(_verified(links, rows)).checkpoint()
+        classes = connected_components(similar, "a", "b")
     degrees = similar.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     found = (
         different.withColumnRenamed("id", "node")

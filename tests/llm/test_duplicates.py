@@ -41,6 +41,27 @@ def test_a_large_group_is_split_and_still_one_class(spark, monkeypatch):
     assert set(classes(documents(spark, texts)).values()) == {1}
 
 
+def test_similar_texts_on_a_common_template_equal_brute_force(spark):
+    template = sentence("template", 340)
+    texts = {}
+    for i in range(300):
+        own = sentence(f"own{i}", 60).split()
+        if i % 3 == 1:
+            own[:20] = texts[i - 1].split()[340:360]
+        texts[i] = " ".join([template, *own])
+    sequences = {}
+    for i, text in texts.items():
+        words = text.split()
+        sequences[i] = np.array([hash(tuple(words[j : j + 5])) for j in range(len(words) - 4)])
+    expected = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if near_duplicates.alignment_similarity(sequences[j], sequences[i]):
+                expected = {k: expected[j] if c == expected[i] else c for k, c in expected.items()}
+    assert len(set(expected.values())) == 200
+    assert classes(documents(spark, texts)) == expected
+
+
 def test_alignment_respects_the_order():
     a = np.arange(1, 101, dtype=np.uint32)
     assert near_duplicates.alignment_similarity(a, a) == 1
