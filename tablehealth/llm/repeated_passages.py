@@ -1,16 +1,14 @@
-"""Passages that several texts share, by a sparse suffix array.
+"""Passages that several texts share, by hashes of all their windows.
 
-Only some suffixes of each text are kept: those that start where the hash of the
-next words is the least among its neighbours. The choice depends on nothing but
-these words, so texts that share a passage of ``MIN_WORDS`` words keep a suffix
-at the same place of it. Suffixes are sorted by their words and compared with the
-nearest suffix of another text before and after them; a match extends to the left
-and right of the suffix. Matches of at least ``MIN_WORDS`` words are reported, and
-overlapping ones of a text are joined.
+A passage counts from ``MIN_WORDS`` words, so it consists of windows of that many
+words which another text has too. To compare few windows, a first, light pass
+selects some heads of each text: runs of words whose hash is the least among their
+neighbours. The choice depends on nothing but these words, so texts that share a
+window select the same head in it. Only windows around a head that another text
+has as well are compared. Overlapping windows of a text are joined.
 
-Words are compared by hashes. A first, light pass finds the suffixes whose next
-words occur in another text at all; only those travel with their surroundings.
-Suffixes that very many texts share are sorted in groups of bounded size.
+Windows are compared by their hashes, which are counted before they are shuffled:
+a passage that very many texts share takes no more work than others.
 
 Defined results: texts below ``MIN_WORDS`` words, NULL and empty texts have no
 passage. Repetitions within one text don't count; rows with the same id are one
@@ -19,8 +17,6 @@ text. Rows without an id, and columns other than id and text, are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -31,11 +27,10 @@ from tablehealth.llm.textarrays import TextBlock, bound_batches, struct_array, t
 from tablehealth.sources.tables import shared_dir
 
 MIN_WORDS = 50
-#: Words whose hash selects a suffix and that a match must share, and the number
-#: of neighbouring places of which one is selected: together MIN_WORDS.
+#: Words of a head, and the number of neighbouring places of which one is
+#: selected: together they span MIN_WORDS.
 HEAD_WORDS = 26
 SPACING = MIN_WORDS - HEAD_WORDS + 1
-GROUP_SUFFIXES = 5_000
 #: Up to this many places go to every task; more are joined by a shuffle.
 BROADCAST_PLACES = 4_000_000
 
@@ -54,8 +49,8 @@ def _spread(values: np.ndarray, width: int, pick: np.ufunc, before: bool) -> np.
     return out
 
 
-def selected_suffixes(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word (counted within its text) and head hash of the selected suffixes."""
+def selected_heads(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word (counted within its text) and head hash of the selected heads."""
     _, _, firsts = block.words()
     hashes, at = window_hashes(block.word_hashes(), firsts, HEAD_WORDS)
     text = np.searchsorted(firsts, at, "right") - 1
@@ -74,134 +69,60 @@ def _lists(owner: np.ndarray, size: int, columns: dict[str, np.ndarray]) -> pa.L
     return pa.ListArray.from_arrays(offsets, struct_array(columns))
 
 
-def _suffixes(texts: DataFrame) -> DataFrame:
-    """Id, place and head hash of the selected suffixes of all texts."""
+def _heads(texts: DataFrame) -> DataFrame:
+    """Id, place and hash of the selected heads of all texts."""
 
     @F.arrow_udf("array<struct<place: int, head: bigint>>")
-    def suffixes(column: pa.Array) -> pa.Array:
+    def heads(column: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(column):
-            text, place, head = selected_suffixes(block)
+            text, place, head = selected_heads(block)
             columns = {"place": place.astype(np.int32), "head": head.view(np.int64)}
             parts.append(_lists(text, block.size, columns))
         return pa.concat_arrays(parts)
 
-    return texts.select("id", F.inline(suffixes("text")))
+    return texts.select("id", F.inline(heads("text")))
 
 
-def _surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The shared suffixes with hashes of the words around them. ``after`` has
-    the words behind the head, ``before`` those ahead of the suffix, nearest first."""
-    reach = SPACING - 1
+def _windows(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Id, first word and hash of every window that holds one of the given heads."""
 
-    @F.arrow_udf("array<struct<place: int, parts: int, head: bigint, after: binary, before: binary>>")
-    def surroundings(column: pa.Array, wanted: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<first: int, window: bigint>>")
+    def windows(column: pa.Array, wanted: pa.Array) -> pa.Array:
         parts, done = [], 0
         for block in text_blocks(column):
             mine = wanted.slice(done, block.size)
             done += block.size
             _, _, firsts = block.words()
-            hashes = block.word_hashes()
-            words = np.concatenate([np.zeros(reach + 1), hashes >> np.uint64(33), np.zeros(reach + 1)]).astype(">u4")
-            heads, at = window_hashes(hashes, firsts, HEAD_WORDS)
-            values = mine.flatten()
+            hashes, at = window_hashes(block.word_hashes(), firsts, MIN_WORDS)
             text = np.repeat(np.arange(block.size), mine.value_lengths().to_numpy())
-            place = values.field("place").to_numpy()
-            first = firsts[text] + place
-            slot = np.minimum(np.searchsorted(at, first), max(len(at) - 1, 0))
-            real = (first + HEAD_WORDS <= firsts[text + 1]) if len(at) else np.zeros(len(first), bool)
-            text, place, first, slot = text[real], place[real], first[real], slot[real]
-            offsets = np.arange(reach)
-            behind = first[:, None] + HEAD_WORDS + offsets
-            ahead = first[:, None] - 1 - offsets
-            after = np.where(behind < firsts[text + 1][:, None], words[np.minimum(behind, len(hashes)) + reach + 1], 0)
-            before = np.where(ahead >= firsts[text][:, None], words[ahead + reach + 1], 0)
-            columns = {
-                "place": place.astype(np.int32),
-                "parts": values.field("parts").to_numpy()[real],
-                "head": heads[slot].view(np.int64),
-                "after": _rows(after),
-                "before": _rows(before),
-            }
+            head = firsts[text] + mine.flatten().to_numpy()
+            real = head + HEAD_WORDS <= firsts[text + 1]
+            text, head = text[real], head[real]
+            change = np.zeros(firsts[-1] + 1, np.int64)
+            np.add.at(change, np.maximum(head - SPACING + 1, firsts[text]), 1)
+            np.add.at(change, head + 1, -1)
+            near = np.cumsum(change)[at] > 0
+            at, hashes = at[near], hashes[near]
+            text = np.searchsorted(firsts, at, "right") - 1
+            columns = {"first": (at - firsts[text]).astype(np.int32), "window": hashes.view(np.int64)}
             parts.append(_lists(text, block.size, columns))
         return pa.concat_arrays(parts)
 
-    return texts.join(places, "id").select("id", F.inline(surroundings("text", "places")))
-
-
-def _rows(words: np.ndarray) -> pa.Array:
-    """Each row of a matrix of word hashes as one binary value that sorts like the row."""
-    width = 4 * words.shape[1]
-    data = pa.py_buffer(np.ascontiguousarray(words, ">u4").tobytes())
-    return pa.Array.from_buffers(pa.binary(width), len(words), [None, data]).cast(pa.binary())
-
-
-def _matches(table: pa.Table) -> pa.RecordBatch:
-    """Matches between neighbours of different texts in sorted whole groups:
-    id, first and last word. Suffixes are compared in two orders, by the words
-    behind them and by those ahead of them, to find the longest match either way."""
-    names = ("head", "part", "id", "place", "after", "before")
-    head, part, ids, place, *around = (table.column(n).to_numpy() for n in names)
-    after, before = (np.frombuffer(b"".join(w), ">u4").reshape(len(ids), SPACING - 1) for w in around)
-    by_before = np.lexsort((ids, around[1].astype(f"S{4 * SPACING - 4}"), part, head))
-    found = []
-    for order in (np.arange(len(ids)), by_before):
-        group = np.ones(len(ids), bool)
-        group[1:] = (np.diff(head[order]) != 0) | (np.diff(part[order]) != 0)
-        run = group.copy()
-        run[1:] |= np.diff(ids[order]) != 0
-        starts = np.flatnonzero(run)
-        lengths = np.diff(np.append(starts, len(ids)))
-        number = np.cumsum(group)
-        for other in (starts - 1, np.append(starts[1:], -1)):
-            there = np.repeat(other, lengths)
-            here = np.flatnonzero((there >= 0) & (number[there] == number))
-            mine, theirs = order[here], order[there[here]]
-            behind = _agreement(after, mine, theirs)
-            ahead = _agreement(before, mine, theirs)
-            long = ahead + HEAD_WORDS + behind >= MIN_WORDS
-            mine, behind, ahead = mine[long], behind[long], ahead[long]
-            found.append(np.stack([ids[mine], place[mine] - ahead, place[mine] + HEAD_WORDS + behind]))
-    text, first, last = np.unique(np.concatenate(found, axis=1), axis=1)
-    columns = [pa.array(text), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
-    return pa.RecordBatch.from_arrays(columns, ["id", "first", "last"])
-
-
-def _agreement(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many leading words two rows share, for pairs of row numbers; 0 stands for no word."""
-    same = (words[left] == words[right]) & (words[left] != 0)
-    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
-
-
-def _compared(suffixes: DataFrame) -> DataFrame:
-    """Sort the suffixes and match each with its neighbours."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            if not table.num_rows:
-                continue
-            head, part = table.column("head").to_numpy(), table.column("part").to_numpy()
-            open_group = int(np.argmax((head == head[-1]) & (part == part[-1])))
-            rest = table.slice(open_group)
-            if open_group:
-                yield _matches(table.slice(0, open_group))
-        if rest is not None and rest.num_rows:
-            yield _matches(rest)
-
-    part = F.pmod(F.xxhash64("id", "head"), F.col("parts")).cast("int")
-    rows = suffixes.select("head", part.alias("part"), "after", "before", "id", "place")
-    ordered = rows.repartition("head", "part").sortWithinPartitions("head", "part", "after", "before", "id")
-    return ordered.mapInArrow(compare, "id bigint, first int, last int")
-
-
-def _joined(matches: DataFrame) -> DataFrame:
-    """Overlapping matches of each text as one passage."""
+    return texts.join(places, "id").select("id", F.inline(windows("text", "places")))
+
+
+def _shared(rows: DataFrame, value: str) -> DataFrame:
+    """The values that rows of different ids have."""
+    ids = rows.groupBy(value).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return ids.where("low < high").select(value)
+
+
+def _joined(windows: DataFrame) -> DataFrame:
+    """Overlapping windows of each text as one passage."""
     text = Window.partitionBy("id").orderBy("first", "last")
     reached = F.max("last").over(text.rowsBetween(Window.unboundedPreceding, -1))
-    starts = matches.distinct().withColumn("new", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    starts = windows.distinct().withColumn("new", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
     passages = starts.withColumn("passage", F.sum("new").over(text)).groupBy("id", "passage")
     return passages.agg(F.min("first").alias("first_word"), F.max("last").alias("end_word")).drop("passage")
 
@@ -213,17 +134,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("text"))
     texts = texts.where("id is not null")
-    suffixes = _suffixes(texts)
-    shared = (
-        suffixes.groupBy("head")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("head", F.ceil(F.col("n") / GROUP_SUFFIXES).cast("int").alias("parts"))
-    )
-    places = suffixes.join(shared, "head").groupBy("id").agg(F.collect_set(F.struct("place", "parts")).alias("places"))
+    heads = _heads(texts)
+    places = heads.join(_shared(heads, "head"), "head").groupBy("id").agg(F.collect_set("place").alias("places"))
     places = places.checkpoint()
     total = places.agg(F.sum(F.size("places"))).collect()[0][0] or 0
     if total <= BROADCAST_PLACES:
         places = F.broadcast(places)
-    found = _joined(_compared(_surroundings(texts, places)))
+    windows = _windows(texts, places).checkpoint()
+    repeated = windows.join(_shared(windows, "window"), "window")
+    found = _joined(repeated.select("id", "first", (F.col("first") + MIN_WORDS).alias("last")))
     return found.withColumnRenamed("id", id_column)

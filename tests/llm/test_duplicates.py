@@ -7,7 +7,6 @@ import re
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from tablehealth.llm import decontaminate, near_duplicates, repeated_passages
 from tablehealth.llm.queries import document_passages
@@ -95,9 +94,7 @@ def found_words(rows) -> dict[int, set[int]]:
     return dict(found)
 
 
-@pytest.mark.parametrize("group", [5_000, 4])
-def test_shared_passages_equal_brute_force(spark, monkeypatch, group):
-    monkeypatch.setattr(repeated_passages, "GROUP_SUFFIXES", group)
+def test_shared_passages_equal_brute_force(spark):
     draw = random.Random(2)
     passages = [sentence(f"shared{n}", n) for n in (40, 49, 50, 51, 75, 180)]
     texts = {
@@ -107,6 +104,15 @@ def test_shared_passages_equal_brute_force(spark, monkeypatch, group):
     assert found_words(repeated_passages.repeated_passages(documents(spark, texts)).collect()) == shared_words(texts)
 
 
+def test_passages_around_a_very_frequent_phrase_equal_brute_force(spark):
+    phrase = sentence("licence", 40)
+    texts = {}
+    for i in range(6_000):
+        pair = i // 2
+        texts[i] = f"a{i} {sentence(i, 6)} {sentence(f'b{pair}', 6)} {phrase} {sentence(f'c{pair}', 5)} d{i} {sentence(-i, 6)}"
+    assert found_words(repeated_passages.repeated_passages(documents(spark, texts)).collect()) == shared_words(texts)
+
+
 def test_shared_passages_of_the_corpus(spark):
     rows = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text").collect()
     assert found_words(document_passages(spark, data_dir()).collect()) == shared_words({r.doc_id: r.text for r in rows})
