@@ -54,7 +54,7 @@ def selected_heads(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
     _, _, firsts = block.words()
     hashes, at = window_hashes(block.word_hashes(), firsts, HEAD_WORDS)
     text = np.searchsorted(firsts, at, "right") - 1
-    if len(hashes) <= SPACING:
+    if len(hashes) < SPACING:
         return np.zeros(0, int), np.zeros(0, int), hashes[:0]
     least = _spread(hashes, SPACING, np.minimum, before=False)
     within = np.zeros(len(hashes), bool)

@@ -113,6 +113,13 @@ def test_passages_around_a_very_frequent_phrase_equal_brute_force(spark):
     assert found_words(repeated_passages.repeated_passages(documents(spark, texts)).collect()) == shared_words(texts)
 
 
+def test_a_text_of_exactly_one_window_is_found_alone_in_its_partition(spark):
+    text = sentence("window", 50)
+    docs = documents(spark, {1: text, 2: text}).repartitionByRange(2, "doc_id")
+    found = found_words(repeated_passages.repeated_passages(docs).collect())
+    assert found == {1: set(range(50)), 2: set(range(50))}
+
+
 def test_shared_passages_of_the_corpus(spark):
     rows = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text").collect()
     assert found_words(document_passages(spark, data_dir()).collect()) == shared_words({r.doc_id: r.text for r in rows})
