@@ -6,12 +6,16 @@ for each document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.llm import (
     chat_format,
+    collocations,
     decontaminate,
+    filter_audit,
     language_id,
     mixing,
     near_duplicates,
@@ -20,6 +24,7 @@ from tablehealth.llm import (
     quality_rules,
     repeated_passages,
     secret_scan,
+    subword_pieces,
 )
 from tablehealth.sources.tables import table_path
 
@@ -146,3 +151,29 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs).select(
         "doc_id", mix["size"].alias("size"), "mix.source_size", "mix.target", (mix["size"] * mix["copies"]).alias("taken")
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together, best first."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's ids under a SentencePiece model, and of the
+    text that the ids stand for. The model is ``piece_bpe_32k.model`` in the folder
+    that TOKENIZER_DIR names, unless a path is given."""
+    model = subword_pieces.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = subword_pieces.decode_ids(subword_pieces.encode_texts(docs, model), model)
+    ids = F.col("token_ids")
+    return tokens.select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(subword_pieces.packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(spark, table_path(data_dir, "documents"), _read(spark, data_dir, "labels"))
