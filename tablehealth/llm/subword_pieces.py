@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -44,8 +45,8 @@ PARTS = (
     f"{SPACE}*[A-Za-zÀ-ɏ]+|{SPACE}*[^{SPACE}A-Za-zÀ-ɏ\\n]+|{SPACE}+|\\n",
     f"{SPACE}*[^{SPACE}]+|{SPACE}+",
 )
-#: A worker remembers this many parts and pairs of pieces, then starts again.
-REMEMBERED = 500_000
+#: A worker remembers this many parts, and as many that it learnt before them.
+REMEMBERED = 400_000
 #: Longer parts hardly repeat.
 LONGEST_REMEMBERED = 40
 
@@ -77,6 +78,7 @@ class PieceEncoder:
             self.shorter[piece] = next((p for p in starts if p in self.ids or len(p) == 1), "")
         self.automaton.make_automaton()
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older = self.known
         self.fitting: dict[tuple[str, str], bool] = {}
 
     def join(self, text: str) -> list[str]:
@@ -92,14 +94,11 @@ class PieceEncoder:
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
         return pieces
 
-    def compatible(self, left: str, right: str) -> bool:
+    def compatible(self, pair: tuple[str, str]) -> bool:
         """Whether two pieces stay as they are next to each other."""
-        pair = (left, right)
-        fits = self.fitting.get(pair)
-        if fits is None:
-            if len(self.fitting) >= REMEMBERED:
-                self.fitting.clear()
-            fits = self.fitting[pair] = self.join(left + right) == [left, right]
+        if len(self.fitting) >= REMEMBERED:
+            self.fitting.clear()
+        fits = self.fitting[pair] = self.join(pair[0] + pair[1]) == [*pair]
         return fits
 
     def pieces(self, part: str) -> list[str]:
@@ -107,43 +106,48 @@ class PieceEncoder:
         longest = list(part)  # matches come by their last place, so longer ones replace shorter ones
         for last, (back, piece) in self.automaton.iter(part):
             longest[last - back] = piece
-        failed = bytearray(len(part) // 8 + 1)
+        shorter, known = self.shorter.get, self.fitting.get
+        failed = bytearray()  # a bit for each place, from the first failure on
         found: list[str] = []
-        at, piece = 0, longest[0]
+        at, before, piece = 0, "", longest[0]
         while True:
             while piece:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (not found or self.compatible(found[-1], piece)):
-                    break
-                piece = self.shorter.get(piece, "")
+                if not failed or not failed[end >> 3] >> (end & 7) & 1:
+                    fits = not before or known((before, piece))
+                    if fits or (fits is None and self.compatible((before, piece))):
+                        break
+                piece = shorter(piece, "")
             if piece:
                 found.append(piece)
-                at = end
-                if at == len(part):
+                if end == len(part):
                     return found
-                piece = longest[at]
+                at, before, piece = end, piece, longest[end]
             else:
+                failed = failed or bytearray(len(part) // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 at -= len(piece)
+                before = found[-1] if found else ""
 
     def part_ids(self, part: str) -> tuple[int, ...]:
         ids = []
         for piece in [part] if part in self.ids else self.pieces(part):
             ids += self.ids.get(piece) or [self.bytes[b] for b in piece.encode()]
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[part] = tuple(ids)
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text between the begin and the end id."""
-        ids = [self.library.bos_id()]
-        known = self.known.get
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids += known(part) or self.part_ids(part)
-        ids.append(self.library.eos_id())
+        parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        new = set(parts).difference(self.known)
+        for part in new:
+            self.known[part] = self.older.get(part) or self.part_ids(part)
+        ids = [self.library.bos_id(), *chain.from_iterable(map(self.known.__getitem__, parts)), self.library.eos_id()]
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del self.known[part]
+        if len(self.known) >= REMEMBERED:
+            self.older, self.known = self.known, {}
         return ids
 
 
@@ -159,6 +163,11 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _rows(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of a list column, and where each row ends (and the first begins)."""
+    return ids.flatten().to_numpy(), np.cumsum(np.append(0, ids.value_lengths().fill_null(0).to_numpy()))
+
+
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with an array column of the ids of each text, begin and end ids included."""
     bound_batches(docs.sparkSession)
@@ -183,7 +192,8 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "token_ids", text: str
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
         library = _encoder(model).library
-        return pa.array([library.decode(row.as_py() or []) for row in column], pa.string())
+        values, ends = _rows(column)
+        return pa.array([library.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return docs.withColumn(text, decoded(F.col(quote(ids))))
 
@@ -193,8 +203,8 @@ def packed_ids(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
-        values = column.flatten().to_numpy().astype("<u4")
-        ends = np.cumsum(np.append(0, column.value_lengths().to_numpy()))
+        values, ends = _rows(column)
+        values = values.astype("<u4")
         return pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
 
     return packed(ids)
