@@ -1,12 +1,12 @@
 """Mining phrases whose words belong together, from a weighted de Bruijn graph.
 
-Texts are cut into pieces at punctuation and line ends. The graph's edges are the
-runs of ``LONGEST`` words in the pieces, each with the number of its occurrences,
-and lead from their first two words to their last two. Only these longest runs are
-counted. What shorter phrases need follows from them: every occurrence of a pair of
-words either goes on over an edge or ends its piece, so a pair's count is the flow
-out of its node plus the pieces that end with it, and the count of a word follows in
-the same way from the nodes that it begins.
+Texts are cut into pieces at punctuation and line ends, and also at words that are too
+rare to be in any phrase of the result, which a first pass finds. The graph's edges are
+the runs of three words in the pieces, each with the number of its occurrences, and lead
+from their first two words to their last two. Of the phrases only these longest runs are
+counted. What pairs need follows from them: every occurrence of a pair either goes on
+over an edge or ends its piece, so its count is the flow out of its node plus the pieces
+that end with it.
 
 A node through which all occurrences come in by one edge and leave by one edge is no
 branch. Chains of such nodes are compacted into one path: a set phrase of any length
@@ -17,8 +17,11 @@ A phrase of several words is scored by how often it occurs against its parts:
 part and the rest, for the cut with the lowest score. Phrases that mostly occur inside
 a longer one are left out.
 
-Words are handled as 64-bit hashes, and counted per task before they are shuffled, so
-a phrase that is in every text costs one row for each batch of texts.
+Words are told apart by 64-bit hashes, and counted per batch before they are shuffled, so
+a phrase that is in every text costs one row for each batch of texts. Up to
+``MAX_VOCABULARY`` frequent words, every task has their list, and edges name words by
+their places in it; beyond that, edges hold the hashes and rare words too, which takes
+more room and gives the same result.
 
 Defined results: NULL and empty texts have no words. Texts without a language form a
 language of their own, ``UNKNOWN``. Rows count as often as they occur, whatever their id.
@@ -31,29 +34,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
 from tablehealth.llm.textarrays import TextBlock, bound_batches, mix, text_blocks
-from tablehealth.sources.tables import new_run_dir
+from tablehealth.sources.tables import shared_dir
 
 UNKNOWN = "und"
-LONGEST = 3
 MIN_COUNT = 10
 PER_LANGUAGE = 2000
 SCALE = 1_000_000
 #: A phrase is left out if a longer one around it has this share of its occurrences.
 INSIDE_PCT = 50
 BATCH_BYTES = 8_000_000
+MAX_VOCABULARY = 8_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _CUTS = np.zeros(256, bool)
 _CUTS[list(b".,;:!?\n\x0b\x0c\r")] = True
-_NAMES = ["lang", "word", "w1", "w2", "w3", "n"]
-_RUNS = "lang string, word string, w1 bigint, w2 bigint, w3 bigint, n bigint"
+_WORDS = "lang string, word string, hash bigint, n bigint"
+_RUNS = "w1 bigint, w2 bigint, w3 bigint, n bigint"
 
 
 def _counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,55 +75,76 @@ def _words_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return spans.take(pa.array(np.arange(0, len(spans), 2)))
 
 
-def block_runs(
-    block: TextBlock, languages: np.ndarray
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """The runs of a block of texts: one from every word on, as long as its piece
-    allows. Returns the hashes of their words (0 where a run is shorter) with their
-    counts, the number of words of each text, and for each distinct word its hash, a
-    text that has it and its spelling.
-
-    ``languages`` has a hash of each text's language, which the words' hashes include.
-    """
+def _word_block(block: TextBlock, languages: np.ndarray) -> tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased block without punctuation, and for each word its hash, its text and
+    its piece. ``languages`` has a hash of each text's language, which the words' hashes include."""
     data = _LOWER[block.data]
     cuts = _CUTS[data]
     data[cuts] = 0x20
     plain = TextBlock(data, block.bounds)
-    starts, ends, firsts = plain.words()
+    starts, _, firsts = plain.words()
     text = np.repeat(np.arange(plain.size), np.diff(firsts))
-    words = mix(plain.word_hashes() ^ languages[text])
-    piece = np.cumsum(cuts)[starts] + text
-    runs = [words]
-    for step in range(1, LONGEST):
-        later = np.zeros_like(words)
-        later[:-step] = np.where(piece[step:] == piece[:-step], words[step:], 0)
-        runs.append(later)
+    return plain, mix(plain.word_hashes() ^ languages[text]), text, np.cumsum(cuts)[starts] + text
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[TextBlock, np.ndarray, pa.Array]]:
+    """Blocks of a batch of (text, hash of the language, language)."""
+    done = 0
+    for block in text_blocks(batch.column(0), BATCH_BYTES, 1 << 20):
+        hashes, langs = (batch.column(i).slice(done, block.size) for i in (1, 2))
+        yield block, hashes.to_numpy().view(np.uint64), langs
+        done += block.size
+
+
+def word_counts(texts: DataFrame, min_count: int) -> DataFrame:
+    """The words that occur at least ``min_count`` times in their language (lang, word,
+    hash, n), and a row without a word for all words of each language."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, languages, langs in _blocks(batch):
+                plain, words, text, _ = _word_block(block, languages)
+                starts, ends, firsts = plain.words()
+                hashes, first, counts = np.unique(words, return_index=True, return_counts=True)
+                order = np.argsort(first)
+                at = first[order]
+                spelled = _words_at(plain.data, starts[at], ends[at])
+                columns = [langs.take(pa.array(text[at])), spelled, pa.array(hashes[order].view(np.int64)), pa.array(counts[order])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "hash", "n"])
+                none = pa.nulls(block.size, pa.string())
+                columns = [langs, none, pa.array(np.zeros(block.size, np.int64)), pa.array(np.diff(firsts))]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "hash", "n"])
+
+    sums = texts.mapInArrow(count, _WORDS).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
+    return sums.where(f"n >= {min_count} or word is null")
+
+
+def block_runs(words: np.ndarray, piece: np.ndarray, vocabulary: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The runs of three words, or two at the end of a piece, with their counts. Words
+    are numbered from 1 by their place in the sorted ``vocabulary``, 0 standing for none."""
+    if vocabulary is None:
+        ids = words.view(np.int64)
+    else:
+        place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+        ids = np.where(vocabulary[place] == words, place + 1, 0)
+    second, third = np.zeros((2, len(ids)), np.int64)
+    second[:-1] = np.where(piece[1:] == piece[:-1], ids[1:], 0)
+    third[:-1] = np.where(second[:-1] != 0, second[1:], 0)
+    paired = np.flatnonzero((ids != 0) & (second != 0))
+    runs = [column[paired] for column in (ids, second, third)]
     at, counts = _counted(runs)
-    _, first = np.unique(words, return_index=True)
-    first.sort()
-    return [r[at] for r in runs], counts, np.diff(firsts), (words[first], text[first], _words_at(data, starts[first], ends[first]))
+    return [r[at] for r in runs], counts
 
 
-def _runs(texts: DataFrame) -> DataFrame:
-    """All runs of ``texts`` (text, lang and its hash) with their counts in a batch.
-    Rows with a ``word`` spell it, and those with a ``lang`` alone count its words."""
+def _runs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """All runs of ``texts`` with their counts in a batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            hashes = batch.column(2).to_numpy().view(np.uint64)
-            for block in text_blocks(batch.column(0), BATCH_BYTES, 1 << 20):
-                runs, counts, sizes, (words, text, spelled) = block_runs(block, hashes[done : done + block.size])
-                langs = batch.column(1).slice(done, block.size)
-                done += block.size
-                zeros = pa.array(np.zeros(max(len(words), len(sizes)), np.int64))
-                no_text, none = pa.nulls(len(counts), pa.string()), zeros.slice(0, len(words))
-                counted = [no_text, no_text, *[pa.array(r.view(np.int64)) for r in runs], pa.array(counts)]
-                spelling = [langs.take(pa.array(text)), spelled, pa.array(words.view(np.int64)), none, none, none]
-                none = zeros.slice(0, len(sizes))
-                totals = [langs, pa.nulls(len(sizes), pa.string()), none, none, none, pa.array(sizes)]
-                for columns in (counted, spelling, totals):
-                    yield pa.RecordBatch.from_arrays(columns, _NAMES)
+            for block, languages, _ in _blocks(batch):
+                _, words, _, piece = _word_block(block, languages)
+                runs, counts = block_runs(words, piece, vocabulary.value)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, runs), pa.array(counts)], ["w1", "w2", "w3", "n"])
 
     return texts.mapInArrow(count, _RUNS)
 
@@ -146,51 +170,44 @@ class SortedSums:
         return groups if end else [g[:-1] for g in groups]
 
 
-def _flows(runs: DataFrame, min_count: int) -> DataFrame:
-    """Counts of edges, nodes and words from runs sorted within partitions that hold
-    all runs of a node. A word's count is still spread over the partitions."""
+def _flows(runs: DataFrame, vocabulary: Broadcast, min_count: int) -> DataFrame:
+    """Counts of edges and nodes from runs sorted within partitions that hold all runs of
+    a node, with the hashes of their words."""
+
+    def hashes(ids: np.ndarray) -> pa.Array:
+        known = vocabulary.value
+        return pa.array(ids if known is None else np.where(ids > 0, known[ids - 1].view(np.int64), 0))
 
     def flow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, nodes, words = SortedSums(), SortedSums(), SortedSums()
+        edges, nodes = SortedSums(), SortedSums()
 
-        def levels(columns: list[np.ndarray], end: bool = False) -> Iterator[pa.RecordBatch]:
+        def frequent(columns: list[np.ndarray], end: bool = False) -> Iterator[pa.RecordBatch]:
             w1, w2, w3, n = edges.add(columns, end)
-            v1, v2, flow = nodes.add([w1, w2, n], end)
-            u1, total = words.add([v1, flow], end)
-            edge, node = (w3 != 0) & (n >= min_count), (v2 != 0) & (flow >= min_count)
-            none = np.zeros(len(w1) + len(v1) + len(u1), np.int64)
-            sizes = np.repeat([3, 2, 1], [edge.sum(), node.sum(), len(u1)]).astype(np.int32)
-            no_text = pa.nulls(len(sizes), pa.string())
-            places = [
-                np.concatenate([w1[edge], v1[node], u1]),
-                np.concatenate([w2[edge], v2[node], none[: len(u1)]]),
-                np.concatenate([w3[edge], none[: node.sum() + len(u1)]]),
-                np.concatenate([n[edge], flow[node], total]),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(sizes), no_text, no_text, *map(pa.array, places)], ["size", *_NAMES])
+            v1, v2, out = nodes.add([w1, w2, n], end)
+            for *words, counts in ([w1, w2, w3, np.where(w3 != 0, n, 0)], [v1, v2, np.zeros_like(v1), out]):
+                kept = counts >= min_count
+                places = [hashes(w[kept]) for w in words]
+                yield pa.RecordBatch.from_arrays([*places, pa.array(counts[kept])], ["w1", "w2", "w3", "n"])
 
         for batch in batches:
-            is_text = pc.is_valid(batch.column(0))
-            texts, counts = batch.filter(is_text), batch.filter(pc.invert(is_text))
-            sizes = pc.cast(pc.is_valid(texts.column(1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([sizes, *texts.columns], ["size", *_NAMES])
-            yield from levels([c.to_numpy() for c in counts.columns[2:]])
-        yield from levels([np.zeros(0, np.int64)] * 4, end=True)
-
-    return runs.mapInArrow(flow, f"size int, {_RUNS}")
-
-
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
-    """Counts of all phrases of up to ``LONGEST`` words that occur at least
-    ``min_count`` times. Columns: size (the number of words), w1, w2, w3 (hashes, 0
-    where there is no such word) and n. Rows with a ``word`` spell it, and those of
-    size 0 count all words of a language."""
-    bound_batches(docs.sparkSession)
-    language = F.coalesce(F.col(quote(lang)), F.lit(UNKNOWN))
-    texts = docs.select(F.col(quote(text)).alias("text"), language.alias("lang"), F.xxhash64(language).alias("hash"))
-    runs = _runs(texts).repartition("w1", "w2").sortWithinPartitions("w1", "w2", "w3")
-    counts = _flows(runs, min_count).groupBy("size", "lang", "word", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
-    return counts.where(f"n >= {min_count} or lang is not null")
+            yield from frequent([c.to_numpy() for c in batch.columns])
+        yield from frequent([np.zeros(0, np.int64)] * 4, end=True)
+
+    return runs.mapInArrow(flow, _RUNS)
+
+
+def phrase_counts(texts: DataFrame, words: DataFrame, min_count: int, max_vocabulary: int = MAX_VOCABULARY) -> DataFrame:
+    """The pairs (with a w3 of 0) and triples of ``words`` that occur at least
+    ``min_count`` times: w1, w2, w3 (hashes) and n."""
+    frequent = words.where("word is not null").select("hash")
+    listed = None
+    if frequent.count() <= max_vocabulary:
+        listed = np.sort(frequent.toArrow().column(0).to_numpy().view(np.uint64))
+        if not len(listed):
+            return texts.sparkSession.createDataFrame([], _RUNS)
+    vocabulary = texts.sparkSession.sparkContext.broadcast(listed)
+    runs = _runs(texts, vocabulary).repartition("w1", "w2").sortWithinPartitions("w1", "w2", "w3")
+    return _flows(runs, vocabulary, min_count)
 
 
 def _scored(phrases: DataFrame, cuts: list[tuple[str, str]]) -> DataFrame:
@@ -246,22 +263,26 @@ def collocations(
     lang: str = "lang",
     min_count: int = MIN_COUNT,
     per_language: int = PER_LANGUAGE,
+    max_vocabulary: int = MAX_VOCABULARY,
 ) -> DataFrame:
     """The best phrases of each language: lang, rank (from 1), phrase, a, l, r, n (all
     words of the language), score, and ``path``, the set phrase that it is part of
     (the phrase itself if its surroundings vary)."""
-    path = new_run_dir(docs.sparkSession, "phrase_counts")
-    phrase_counts(docs, text, lang, min_count).write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
-    spelled = counts.where("word is not null").select("w1", "lang", "word")
-    words = counts.where("size = 1 and word is null").select("w1", "n").join(spelled, "w1")
+    spark = docs.sparkSession
+    shared_dir(spark)
+    bound_batches(spark)
+    language = F.coalesce(F.col(quote(lang)), F.lit(UNKNOWN))
+    texts = docs.select(F.col(quote(text)).alias("text"), F.xxhash64(language).alias("hash"), language.alias("lang"))
+    known = word_counts(texts, min_count).checkpoint()
+    counts = phrase_counts(texts, known, min_count, max_vocabulary).checkpoint()
+    words = known.where("word is not null").withColumnRenamed("hash", "w1")
     first = words.select("w1", "lang", F.col("word").alias("word_1"), F.col("n").alias("one_l"))
     second = words.select(F.col("w1").alias("w2"), F.col("word").alias("word_2"), F.col("n").alias("one_r"))
-    pairs = counts.where("size = 2").select("w1", "w2", F.col("n").alias("a")).join(first, "w1").join(second, "w2")
+    pairs = counts.where("w3 = 0").select("w1", "w2", F.col("n").alias("a")).join(first, "w1").join(second, "w2")
     pairs = pairs.withColumn("phrase", F.concat_ws(" ", "word_1", "word_2")).checkpoint()
     left = pairs.select("w1", "w2", "lang", "phrase", "one_l", F.col("a").alias("pair_l"))
     right = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), "word_2", "one_r", F.col("a").alias("pair_r"))
-    edges = counts.where("size = 3").select("w1", "w2", "w3", F.col("n").alias("a"))
+    edges = counts.where("w3 <> 0").select("w1", "w2", "w3", F.col("n").alias("a"))
     edges = edges.join(left, ["w1", "w2"]).join(right, ["w2", "w3"])
     edges = edges.withColumn("phrase", F.concat_ws(" ", "phrase", "word_2")).withColumn("edge", F.xxhash64("w1", "w2", "w3"))
     edges = edges.checkpoint()
@@ -276,7 +297,7 @@ def collocations(
     )
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
-    totals = counts.where("size = 0").select("lang", "n")
+    totals = known.where("word is null").select("lang", "n")
     return (
         ranked.join(totals, "lang")
         .join(_paths(edges), "edge", "left")

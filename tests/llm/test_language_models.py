@@ -149,6 +149,7 @@ def test_phrases_of_odd_rows(spark):
     odd = odd_documents(spark)
     found = collocations.collocations(odd, min_count=2).collect()
     assert {tuple(r[:8]) for r in found} == best_phrases(odd.collect(), 2)
+    assert sorted(collocations.collocations(odd, min_count=2, max_vocabulary=0).collect()) == sorted(found)
     assert collocations.collocations(no_documents(spark)).count() == 0
 
 
