@@ -55,7 +55,7 @@ ALIGNED = SIMILARITY / (1 + SIMILARITY)
 #: Shingles are counted by a part of their hash. Which are taken for rare changes
 #: the number of pairs to compare, not the result.
 COUNTERS = 1 << 20
-PAIRS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 250_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 
@@ -331,11 +331,14 @@ def _verified(links: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.array([alignment_similarity(a, b) for a, b in numbers], pa.float64())
 
     ends = sent_if_small(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sequences = texts.join(ends, "id").select("id", sequence("text").alias("sequence"))
+    # Written once, so that no task runs a second Python worker beside the comparison.
+    sequences = texts.join(ends, "id").select("id", sequence("text").alias("sequence")).checkpoint()
     first = sequences.select(F.col("id").alias("a"), F.col("sequence").alias("sequence_a"))
     second = sequences.select(F.col("id").alias("b"), F.col("sequence").alias("sequence_b"))
     compared = links.join(first, "a").join(second, "b")
-    return compared.select("a", "b", similarity("sequence_a", "sequence_b").alias("similarity")).where("similarity > 0")
+    # Spark would align a pair twice, for the filter and for the result, if it could repeat the call.
+    once = similarity.asNondeterministic()
+    return compared.select("a", "b", once("sequence_a", "sequence_b").alias("similarity")).where("similarity > 0")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

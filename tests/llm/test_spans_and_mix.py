@@ -205,6 +205,12 @@ def test_pipeline_stages(spark):
         assert stage(spark, no_documents(spark), data_dir("sf0.001")).count() == 0
 
 
+def test_several_texts_under_one_id_are_judged_by_themselves(spark):
+    texts = [(1, sentence(1, 60)), (5, sentence(1, 60)), (5, sentence(5, 60)), (5, sentence(5, 60)), (7, sentence(7, 60))]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, documents(spark, texts), data_dir("sf0.001"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [texts[0], texts[2], texts[4]]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     docs = spark.read.parquet(f"{data_dir()}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir())
