@@ -39,9 +39,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every class of near-duplicates."""
-    classes = near_duplicates(docs)
-    return one_row_per_id(without_ids(docs, classes.where("doc_id <> class_id").select("doc_id").distinct()))
+    """Keep one document of every class of near-duplicates, the one with the smallest
+    id. Texts are told apart by id and text, so several texts under one id are each
+    judged by themselves, and rows that repeat both are one document."""
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("text", "doc_id"))
+    keyed = docs.withColumn("__key", key)
+    ids = keyed.where("__key is not null").select(F.col("__key").alias("key"), "doc_id").distinct()
+    classes = near_duplicates(keyed, "__key").distinct().withColumnRenamed("__key", "key").join(ids, "key").checkpoint()
+    kept = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    dropped = classes.select("key").join(kept, "key", "left_anti")
+    return one_row_per_id(without_ids(keyed, dropped, "__key"), "__key").drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
