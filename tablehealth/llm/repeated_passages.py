@@ -1,14 +1,21 @@
-"""Passages that several texts share, by hashes of all their windows.
+"""Passages that several texts share, by a sparse suffix array.
 
-A passage counts from ``MIN_WORDS`` words, so it consists of windows of that many
-words which another text has too. To compare few windows, a first, light pass
-selects some heads of each text: runs of words whose hash is the least among their
-neighbours. The choice depends on nothing but these words, so texts that share a
-window select the same head in it. Only windows around a head that another text
-has as well are compared. Overlapping windows of a text are joined.
+A passage counts from ``MIN_WORDS`` words. Of all suffixes of a text only those at
+selected places are kept: where a run of ``HEAD_WORDS`` words has the least hash among
+its neighbours. The choice depends on nothing but these words, so texts that share a
+passage keep a suffix at the same place of it.
 
-Windows are compared by their hashes, which are counted before they are shuffled:
-a passage that very many texts share takes no more work than others.
+Suffixes that begin alike are neighbours in the order of suffixes. They are brought
+together by hashes of their first words instead of a sort, because equal rows can then
+be combined before they are shuffled: a passage that a third of all texts share makes
+one row for each task, and no run of neighbours has to fit into one task.
+
+A kept suffix that another text has too is extended as far as a passage around it
+reaches, ``SPACING - 1`` words to the left and as many to the right. Where both texts
+agree on all of it, as within copies, that settles the match. Elsewhere, near the ends of
+a passage, the suffixes that start up to as many words earlier are kept as well, and
+compared by their first ``MIN_WORDS`` words, so every shared passage begins at a kept
+suffix. Overlapping matches of a text are joined.
 
 Defined results: texts below ``MIN_WORDS`` words, NULL and empty texts have no
 passage. Repetitions within one text don't count; rows with the same id are one
@@ -69,19 +76,30 @@ def _lists(owner: np.ndarray, size: int, columns: dict[str, np.ndarray]) -> pa.L
     return pa.ListArray.from_arrays(offsets, struct_array(columns))
 
 
-def _heads(texts: DataFrame) -> DataFrame:
-    """Id, place and hash of the selected heads of all texts."""
+def _suffixes(texts: DataFrame) -> DataFrame:
+    """The kept suffixes of all texts: id, place, head (a hash of the first words), and
+    the words from ``first`` to ``last`` that a passage around the head can reach, with a hash."""
 
-    @F.arrow_udf("array<struct<place: int, head: bigint>>")
-    def heads(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<place: int, head: bigint, first: int, last: int, around: bigint>>")
+    def suffixes(column: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(column):
             text, place, head = selected_heads(block)
-            columns = {"place": place.astype(np.int32), "head": head.view(np.int64)}
+            starts, ends, firsts = block.words()
+            first = np.maximum(place - SPACING + 1, 0)
+            last = np.minimum(place + MIN_WORDS, np.diff(firsts)[text])
+            around = block.hashes(starts[firsts[text] + first], ends[firsts[text] + last - 1])
+            columns = {
+                "place": place.astype(np.int32),
+                "head": head.view(np.int64),
+                "first": first.astype(np.int32),
+                "last": last.astype(np.int32),
+                "around": around.view(np.int64),
+            }
             parts.append(_lists(text, block.size, columns))
         return pa.concat_arrays(parts)
 
-    return texts.select("id", F.inline(heads("text")))
+    return texts.select("id", F.inline(suffixes("text")))
 
 
 def _windows(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -118,11 +136,21 @@ def _shared(rows: DataFrame, value: str) -> DataFrame:
     return ids.where("low < high").select(value)
 
 
-def _joined(windows: DataFrame) -> DataFrame:
-    """Overlapping windows of each text as one passage."""
+def _open_places(suffixes: DataFrame, extended: DataFrame) -> DataFrame:
+    """The places near which suffixes have to be compared further: those that no other
+    text agrees with all around, and, for the same heads, two texts of every match."""
+    kinds = extended.groupBy("head").agg(F.bool_and("settled").alias("done")).where("not done")
+    alone = suffixes.join(extended.where("not settled").select("head", "around"), ["head", "around"], "left_semi")
+    partners = extended.where("settled").join(kinds, "head", "left_semi")
+    partners = partners.select(F.inline(F.array("low", "high")))
+    return alone.select("id", "place").union(partners)
+
+
+def _joined(matches: DataFrame) -> DataFrame:
+    """Overlapping matches (id, first, last) of each text as one passage."""
     text = Window.partitionBy("id").orderBy("first", "last")
     reached = F.max("last").over(text.rowsBetween(Window.unboundedPreceding, -1))
-    starts = windows.distinct().withColumn("new", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    starts = matches.distinct().withColumn("new", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
     passages = starts.withColumn("passage", F.sum("new").over(text)).groupBy("id", "passage")
     return passages.agg(F.min("first").alias("first_word"), F.max("last").alias("end_word")).drop("passage")
 
@@ -134,13 +162,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(quote(id_column)).cast("bigint").alias("id"), F.col(quote(text)).alias("text"))
     texts = texts.where("id is not null")
-    heads = _heads(texts)
-    places = heads.join(_shared(heads, "head"), "head").groupBy("id").agg(F.collect_set("place").alias("places"))
-    places = places.checkpoint()
+    suffixes = _suffixes(texts)
+    suffixes = suffixes.join(_shared(suffixes.select("id", "head"), "head"), "head").checkpoint()
+    ends = F.struct("id", "place")
+    extended = suffixes.groupBy("head", "around").agg(F.min(ends).alias("low"), F.max(ends).alias("high"))
+    extended = extended.withColumn("settled", F.expr("low.id < high.id")).checkpoint()
+    settled = suffixes.join(extended.where("settled").select("head", "around"), ["head", "around"], "left_semi")
+    places = _open_places(suffixes, extended).groupBy("id").agg(F.collect_set("place").alias("places")).checkpoint()
     total = places.agg(F.sum(F.size("places"))).collect()[0][0] or 0
     if total <= BROADCAST_PLACES:
         places = F.broadcast(places)
     windows = _windows(texts, places).checkpoint()
     repeated = windows.join(_shared(windows, "window"), "window")
-    found = _joined(repeated.select("id", "first", (F.col("first") + MIN_WORDS).alias("last")))
-    return found.withColumnRenamed("id", id_column)
+    matches = repeated.select("id", "first", (F.col("first") + MIN_WORDS).alias("last"))
+    return _joined(matches.union(settled.select("id", "first", "last"))).withColumnRenamed("id", id_column)
