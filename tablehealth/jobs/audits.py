@@ -8,7 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablehealth.operators import columns, deliveries, dependencies, drift, formats, snapshots
+from tablehealth.operators import (
+    columns,
+    deliveries,
+    dependencies,
+    drift,
+    formats,
+    inclusions,
+    reversals,
+    snapshots,
+    spellings,
+)
 from tablehealth.operators.components import linked_groups
 from tablehealth.sources.tables import scan_table
 
@@ -20,6 +30,19 @@ ARRIVALS = {
     "feed_raw": "received_on",
 }
 
+#: What an account version may correct.
+CORRECTABLE = (
+    "account_code",
+    "holder_name",
+    "email",
+    "country",
+    "segment",
+    "opened_on",
+    "credit_limit",
+    "risk_score",
+    "is_active",
+)
+
 
 def missing_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a table received nothing, as one row per gap."""
@@ -69,3 +92,19 @@ def load_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of each ledger load stray from the six loads before it."""
     ledger = scan_table(spark, data_dir, "ledger_lines")
     return drift.load_value_drift(ledger, "load_date", ["branch_code", "currency", "status"], ["amount", "fx_rate", "qty"])
+
+
+def inclusion_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the warehouse tables whose values others contain, fully or nearly."""
+    names = [*ARRIVALS, "branch_ref", "check_specs"]
+    return inclusions.inclusion_dependencies({name: scan_table(spark, data_dir, name) for name in names})
+
+
+def similar_holder_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account holders who may be registered under different spellings."""
+    return spellings.similar_names(scan_table(spark, data_dir, "account_master"), "holder_name", "account_id")
+
+
+def repeated_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose versions put a column back to an earlier value."""
+    return reversals.returned_values(scan_table(spark, data_dir, "account_master"), "account_id", "version", CORRECTABLE)

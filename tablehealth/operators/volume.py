@@ -47,8 +47,12 @@ def recent_update_volumes(df: DataFrame, update_column: str, periods: int = 7) -
     Columns: recency_rank (1 for the latest), update_value (the column's own
     type; NULL for the NULL period), row_count.
     """
-    rc = resolve_column(df, update_column)
-    top = value_counts(df, rc).orderBy(*_latest_first()).limit(periods)
+    return recent_from_counts(value_counts(df, resolve_column(df, update_column)), periods)
+
+
+def recent_from_counts(counts: DataFrame, periods: int) -> DataFrame:
+    """``recent_update_volumes`` from the rows per update value (``__v``, ``__n``)."""
+    top = counts.orderBy(*_latest_first()).limit(periods)
     return top.select(
         F.row_number().over(Window.orderBy(*_latest_first())).alias("recency_rank"),
         F.col("__v").alias("update_value"),

@@ -99,6 +99,9 @@ def _row(order: int, name: str, status: Column, details: Column) -> list[Column]
 
 
 class _Suite:
+    """The checks of one table. ``_flat``, ``_key_counts`` and ``_period_counts`` are all
+    that they read of it, so another source of these counts gives the same report."""
+
     def __init__(self, df: DataFrame, spec: TableSpec) -> None:
         self.df = df
         self.spec = spec
@@ -210,9 +213,11 @@ class _Suite:
             *_row(5, "key_density", F.lit("Passed"), F.struct(F.col("columns")))
         )
 
+    def _period_counts(self) -> DataFrame:
+        return density.value_counts(self.df, self.update)
+
     def _volume_frame(self) -> DataFrame:
-        periods = self.df.select(self.update.expr.alias("update_value"))
-        recent = volume.recent_update_volumes(periods, "update_value", self.spec.baseline_periods + 1)
+        recent = volume.recent_from_counts(self._period_counts(), self.spec.baseline_periods + 1)
         verdict = volume.volume_from_recent_columns(recent, self.spec.min_volume_ratio, self.spec.baseline_periods)
         periods = F.sort_array(F.collect_list(F.struct("recency_rank", "update_value", "row_count")))
         agg = recent.agg(*verdict, periods.alias("periods"))
