@@ -183,6 +183,37 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.exceptAll(mixing.mix_sources(docs)).count() == 0
 
 
+def test_every_source_misses_its_target_by_less_than_its_longest_document(spark):
+    rows = [(i, sentence(i, 1 + i % 5), "xx", f"s{i % 7}", 0) for i in range(400)]
+    rows += [(1000, sentence(1, 900), "xx", "s0", 0), (1001, sentence(2, 50), "xx", "alone", 0), (1002, "", "xx", "empty", 0)]
+    made_up = spark.createDataFrame(rows, DOCUMENTS)
+    for docs in (made_up, spark.read.parquet(f"{data_dir()}/documents.parquet")):
+        for seed in (0, 1, 2):
+            mix = mixing.plan_mix(docs, seed=seed).select("source", "mix.*")
+            taken = F.sum(F.col("size") * F.col("copies")).alias("taken")
+            sources = mix.groupBy("source", "source_size", "target").agg(taken, F.max("size").alias("longest")).collect()
+            assert all(abs(r.taken - r.target) <= r.longest for r in sources)
+
+
+def test_further_copies_equal_a_walk_around_the_circle(spark):
+    sizes = [("a", h * 7919 % 1000 << 38, 1 + h % 9) for h in range(300)] + [(None, h << 20, h % 3) for h in range(50)]
+    documents_by_hash = spark.createDataFrame(sizes, "source string, hash bigint, size bigint")
+    totals = {s: sum(n for t, _, n in sizes if t == s) for s in ("a", None)}
+    targets = [(s, totals[s], totals[s] * rate) for s, rate in (("a", 2.7), (None, 0.4))]
+    plans = spark.createDataFrame(targets, "source string, size bigint, target double")
+    for seed in range(4):
+        for plan in mixing.extra_ranges(documents_by_hash, plans, seed).collect():
+            own = sorted((h, n) for s, h, n in sizes if s == plan.source)
+            begins = spark.range(1).select(mixing._hash(F.lit(plan.source).cast("string"), seed)).collect()[0][0]
+            start = begins * plan.size // mixing.HASHES
+            at = 0
+            for h, n in own:
+                expected = (at - start) % plan.size < (plan.rate % 1) * plan.size if at < plan.size else None
+                found = (h >= plan.first or h < plan.last) if plan.wraps else plan.first <= h < plan.last
+                assert expected is None or found == expected
+                at += n
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     plan = mixing.plan_mix(docs).select("text", "mix.*").collect()
