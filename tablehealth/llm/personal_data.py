@@ -1,11 +1,12 @@
 """Finding personal data: known formats first, then what stands in their place.
 
 E-mail and IP addresses, card numbers and phone numbers have formats of their
-own. They also seed a bootstrap: the words around them become patterns, and an
-identifier of unknown format that keeps turning up in the same patterns is
-likely personal too. Patterns and identifiers form a graph whose scores are
-passed back and forth for a few rounds: a pattern is as good as the identifiers
-it surrounds, an identifier as good as its best pattern.
+own. They also seed a bootstrap: the two words before them and the two words
+after them become patterns, and an identifier of unknown format in the same
+place is likely personal too. Patterns and identifiers form a graph whose scores
+are passed back and forth for a few rounds: a pattern is as good as the
+identifiers it surrounds, an identifier as good as its best pattern. Identifiers
+accepted in one round bring their own patterns into the next.
 
 Everything is Spark SQL. Each format is matched once by splitting the text at
 its matches, so positions follow from the lengths of the pieces; only texts with
@@ -13,7 +14,9 @@ a digit or an @ are matched at all. All patterns are linear in the length of the
 
 Defined results: NULL text is empty and holds nothing. Spans are in code points,
 the end exclusive. Rows that agree in id and text are one text. Columns other
-than id and text are not read.
+than id and text are not read. An identifier that was discovered is reported
+wherever it occurs, so short numbers, which mean many things, are never candidates.
+A match with fewer than two words on a side has no pattern on that side.
 """
 
 from __future__ import annotations
@@ -37,14 +40,20 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with a digit or an @ in it.
 WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 
+#: A word that may be an identifier has a letter or an @, or at least six digits.
+CANDIDATE = r"[\p{L}@]|(?:[0-9][^0-9]*+){6}"
+
+#: A pattern counts from this number of accepted identifiers on.
 MIN_SEEDS = 3
+#: The least score of an accepted identifier.
 MIN_CONFIDENCE = 0.5
-ROUNDS = 3
+ROUNDS = 4
 
-_BEFORE = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
-_AFTER = r"^[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)"
-#: Characters next to a match that are searched for the words around it.
-_CONTEXT = 80
+_SPACE, _WORD = r"[\x20\x09-\x0D]++", r"[^\x20\x09-\x0D]++"
+#: The two whole words before and after the word that holds a match. Tried only
+#: where a word starts, so the time is linear in the length of the text.
+_BEFORE = rf"(?<![^\x20\x09-\x0D])({_WORD}{_SPACE}{_WORD}){_SPACE}(?:{_WORD})?\z"
+_AFTER = rf"\A(?:{_WORD})?{_SPACE}({_WORD}{_SPACE}{_WORD})"
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -55,8 +64,8 @@ def _pieces(text: Column, pattern: str) -> Column:
         F.split(text, pattern, -1),
         lambda p: F.struct(
             F.length(p).alias("length"),
-            F.lower(F.regexp_extract(F.substring(p, -_CONTEXT, _CONTEXT), _BEFORE, 1)).alias("before"),
-            F.lower(F.regexp_extract(F.substring(p, 1, _CONTEXT), _AFTER, 1)).alias("first"),
+            F.lower(F.regexp_extract(p, _BEFORE, 1)).alias("before"),
+            F.lower(F.regexp_extract(p, _AFTER, 1)).alias("next"),
         ),
     )
     return F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), pieces.alias("piece"))
@@ -88,7 +97,7 @@ def _valid() -> Column:
 
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match in ``docs`` (id, text): id, text_hash, kind, start, end,
-    value and ``context``, the words around it. Kind ``word`` has all words
+    value and ``contexts``, the patterns around it. Kind ``word`` has all words
     with a digit or an @."""
     text = F.col("text")
     found = [
@@ -107,10 +116,13 @@ def _matches(docs: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*key).orderBy("at")
     end = F.sum(F.col("length") + F.coalesce(F.length("value"), F.lit(0))).over(in_order)
-    placed = rows.withColumn("end", end.cast("int")).withColumn("after", F.lead("first").over(in_order))
-    context = F.concat_ws(" _ ", "before", "after")
+    placed = rows.withColumn("end", end.cast("int")).withColumn("after", F.lead("next").over(in_order))
+    sides = F.array(
+        F.when(F.col("before") != "", F.concat("before", F.lit(" _"))),
+        F.when(F.col("after") != "", F.concat(F.lit("_ "), "after")),
+    )
     return placed.where(F.col("value").isNotNull() & _valid()).select(
-        *key, (F.col("end") - F.length("value")).alias("start"), "end", "value", context.alias("context")
+        *key, (F.col("end") - F.length("value")).alias("start"), "end", "value", F.array_compact(sides).alias("contexts")
     )
 
 
@@ -129,17 +141,20 @@ def context_scores(edges: DataFrame) -> DataFrame:
     value and ``seed`` (whether the value has a known format). Returns value
     and score of the values without one that reach ``MIN_CONFIDENCE``."""
     edges = edges.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    fertile = edges.groupBy("context").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    edges = edges.join(fertile.select("context"), "context").checkpoint()
+    # A context must hold enough accepted values and one more to discover anything.
+    useful = edges.groupBy("context").agg(F.count("*").alias("n"), F.count_if(~F.col("seed")).alias("unknown"))
+    useful = useful.where((F.col("n") > MIN_SEEDS) & (F.col("unknown") > 0)).select("context")
+    edges = edges.join(useful, "context").checkpoint()
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        contexts = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"))
-        values = edges.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = edges.join(values, "value").select(
-            "context", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("score")
+        contexts = scored.groupBy("context").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count_if(F.col("score") > 0).alias("accepted")
         )
-        scored = scored.checkpoint()
-    return scored.where(~F.col("seed") & (F.col("score") >= MIN_CONFIDENCE)).select("value", "score").distinct()
+        trusted = contexts.where((F.col("accepted") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+        values = edges.where("NOT seed").join(trusted, "context").groupBy("value").agg(F.max("confidence").alias("best"))
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
+        scored = edges.join(values, "value", "left").select("context", "value", "seed", score.alias("score")).checkpoint()
+    return scored.where(~F.col("seed") & (F.col("score") > 0)).select("value", "score").distinct()
 
 
 def personal_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,12 +163,12 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(quote(id_column)).alias("id"), F.col(quote(text)).alias("text"))
     matches = _matches(rows).checkpoint()
-    unknown = _unknown(matches).where("context <> ''")
+    unknown = _unknown(matches).where(F.col("value").rlike(CANDIDATE))
     known = matches.where("kind <> 'word'")
-    edges = known.select("context", "value", F.lit(True).alias("seed")).unionByName(
-        unknown.select("context", "value", F.lit(False).alias("seed"))
+    edges = known.select("value", F.lit(True).alias("seed"), F.explode("contexts").alias("context")).unionByName(
+        unknown.select("value", F.lit(False).alias("seed"), F.explode("contexts").alias("context"))
     )
-    found = unknown.join(context_scores(edges.where("context <> ''")), "value").withColumn("kind", F.lit("context"))
+    found = unknown.join(context_scores(edges), "value").withColumn("kind", F.lit("context"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     span = F.struct(rank.alias("rank"), "start", "end", "kind")
     columns = ["id", "text_hash", "kind", "start", "end"]

@@ -80,6 +80,36 @@ def test_identifiers_of_unknown_format_are_found_by_their_context(spark):
     assert found[21] == []
 
 
+def discovered(spark, texts: dict[int, str]) -> dict[int, list[str]]:
+    rows = personal_data.personal_spans(documents(spark, texts)).join(documents(spark, texts), "doc_id").collect()
+    found = span_texts(rows, "spans")
+    return {i: [value for kind, value in found[i] if kind == "context"] for i in texts}
+
+
+def test_varying_next_words_do_not_hide_an_identifier(spark):
+    texts = {i: f"please write to user{i}@mail.example {sentence(i, 6)}" for i in range(8)}
+    texts |= {20: f"please write to @kim_77 {sentence(99, 6)}", 21: "@kim_77", 22: "order66 was late", 23: "please write to 12"}
+    found = discovered(spark, texts)
+    assert found.pop(20) == found.pop(21) == ["@kim_77"]
+    assert not any(found.values())
+
+
+def test_texts_without_context_discover_nothing(spark):
+    texts = {i: f"user{i}@mail.example" for i in range(6)} | {10: "order66", 11: "chapter7"}
+    assert not any(discovered(spark, texts).values())
+
+
+def test_discovered_identifiers_bring_their_own_patterns(spark):
+    # Handles are found after "write to"; only they reveal the pattern "signed by".
+    texts = {i: f"please write to user{i}@mail.example {sentence(i, 6)}" for i in range(40)}
+    texts |= {100 + i: f"please write to @kim_{i} {sentence(-i - 1, 6)}" for i in range(8)}
+    texts |= {200 + i: f"{sentence(i, 4)} was signed by @kim_{i}" for i in range(8)}
+    texts |= {300: f"{sentence(7, 4)} was signed by lee#5", 301: f"{sentence(7, 4)} was left by room5"}
+    found = discovered(spark, texts)
+    assert found[300] == ["lee#5"] and found[301] == []
+    assert all(found[base + i] == [f"@kim_{i}"] for base in (100, 200) for i in range(8))
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = personal_data.personal_spans(odd_documents(spark)).collect()
     assert len(rows) == 10 and all(r.spans == [] for r in rows)
@@ -90,14 +120,41 @@ def digest(matches: list[tuple[str, int, int]]) -> str:
     return hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in matches).encode()).hexdigest()
 
 
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    """The known formats by plain matching, without the guards against long runs."""
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value, digits: all(int(p) <= 255 for p in value.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda value, digits: 16 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value, digits: 8 <= len(digits) <= 15),
+    }
+    return [
+        (kind, *m.span())
+        for kind, (pattern, valid) in formats.items()
+        for m in re.finditer(pattern, text)
+        if valid(m[0], re.sub("[^0-9]", "", m[0]))
+    ]
+
+
+def plain_secrets(text: str) -> list[tuple[str, int, int]]:
+    name = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(name, text, re.I | re.A) if len(m[2]) >= 12]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
 def test_known_formats_of_the_corpus_equal_plain_matching(spark):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir()}/documents.parquet").collect()}
-    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-    for r in document_personal_data(spark, data_dir()).where("n_ip + n_card + n_phone = 0").collect():
-        assert r.base_sha256 == digest([("email", *m.span()) for m in email.finditer(texts[r.doc_id])])
-    for r in document_secrets(spark, data_dir()).where("n_assign + n_access = 0").collect():
-        found = [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", texts[r.doc_id]) if len(m[0]) >= 16]
-        assert r.base_sha256 == digest(found)
+    personal, secrets = document_personal_data(spark, data_dir()).collect(), document_secrets(spark, data_dir()).collect()
+    assert len(personal) == len(secrets) == len(texts)
+    assert all(r.base_sha256 == digest(plain_personal_data(texts[r.doc_id])) for r in personal)
+    assert all(r.base_sha256 == digest(plain_secrets(texts[r.doc_id])) for r in secrets)
 
 
 controls = st.sampled_from(["<|end|>", "<|role|>", "[INST]", "</s>", "<<SYS>>", "<", "[", "\\", "|", "s>", "x", "\n"])
