@@ -1,7 +1,8 @@
 """Scanning texts for secrets: known formats, and strings too random to be words.
 
 Known formats are assignments to a password-like name, cloud access keys and
-long hexadecimal strings. Any other long token is scanned by a sliding window:
+long hexadecimal strings. Any other long token, and any long part of a token that
+no known format covers, is scanned by a sliding window:
 the Shannon entropy of the window's characters is kept up to date from counts
 as the window moves, and compared with the limit of the token's character
 class. An allow-list suppresses harmless tokens such as UUIDs and
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_TOKEN = 20
+TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
 
 #: Character classes from narrow to wide: name, all its characters, window
 #: length, and the least entropy in bits a character of a suspicious window.
@@ -45,7 +47,9 @@ CLASSES = (
 
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
-    r"[A-Za-z]+([-_/=+][A-Za-z]+)*[0-9]{0,4}",  # words, joined or numbered
+    # Words, joined or numbered. Capitals may start a word or fill it; a small
+    # letter alone between capitals is what random keys have and words lack.
+    r"(?:[A-Z]*+[a-z]{2,}+|[A-Z]++|(?<![A-Za-z])[a-z]|[-_/=+])*+[0-9]{0,4}",
     r"[0-9+/_=-]+",  # numbers, dates, rulers
 )
 
@@ -80,6 +84,17 @@ def random_part(token: str) -> tuple[int, int] | None:
     return (high[0], high[-1] + width) if high else None
 
 
+def uncovered(start: int, end: int, known: list[tuple[int, int, int]], at: int) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` outside the sorted spans ``known[at:]``."""
+    while at < len(known) and known[at][0] < end:
+        if start < known[at][0]:
+            yield start, known[at][0]
+        start = max(start, known[at][1])
+        at += 1
+    if start < end:
+        yield start, end
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, end, index of the kind) of every secret, in text order."""
     found = [(*m.span(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
@@ -90,9 +105,13 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     for m in TOKEN.finditer(text):
         while at < len(known) and known[at][1] <= m.start():
             at += 1
-        overlaps = at < len(known) and known[at][0] < m.end()
-        if not overlaps and not allowed.fullmatch(m[0]) and (part := random_part(m[0])):
-            found.append((m.start() + part[0], m.start() + part[1], 3))
+        for start, end in uncovered(*m.span(), known, at):
+            if end - start < m.end() - m.start():
+                # A separator next to a known secret belongs to neither side.
+                start += end - start - len(text[start:end].lstrip("+/_=-"))
+            part = text[start:end]
+            if len(part) >= MIN_TOKEN and not allowed.fullmatch(part) and (found_at := random_part(part)):
+                found.append((start + found_at[0], start + found_at[1], 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 

@@ -42,6 +42,22 @@ def test_secrets_of_each_kind(spark):
     assert clean[2] == "the value [SECRET] was left here" and clean[4] == texts[4]
 
 
+def test_secrets_beside_known_formats_and_of_letters_only(spark):
+    letters, key = "qXvRbmKdpLwTczBnYcHjSf", f"AKIA{'Z9' * 8}"
+    texts = {
+        1: f"keys {key}/{RANDOM} end",
+        2: f"key {letters} end",
+        3: "getUserNameFromRequestHeader HTTPServerConnectionFactory a-list-of-a-few-joined-words docs/reference/index2024",
+        4: f"{RANDOM}-{'0123456789abcdef' * 2}-{RANDOM[::-1]}",
+        5: "Donaudampfschifffahrtsgesellschaft iPhoneAccessoriesCatalogue SOME_LONG_CONSTANT_NAME",
+    }
+    found = span_texts(secret_scan.find_secrets(documents(spark, texts)).collect(), "secrets")
+    assert found[1] == [("access", key), ("entropy", RANDOM)]
+    assert found[2] == [("entropy", letters)]
+    assert found[3] == found[5] == []
+    assert [kind for kind, _ in found[4]] == ["entropy", "hex", "entropy"] and found[4][2][1] == RANDOM[::-1]
+
+
 def test_sliding_entropy_equals_a_fresh_count():
     token = "aab1c2d2aaaaZZZZ" * 3
     for width in (4, 20):
