@@ -11,22 +11,47 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
 from tablehealth.operators.volume import rolling_from_counts
-from tablehealth.sources.tables import committed, replaceable, shared_dir
+from tablehealth.sources.tables import committed, list_dirs, replaceable, shared_dir
+
+#: Makes a finished write leave its marker, whatever the session's setting.
+MARKED = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _version_for(spark: SparkSession, through: str, rows: int, content: str) -> str:
+    """The folder below ``through`` for an input of so many rows and this content.
+
+    That is the newest version if it was begun for the same input, and otherwise a
+    new one, which keeps its input's description in the table ``input``.
+    """
+    names = map(os.path.basename, list_dirs(spark, through))
+    versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    newest = max(versions, default=0)
+    described = os.path.join(through, f"version={newest}", "input")
+    if newest and committed(spark, described):
+        if spark.read.parquet(described).first() == (rows, content):
+            return os.path.join(through, f"version={newest}")
+        newest += 1
+    folder = os.path.join(through, f"version={max(newest, 1)}")
+    description = spark.range(1).select(F.lit(rows).cast("bigint").alias("rows"), F.lit(content).alias("content"))
+    description.write.mode("overwrite").option(*MARKED).parquet(replaceable(spark, os.path.join(folder, "input")))
+    return folder
 
 
 def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> DataFrame:
     """Audit every load of ``df`` and write the outcome below ``path``.
 
-    The folder ``through=<latest load>`` gets three tables: ``published`` (one row
-    per sound key, from its latest published load), ``rejected`` (rows with
-    their ``reason``) and ``held`` (the rows of held loads). Tables that a
-    stopped run has finished are kept and the others written anew; when newer
-    loads have come, the state through them is written beside the old one.
+    The folder ``through=<latest load>/version=<number>`` gets three tables:
+    ``published`` (one row per sound key, from its latest published load),
+    ``rejected`` (rows with their ``reason``) and ``held`` (the rows of held
+    loads). A run on the same rows keeps the tables that a stopped run has finished
+    and writes the others anew. When rows have come late or changed, a
+    new version is written beside the old one, and so is the state through newer
+    loads; the highest number is the current one.
     Returns one row per load: load_date, status, row_count, null_key_rows,
     conflicting_rows, new_keys and replaced_keys. Rows without a load are rejected.
     """
@@ -35,13 +60,22 @@ def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> D
     at = F.col(quote(load))
     names = [f"k{i}" for i in range(len(keys))]
     tagged = df.select(
-        at.alias("load"), *[F.col(quote(k)).alias(n) for k, n in zip(keys, names, strict=True)], F.struct("*").alias("row")
+        at.alias("load"),
+        *[F.col(quote(k)).alias(n) for k, n in zip(keys, names, strict=True)],
+        F.struct("*").alias("row"),
+        # Hashes skip NULLs, so their places are hashed as well.
+        F.xxhash64("*", F.array(*[F.col(quote(c)).isNull() for c in df.columns])).alias("hash"),
     )
     whole_key = F.forall(F.array(*[F.col(n).isNotNull() for n in names]), lambda filled: filled)
     dated = tagged.where("load IS NOT NULL")
 
-    counts = dated.groupBy("load").agg(F.count("*").alias("row_count"), F.count_if(~whole_key).alias("null_key_rows"))
-    rolled = rolling_from_counts(counts, "load", "row_count")
+    counts = tagged.groupBy("load").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~whole_key).alias("null_key_rows"),
+        F.sum(F.col("hash").cast("decimal(20,0)")).alias("content"),
+    )
+    counts = counts.checkpoint()
+    rolled = rolling_from_counts(counts.where("load IS NOT NULL").drop("content"), "load", "row_count")
     loads = rolled.withColumn("status", F.when(F.col("status") == "Passed", "published").otherwise("held"))
     loads = loads.select("load", "status", "row_count", "null_key_rows").checkpoint()
 
@@ -60,12 +94,12 @@ def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> D
     rejected = passed.withColumn("reason", reason).where("reason IS NOT NULL").select("row.*", "reason")
     held = tagged.join(loads.where("status = 'held'"), "load", "left_semi").select("row.*")
 
-    through = os.path.join(path, f"through={loads.agg(F.max('load')).collect()[0][0]}")
-    for name, rows in (("published", latest.select("row.*")), ("rejected", rejected), ("held", held)):
-        target = os.path.join(through, name)
+    latest_load, rows, content = counts.agg(F.max("load"), F.sum("row_count"), F.sum("content")).collect()[0]
+    folder = _version_for(spark, os.path.join(path, f"through={latest_load}"), rows or 0, str(content))
+    for name, table in (("published", latest.select("row.*")), ("rejected", rejected), ("held", held)):
+        target = os.path.join(folder, name)
         if not committed(spark, target):
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(replaceable(spark, target))
+            table.write.mode("overwrite").option(*MARKED).parquet(replaceable(spark, target))
 
     per_load = found.groupBy("load").agg(
         F.sum(F.when(F.col("versions") > 1, F.col("rows")).otherwise(0)).alias("conflicting_rows"),

@@ -17,7 +17,7 @@ from tablehealth import TableSpec, quality_report
 from tablehealth.jobs import ledger, maintenance
 from tablehealth.__main__ import main as command_line
 from tablehealth.operators import approx, columns, duplicates, keysearch, scope
-from tablehealth.plans import history, sinks, specs
+from tablehealth.plans import history, publish, sinks, specs
 from tablehealth.plans.observed import write_with_checks
 from tests.conftest import data_dir
 
@@ -394,7 +394,7 @@ def test_command_line_on_a_catalog_table(spark, scratch):
 
 def test_published_loads_account_for_every_row(spark, lines, scratch):
     report = maintenance.audited_load_publish(spark, data_dir(), scratch).collect()
-    folder = os.path.join(scratch, f"through={max(r.load_date for r in report)}")
+    folder = os.path.join(scratch, f"through={max(r.load_date for r in report)}", "version=1")
     published, rejected, held = (spark.read.parquet(os.path.join(folder, n)) for n in ("published", "rejected", "held"))
     passed = [r for r in report if r.status == "published"]
     assert published.count() == published.select(*ledger.KEYS).distinct().count() == sum(r.new_keys for r in passed)
@@ -406,3 +406,36 @@ def test_published_loads_account_for_every_row(spark, lines, scratch):
     files = sorted(published.inputFiles())
     assert sorted(map(str, maintenance.audited_load_publish(spark, data_dir(), scratch).collect())) == sorted(map(str, report))
     assert sorted(spark.read.parquet(os.path.join(folder, "published")).inputFiles()) == files
+
+
+def test_late_rows_are_published_and_stopped_runs_resume(spark, scratch, monkeypatch):
+    def run(rows):
+        df = spark.createDataFrame(rows, "id int, day int, value string")
+        report = publish.publish_loads(df, ["id"], "day", scratch).collect()
+        folders = sorted(os.listdir(os.path.join(scratch, "through=8")))
+        tables = os.path.join(scratch, "through=8", folders[-1])
+        published = {tuple(r) for r in spark.read.parquet(os.path.join(tables, "published")).collect()}
+        assert len(published) == sum(r.new_keys for r in report)
+        return published, folders
+
+    rows = [(10 * day + i, day, "a") for day in range(1, 9) for i in range(3)]
+    first, folders = run(rows)
+    assert first == {r for r in rows if r[1] > 6} and folders == ["version=1"]
+    more = [*rows, (99, 8, "late"), (98, 7, "late")]
+
+    def stop_at_held_rows(spark, path):
+        if path.endswith("held"):
+            raise InterruptedError
+        return path
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(publish, "replaceable", stop_at_held_rows)
+        run(more)
+    finished = os.path.join(scratch, "through=8", "version=2", "published")
+    files = sorted(os.listdir(finished))
+    late, folders = run(more[::-1])
+    assert late == first | {(99, 8, "late"), (98, 7, "late")} and folders == ["version=1", "version=2"]
+    assert sorted(os.listdir(finished)) == files
+    # The same number of rows with another value is a change.
+    changed, folders = run([*rows, (99, 8, None), (98, 7, "late")])
+    assert (99, 8, None) in changed and len(folders) == 3
