@@ -26,11 +26,9 @@ from tablehealth.llm import (
     secret_scan,
     subword_pieces,
 )
+from tablehealth.llm.selection import sent_if_small
 from tablehealth.sources.tables import table_path
 
-#: The likelihood ratio takes its trusted texts from this many labelled documents at most.
-MAX_TRUSTED = 20_000
-
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -53,18 +51,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule counts of every document and whether it is kept. Trusted texts
-    are those labelled as good and not toxic."""
+    are all those labelled as good and not toxic."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = (
-        _read(spark, data_dir, "labels")
-        .where("quality = 1 and toxic = 0")
-        .select("doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_TRUSTED)
-        .distinct()
-        .withColumn("trusted", F.lit(True))
-    )
-    flagged = docs.join(F.broadcast(trusted), "doc_id", "left")
+    good = _read(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    flagged = docs.join(sent_if_small(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
     ratios = quality_rules.log_ratios(quality_rules.ngram_counts(flagged, "text", "trusted"))
     return quality_rules.judge(docs, "text", ratios).select("doc_id", "verdict.*")
 
