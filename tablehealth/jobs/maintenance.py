@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablehealth.jobs.ledger import KEYS, SCOPE_COLUMN, SPEC, TABLE, UPDATE, ledger
-from tablehealth.operators import approx, duplicates, keysearch, seasonal
+from tablehealth.operators import approx, duplicates, keysearch, repairs, seasonal
 from tablehealth.plans import history, observed, publish, sinks, specs
 from tablehealth.plans.suite import quality_report
-from tablehealth.sources.tables import run_dir
+from tablehealth.sources.tables import run_dir, scan_table
 from tablehealth.spec import TableSpec
 
 
@@ -136,3 +136,19 @@ def audited_load_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     """Audit each ledger load and publish the sound rows of those that did not shrink."""
     path = run_dir(spark, "audited_load_publish", out_dir)
     return publish.publish_loads(ledger(spark, data_dir), KEYS, UPDATE, path)
+
+
+def feed_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The supplier price feed as a typed table: every line once, from its latest
+    delivery, with lines that can't be read in full set aside."""
+    path = os.path.join(run_dir(spark, "feed_typed_load", out_dir), "feed_typed")
+    types = {"unit_price": "double", "qty": "bigint", "pack_size": "bigint", "valid_from": "date"}
+    feed = scan_table(spark, data_dir, "feed_raw")
+    return repairs.write_typed_lines(feed, ["file_name", "line_no"], "received_on", types, path)
+
+
+def account_history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which version of each account was in force, from when to when."""
+    path = os.path.join(run_dir(spark, "account_history_repair", out_dir), "account_history")
+    accounts = scan_table(spark, data_dir, "account_master")
+    return repairs.write_repaired_history(accounts, "account_id", "version", "valid_from", "is_current", path)

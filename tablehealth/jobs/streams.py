@@ -81,3 +81,15 @@ def stream_completeness_alerts(spark: SparkSession, data_dir: str, out_dir: str
     """NULL shares of the meter events' columns for every day, late rows included."""
     out = run_dir(spark, "stream_completeness_alerts", out_dir)
     return checks.stream_completeness(_meters(spark, data_dir), out, "event_ts", "event_uid")
+
+
+def stream_silent_meters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Silences of more than three days of each meter, ended or still open."""
+    out = run_dir(spark, "stream_silent_meters", out_dir)
+    return checks.stream_silences(_meters(spark, data_dir), "meter_id", "event_ts", out)
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How late the meter events of each kind arrive: quantiles of their delay."""
+    out = run_dir(spark, "stream_late_arrivals", out_dir)
+    return checks.stream_delays(_meters(spark, data_dir), "kind", "event_ts", "ingest_ts", out)

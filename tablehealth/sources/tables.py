@@ -111,6 +111,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    jpath, fs = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def table_exists(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether ``table`` exists in ``data_dir`` (or, failing that, in the catalog)."""
     if path_exists(spark, table_path(data_dir, table)):

@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
@@ -28,6 +28,9 @@ from tablehealth.sources.tables import is_folder, table_path
 from tablehealth.spec import ResolvedColumn, TableSpec
 from tablehealth.streaming.batches import BatchTable, Merge
 
+#: Size of the quantile sketches of delays; the error falls as it grows.
+DELAY_SKETCH_SIZE = 4000
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None
@@ -64,6 +67,10 @@ def _collect(
 def _counted(stream: DataFrame, out_dir: str, keys: Sequence[tuple[str, str]], counts: dict[str, str]) -> DataFrame:
     """Counts per key over the whole stream. ``keys`` are (SQL, name) pairs,
     ``counts`` maps a name to a SQL aggregate that adds up over batches."""
+    return _count_table(stream, out_dir, keys, counts).read()
+
+
+def _count_table(stream: DataFrame, out_dir: str, keys: Sequence[tuple[str, str]], counts: dict[str, str]) -> BatchTable:
     names = [name for _, name in keys]
     rows = stream.selectExpr(*[f"{sql} AS {name}" for sql, name in keys])
     types = [f"{name} {rows.schema[name].dataType.simpleString()}" for name in names]
@@ -76,7 +83,40 @@ def _counted(stream: DataFrame, out_dir: str, keys: Sequence[tuple[str, str]], c
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*names).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
-    return _collect(stream, out_dir, ddl, reduce, merge).read()
+    return _collect(stream, out_dir, ddl, reduce, merge)
+
+
+def _keep_results(
+    results: DataFrame, keys: Sequence[str], counts: BatchTable, out_dir: str, may_vanish: bool = False
+) -> DataFrame:
+    """Write the result rows that are new or have changed to ``out_dir``/results,
+    and return the current row of each key. ``results`` follow from ``counts``;
+    a run that brings no batch, or one restarted after it wrote its rows, writes none.
+
+    Each row carries the batch up to which it holds, ``as_of_batch``, and
+    replaces earlier rows of its key. Where results ``may_vanish``, the last row of
+    one that no longer holds is marked ``withdrawn``.
+    """
+    columns = results.columns
+    ddl = ", ".join([f"{quote(f.name)} {f.dataType.simpleString()}" for f in results.schema.fields] + ["as_of_batch bigint, withdrawn boolean"])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*[F.col(quote(c)) for c in rows.columns]), "as_of_batch").alias("__row")
+        return rows.groupBy(*[F.col(quote(k)).alias(f"__{k}") for k in keys]).agg(latest).select("__row.*")
+
+    table = BatchTable(results.sparkSession, os.path.join(out_dir, "results"), ddl, newest)
+    if not table.has(counts.last):
+        changed = results.withColumn("withdrawn", F.lit(False))
+        if table.parts:
+            known = table.read().where("NOT withdrawn").select(*columns)
+            changed = results.subtract(known).withColumn("withdrawn", F.lit(False))
+            if may_vanish:
+                held = results.select(*[F.col(quote(k)).alias(f"__{k}") for k in keys])
+                same = [F.col(quote(k)).eqNullSafe(F.col(quote(f"__{k}"))) for k in keys]
+                changed = changed.union(known.join(held, same, "left_anti").withColumn("withdrawn", F.lit(True)))
+        as_of = F.lit(counts.last).cast("bigint").alias("as_of_batch")
+        table.add(changed.select(*[F.col(quote(c)) for c in columns], as_of, "withdrawn"), counts.last)
+    return table.read().where("NOT withdrawn").select(*columns)
 
 
 def stream_null_counters(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -155,21 +195,95 @@ def stream_completeness(
     stream: DataFrame, out_dir: str, event_time: str, key: str, null_pct_limit: float = 5.0
 ) -> DataFrame:
     """NULL share of every column but ``key`` and ``event_time`` for each day of
-    the event time as written; late rows update their day. Columns:
-    event_date, column_name, row_count, null_count, null_pct, status."""
+    the event time as written. The rows are kept in ``out_dir``/results, where late
+    rows replace those of their day. Columns: event_date, column_name,
+    row_count, null_count, null_pct, status."""
     names = [c for c in stream.columns if c not in (key, event_time)]
     counts = {"n": "count(1)"} | {f"n{i}": f"count_if({quote(c)} IS NULL)" for i, c in enumerate(names)}
-    days = _counted(stream, out_dir, [(f"to_date({quote(event_time)})", "event_date")], counts)
+    table = _count_table(stream, out_dir, [(f"to_date({quote(event_time)})", "event_date")], counts)
     structs = [
         F.struct(F.lit(name).alias("column_name"), F.col("n").alias("row_count"), F.col(f"n{i}").alias("null_count"))
         for i, name in enumerate(names)
     ]
     share = F.col("null_count") * F.lit(100.0) / F.col("row_count")
-    return days.select("event_date", F.inline(F.array(*structs))).select(
+    results = table.read().select("event_date", F.inline(F.array(*structs))).select(
         "*",
         share.alias("null_pct"),
         F.when(F.col("null_count") * 100.0 > null_pct_limit * F.col("row_count"), "Failed").otherwise("Passed").alias("status"),
     )
+    return _keep_results(results, ["event_date", "column_name"], table, out_dir)
+
+
+def stream_silences(stream: DataFrame, sender: str, event_time: str, out_dir: str, hours: int = 72) -> DataFrame:
+    """Silences of more than ``hours`` (24 or more) between two successive events
+    of a sender, or after its last one if other senders went on for longer.
+
+    The first and last event of each sender and day are kept, which is all that
+    silences depend on; late events change them, so they shorten, split or
+    withdraw silences reported earlier in ``out_dir``/results. Columns: the sender,
+    silent_since and resumed_at (NULL while the silence lasts).
+    """
+    if hours < 24:
+        raise ValueError("silences are measured between days of events: hours must be at least 24")
+    kind = stream.schema[sender].dataType.simpleString()
+    time = stream.schema[event_time].dataType.simpleString()
+    key = quote(sender)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        rows = batch.where(F.col(quote(event_time)).isNotNull())
+        return merge(rows.selectExpr(key, f"to_date({quote(event_time)}) AS day", *[f"{quote(event_time)} AS {c}" for c in ("first", "last")]))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(F.col(key), "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    table = _collect(stream, out_dir, f"{key} {kind}, day date, first {time}, last {time}", reduce, merge)
+    days = table.read()
+    following = F.lead("first").over(Window.partitionBy(F.col(key)).orderBy("day"))
+    limit = F.col("last") + F.expr(f"make_dt_interval(0, {int(hours)})")
+    newest = days.select(F.max("last")).scalar()
+    silences = (
+        days.withColumn("resumed_at", following)
+        .where(F.coalesce("resumed_at", newest) > limit)
+        .select(F.col(key), F.col("last").alias("silent_since"), "resumed_at")
+    )
+    return _keep_results(silences, [sender, "silent_since"], table, out_dir, may_vanish=True)
+
+
+def stream_delays(
+    stream: DataFrame, group: str, event_time: str, arrival: str, out_dir: str, probabilities: Sequence[float] = (0.5, 0.9, 0.99)
+) -> DataFrame:
+    """Quantiles of the time from event to arrival, for each value of ``group``.
+
+    Every batch adds one mergeable quantile sketch per group, so neither the work
+    of a batch nor what is kept grows with the rows seen before. With
+    ``DELAY_SKETCH_SIZE`` the error in rank is about 0.001. Columns: the group, probability,
+    row_count (exact) and delay_us (negative where a row arrived before its event).
+    """
+    key = quote(group)
+    between = f"({quote(arrival)} - {quote(event_time)})"
+    parts = (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    delay = "CAST(1000000 * (" + " + ".join(f"extract({unit} FROM {between}) * {n}" for unit, n in parts) + ") AS bigint)"
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        sketch = F.kll_sketch_agg_bigint(F.expr(delay), DELAY_SKETCH_SIZE)
+        return batch.groupBy(F.col(key)).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sketch = F.kll_merge_agg_bigint("sketch", DELAY_SKETCH_SIZE)
+        return rows.groupBy(F.col(key)).agg(F.sum("row_count").alias("row_count"), sketch.alias("sketch"))
+
+    kind = stream.schema[group].dataType.simpleString()
+    table = _collect(stream, out_dir, f"{key} {kind}, row_count bigint, sketch binary", reduce, merge)
+    quantiles = [
+        F.struct(
+            F.lit(float(p)).alias("probability"),
+            F.col("row_count"),
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(p))).alias("delay_us"),
+        )
+        for p in probabilities
+    ]
+    results = table.read().select(F.col(key), F.inline(F.array(*quantiles)))
+    return _keep_results(results, [group, "probability"], table, out_dir)
 
 
 def stream_dedup(stream: DataFrame, key: str, order_column: str, out_dir: str) -> DataFrame:
@@ -207,7 +321,8 @@ def stream_load_checks(
     are ignored.
     """
     names = [(quote(update_column), "load_date"), (quote(keys[0]), "k0"), (quote(keys[1]), "k1")]
-    per_key = _counted(stream, out_dir, names, {"n": "count(1)"}).where("load_date IS NOT NULL")
+    table = _count_table(stream, out_dir, names, {"n": "count(1)"})
+    per_key = table.read().where("load_date IS NOT NULL")
     has_key = F.col("k0").isNotNull() & F.col("k1").isNotNull()
     sums = per_key.groupBy("load_date").agg(
         F.sum("n").alias("row_count"),
@@ -223,7 +338,8 @@ def stream_load_checks(
     )
     rolled = rolling_from_counts(loads, "load_date", "row_count", min_volume_ratio, baseline_periods)
     columns = ["load_date", "row_count", "key_null_cells", "dup_keys_in_load", "keys_seen_before"]
-    return rolled.select(*columns, F.col("status").alias("volume_status"))
+    results = rolled.select(*columns, F.col("status").alias("volume_status"))
+    return _keep_results(results, ["load_date"], table, out_dir)
 
 
 BATCH_REPORT_DDL = (

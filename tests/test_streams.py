@@ -82,6 +82,70 @@ def test_late_rows_update_their_day(spark, scratch):
     assert sorted((r.distinct_events, r.closed) for r in second) == [(1, False), (2, True)]
 
 
+def test_result_rows_are_written_and_replaced(spark, scratch):
+    out = os.path.join(scratch, "out")
+
+    def run():
+        stream = checks.read_stream(spark, scratch, "meter_events")
+        found = checks.stream_completeness(stream, out, "event_ts", "event_uid").where("column_name = 'kind'")
+        written = spark.read.parquet(os.path.join(out, "results", "*")).where("column_name = 'kind'")
+        return sorted(r.row_count for r in found.collect()), sorted((r.as_of_batch, r.row_count) for r in written.collect())
+
+    events(spark, scratch, [[("a", 0, 1), ("b", 5, 1), ("c", 5, 1)]])
+    assert run() == ([1, 2], [(0, 1), (0, 2)])
+    events(spark, scratch, [[("late", 0, 900), ("also late", 0, 900)]])
+    assert run() == ([2, 3], [(0, 1), (0, 2), (1, 3)])
+    assert run() == ([2, 3], [(0, 1), (0, 2), (1, 3)])
+
+
+def test_late_events_withdraw_a_silence(spark, scratch):
+    out = os.path.join(scratch, "out")
+
+    def run():
+        stream = checks.read_stream(spark, scratch, "meter_events")
+        return sorted((r.silent_since.day, r.resumed_at and r.resumed_at.day) for r in checks.stream_silences(stream, "meter_id", "event_ts", out).collect())
+
+    events(spark, scratch, [[("a", 0, 1), ("b", 6, 1), ("c", 9, 1)]])
+    assert run() == [(1, 7)]  # from day 7 to day 10 are exactly 72 hours
+    events(spark, scratch, [[("late", 3, 900)]])
+    assert run() == []
+    events(spark, scratch, [[("new", 20, 1)]])
+    assert run() == [(10, 21)]
+
+
+def test_delay_quantiles_keep_their_rank(spark):
+    found = streams.stream_late_arrivals(spark, data_dir()).collect()
+    rows = spark.read.parquet(os.path.join(data_dir(), "meter_events.parquet")).select("kind", "event_ts", "ingest_ts").toPandas()
+    delays = (rows.ingest_ts - rows.event_ts).dt.total_seconds().mul(1e6).round()
+    assert len(found) == 3 * rows.kind.nunique()
+    for r in found:
+        own = delays[rows.kind == r.kind]
+        assert len(own) == r.row_count
+        assert (own <= r.delay_us).mean() >= r.probability - 0.005 and (own < r.delay_us).mean() <= r.probability + 0.005
+
+
+def test_two_hundred_batches_rewrite_rows_twice_and_leave_few_folders(spark, scratch):
+    written = []
+
+    class Counting(BatchTable):
+        def _write(self, rows, level, first, last):
+            written.append((last - first + 1) * (level > 0))
+            return super()._write(rows, level, first, last)
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = Counting(spark, scratch, "k int, n bigint", total)
+    for batch in range(200):
+        table.add(spark.range(1).selectExpr("0 AS k", "1L AS n").coalesce(1), batch)
+        if batch == 100:
+            table = Counting(spark, scratch, "k int, n bigint", total)
+    again = BatchTable(spark, scratch, "k int, n bigint", total)
+    assert [r.n for r in again.read().collect()] == [r.n for r in table.read().collect()] == [200]
+    assert sum(written) <= 2 * 200
+    assert len(again.folders()) <= 2 * COMPACT_AFTER and len(os.listdir(scratch)) <= 5 * COMPACT_AFTER
+
+
 def test_a_stream_without_rows_raises(spark, scratch):
     os.makedirs(os.path.join(scratch, "meter_events.parquet"))
     with pytest.raises(EmptyScopeError):
