@@ -11,16 +11,19 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablehealth.functions.exprs import quote
 from tablehealth.operators.volume import rolling_from_counts
-from tablehealth.sources.tables import committed, list_dirs, replaceable, shared_dir
+from tablehealth.sources.tables import committed, list_dirs, new_run_dir, remove_dir, replaceable, shared_dir
 
 #: Makes a finished write leave its marker, whatever the session's setting.
 MARKED = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
+#: The rows of a key with more rows than this are combined before they meet in one task.
+CROWD = 10_000
+
 
 def _version_for(spark: SparkSession, through: str, rows: int, content: str) -> str:
     """The folder below ``through`` for an input of so many rows and this content.
@@ -42,6 +45,47 @@ def _version_for(spark: SparkSession, through: str, rows: int, content: str) ->
     return folder
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df``, written to ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _combined(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per load and key: its least and greatest row, which differ if any do, and its number of rows."""
+    return rows.groupBy("load", *names, "passed").agg(
+        F.min("row").alias("least"), F.max("row").alias("greatest"), F.count("*").alias("n")
+    )
+
+
+def _audited(rows: DataFrame, combined: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What becomes of each row with a whole key, in one shuffle by key.
+
+    ``conflicting``: its key has different rows in this load. ``sound``: it stands
+    for its key in a published load (one of several exact copies does), ``fresh``
+    when that is the key's first such load and ``latest`` when it is the last.
+    A combined group comes as one row, or as two if its rows differ, and ``n``
+    shares out the rows that they stand for; ``rejected`` leaves these out.
+    ``row`` is kept only where a table needs it.
+    """
+    parts = """inline(IF(least = greatest, array(struct(least AS row, n AS n)),
+        array(struct(least AS row, n - 1 AS n), struct(greatest AS row, 1L AS n))))"""
+    groups = combined.select("load", *names, "passed", F.lit(True).alias("combined"), F.expr(parts))
+    single = rows.select("load", *names, "passed", F.lit(False).alias("combined"), "row", F.lit(1).cast("bigint").alias("n"))
+
+    by_key, by_load = Window.partitionBy(*names), Window.partitionBy(*names, "load")
+    # All windows share the rows dealt by key and one sort: the numbering asks for the longest order.
+    marked = single.union(groups).repartition(*names).withColumn("copy", F.row_number().over(by_load.orderBy("load")))
+    marked = marked.withColumn("conflicting", F.min("row").over(by_load) != F.max("row").over(by_load))
+    marked = marked.withColumn("sound", F.expr("passed AND NOT conflicting AND copy = 1"))
+    sound_load = F.when(F.col("sound"), F.col("load"))
+    marked = marked.withColumns({"first": F.min(sound_load).over(by_key), "last": F.max(sound_load).over(by_key)})
+    marked = marked.withColumns({"fresh": F.expr("sound AND load = first"), "latest": F.expr("sound AND load = last")})
+    marked = marked.withColumn("rejected", F.expr("passed AND conflicting AND NOT combined"))
+    row = F.when(F.expr("latest OR rejected"), F.col("row"))
+    return marked.select("load", "n", "conflicting", "sound", "fresh", "latest", "rejected", row.alias("row"))
+
+
 def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> DataFrame:
     """Audit every load of ``df`` and write the outcome below ``path``.
 
@@ -67,7 +111,6 @@ def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> D
         F.xxhash64("*", F.array(*[F.col(quote(c)).isNull() for c in df.columns])).alias("hash"),
     )
     whole_key = F.forall(F.array(*[F.col(n).isNotNull() for n in names]), lambda filled: filled)
-    dated = tagged.where("load IS NOT NULL")
 
     counts = tagged.groupBy("load").agg(
         F.count("*").alias("row_count"),
@@ -77,42 +120,56 @@ def publish_loads(df: DataFrame, keys: Sequence[str], load: str, path: str) -> D
     counts = counts.checkpoint()
     rolled = rolling_from_counts(counts.where("load IS NOT NULL").drop("content"), "load", "row_count")
     loads = rolled.withColumn("status", F.when(F.col("status") == "Passed", "published").otherwise("held"))
-    loads = loads.select("load", "status", "row_count", "null_key_rows").checkpoint()
-
-    # Exact copies fold into one row first, so a key with one row left is sound.
-    versions = dated.where(whole_key).groupBy("load", *names, "row").agg(F.count("*").alias("n"))
-    found = versions.groupBy("load", *names).agg(
-        F.count("*").alias("versions"), F.sum("n").alias("rows"), F.min_by("row", "n").alias("row")
-    )
-    found = found.join(loads.select("load", "status"), "load").checkpoint()
-    sound = found.where("versions = 1 AND status = 'published'")
-    latest = sound.groupBy(*names).agg(F.min("load").alias("first"), F.max_by("row", "load").alias("row"))
-
-    conflicts = found.where("versions > 1 AND status = 'published'").select("load", *names, F.lit("conflicting").alias("found"))
-    passed = tagged.join(loads.where("status = 'held'"), "load", "left_anti").join(conflicts, ["load", *names], "left")
-    reason = F.when(F.col("load").isNull(), "no_load").when(~whole_key, "null_key").otherwise(F.col("found"))
-    rejected = passed.withColumn("reason", reason).where("reason IS NOT NULL").select("row.*", "reason")
-    held = tagged.join(loads.where("status = 'held'"), "load", "left_semi").select("row.*")
-
     latest_load, rows, content = counts.agg(F.max("load"), F.sum("row_count"), F.sum("content")).collect()[0]
     folder = _version_for(spark, os.path.join(path, f"through={latest_load}"), rows or 0, str(content))
-    for name, table in (("published", latest.select("row.*")), ("rejected", rejected), ("held", held)):
-        target = os.path.join(folder, name)
-        if not committed(spark, target):
-            table.write.mode("overwrite").option(*MARKED).parquet(replaceable(spark, target))
-
-    per_load = found.groupBy("load").agg(
-        F.sum(F.when(F.col("versions") > 1, F.col("rows")).otherwise(0)).alias("conflicting_rows"),
-        F.count_if((F.col("versions") == 1) & (F.col("status") == "published")).alias("sound"),
-    )
-    fresh = latest.groupBy(F.col("first").alias("load")).agg(F.count("*").alias("fresh"))
-    report = loads.join(per_load, "load", "left").join(fresh, "load", "left").fillna(0, ["conflicting_rows", "sound", "fresh"])
-    return report.select(
-        F.col("load").alias("load_date"),
-        "status",
-        "row_count",
-        "null_key_rows",
-        "conflicting_rows",
-        F.col("fresh").alias("new_keys"),
-        (F.col("sound") - F.col("fresh")).alias("replaced_keys"),
-    )
+
+    work = new_run_dir(spark, "publish_loads")
+    try:
+        # Read back from files, the loads have a known size, so joins needn't shuffle the rows.
+        loads = _stored(loads.select("load", "status", "row_count", "null_key_rows"), os.path.join(work, "loads"))
+        whole = tagged.where(whole_key).join(loads.select("load", (F.col("status") == "published").alias("passed")), "load")
+        # Keys with the same hash as a crowded one are combined as well, which changes no result.
+        whole = whole.withColumn("key_hash", F.xxhash64(*names))
+        crowded = whole.groupBy("key_hash").count().where(F.col("count") > CROWD).select("key_hash")
+        crowded = _stored(crowded, os.path.join(work, "crowded"))
+        many = whole.join(crowded, "key_hash", "left_semi")
+        combined = _stored(_combined(many, names), os.path.join(work, "combined"))
+        audited = _audited(whole.join(crowded, "key_hash", "left_anti"), combined, names)
+        audited = _stored(audited, os.path.join(work, "audited"))
+
+        held_loads = loads.where("status = 'held'")
+        differing = combined.where("passed AND least != greatest")
+        conflicting = audited.where("rejected").select("row.*").union(
+            many.join(differing, ["load", *names], "left_semi").select("row.*")
+        )
+        broken = tagged.where(F.col("load").isNull() | ~whole_key).join(held_loads, "load", "left_anti")
+        reason = F.when(F.col("load").isNull(), "no_load").otherwise("null_key")
+        tables = {
+            "published": audited.where("latest").select("row.*"),
+            "rejected": broken.select("row.*", reason.alias("reason")).union(
+                conflicting.withColumn("reason", F.lit("conflicting"))
+            ),
+            "held": tagged.join(held_loads, "load", "left_semi").select("row.*"),
+        }
+        for name, table in tables.items():
+            target = os.path.join(folder, name)
+            if not committed(spark, target):
+                table.write.mode("overwrite").option(*MARKED).parquet(replaceable(spark, target))
+
+        per_load = audited.groupBy("load").agg(
+            F.sum(F.when(F.col("conflicting"), F.col("n")).otherwise(0)).alias("conflicting_rows"),
+            F.count_if("sound").alias("sound"),
+            F.count_if("fresh").alias("new_keys"),
+        )
+        report = loads.join(per_load, "load", "left").fillna(0, ["conflicting_rows", "sound", "new_keys"])
+        return report.select(
+            F.col("load").alias("load_date"),
+            "status",
+            "row_count",
+            "null_key_rows",
+            "conflicting_rows",
+            "new_keys",
+            (F.col("sound") - F.col("new_keys")).alias("replaced_keys"),
+        ).checkpoint()
+    finally:
+        remove_dir(spark, work)

@@ -8,7 +8,10 @@ import datetime as dt
 import itertools
 import json
 import os
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -439,3 +442,46 @@ def test_late_rows_are_published_and_stopped_runs_resume(spark, scratch, monkeyp
     # The same number of rows with another value is a change.
     changed, folders = run([*rows, (99, 8, None), (98, 7, "late")])
     assert (99, 8, None) in changed and len(folders) == 3
+
+
+PUBLISH_LOGGED = """
+import sys
+from pyspark.sql import SparkSession
+from tablehealth.plans import publish
+settings = {"master": "local[4]", "ui.enabled": "false", "sql.shuffle.partitions": "4", "checkpoint.dir": sys.argv[1] + "/shared"}
+settings |= {"eventLog.enabled": "true", "eventLog.dir": sys.argv[1] + "/log", "eventLog.compress": "false"}
+spark = SparkSession.builder.config(map={"spark." + k: v for k, v in settings.items()}).getOrCreate()
+text = "concat_ws('', transform(sequence(1, 16), i -> base64(unhex(sha2(concat(id, ':', i), 256)))))"
+spark.range(20000).selectExpr("id", "id % 10 AS day", text + " AS value").write.parquet(sys.argv[1] + "/rows")
+report = publish.publish_loads(spark.read.parquet(sys.argv[1] + "/rows"), ["id"], "day", sys.argv[1] + "/out")
+assert sum(r.new_keys for r in report.collect()) == 8000
+spark.stop()
+"""
+
+
+def test_publishing_shuffles_whole_rows_once(scratch):
+    os.makedirs(os.path.join(scratch, "log"))
+    root = Path(publish.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", PUBLISH_LOGGED, scratch], cwd=root, check=True, timeout=300)
+    logs = [f for f in Path(scratch, "log").rglob("*") if f.is_file() and not f.name.startswith(("appstatus", "."))]
+    events = [json.loads(line) for f in logs for line in f.read_text().splitlines()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    size = 20000 * 16 * 44
+    assert 0.5 * size < sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks) < 1.5 * size
+
+
+def test_crowded_keys_are_published_alike(spark, scratch, monkeypatch):
+    rows = [(key, day, "a") for day in range(1, 10) for key in (1, 1, 1, 2, 2, 3, 4)]
+    rows += [(1, 9, "b"), (1, 9, "c"), (2, 8, "b"), (2, 3, None), (3, 9, "a"), (5, 9, None), (5, 9, None), (None, 9, "a"), (4, None, "a")]
+    df = spark.createDataFrame(rows, "id int, day int, value string")
+    found = []
+    for crowd in (10_000, 12, 0):
+        monkeypatch.setattr(publish, "CROWD", crowd)
+        out = os.path.join(scratch, str(crowd))
+        report = publish.publish_loads(df, ["id"], "day", out).collect()
+        tables = [spark.read.parquet(os.path.join(out, "through=9", "version=1", n)) for n in ("published", "rejected", "held")]
+        found.append([sorted(map(str, r)) for r in (report, *(t.collect() for t in tables))])
+        assert {tuple(r) for r in tables[0].collect()} == {(1, 8, "a"), (2, 9, "a"), (3, 9, "a"), (4, 9, "a"), (5, 9, None)}
+        assert {r.load_date: r.conflicting_rows for r in report if r.conflicting_rows} == {3: 3, 8: 3, 9: 5}
+        assert tables[1].count() == 3 + 5 + 2
+    assert found[0] == found[1] == found[2]
